@@ -26,7 +26,7 @@ def is_json_object(body: Column, payload: Column) -> Column:
 
 def field(payload: Column, *names: str) -> Column:
     """The field as a variant: SQL NULL when absent, a variant null for JSON null."""
-    return F.variant_get(payload, json_path(*names))
+    return F.variant_get(payload, json_path(*names), "variant")
 
 
 def field_text(payload: Column, *names: str) -> Column:
@@ -48,3 +48,58 @@ def field_number(payload: Column, *names: str) -> Column:
     """The field as a double when it is a JSON number, else NULL (strings do not count)."""
     return F.when(field_type(payload, *names).rlike(NUMERIC_TYPES),
                   F.try_variant_get(payload, json_path(*names), "double"))
+
+
+def as_map(payload: Column) -> Column:
+    """A JSON object as ``map<string, variant>`` (NULL for anything else)."""
+    return F.try_variant_get(payload, "$", "map<string,variant>")
+
+
+def string_variant(text: Column) -> Column:
+    """A JSON string value holding ``text``."""
+    return F.variant_get(F.to_variant_object(F.struct(text.alias("v"))), "$.v", "variant")
+
+
+def set_fields(payload: Column, values: dict[str, Column], overwrite: bool = True) -> Column:
+    """Object ``payload`` with fields set to variants; ``overwrite=False`` only fills absent fields."""
+    fields = as_map(payload)
+    if overwrite:
+        kept = F.map_filter(fields, lambda k, _v: ~k.isin(list(values)))
+        added = F.map_from_arrays(F.array(*[F.lit(k) for k in values]), F.array(*values.values()))
+        return F.to_variant_object(F.map_concat(kept, added))
+    merged = fields
+    for name, value in values.items():
+        merged = F.when(F.map_contains_key(merged, name), merged).otherwise(
+            F.map_concat(merged, F.create_map(F.lit(name), value)))
+    return F.to_variant_object(merged)
+
+
+def render_value(payload: Column, names: list[str], default: Column | None = None) -> Column:
+    """Text of a field for a line template: strings verbatim, other values as JSON
+    text, JSON null as 'None', absent as ``default`` (or '?UNKNOWN?')."""
+    value = field(payload, *names)
+    missing = default if default is not None else F.lit("?UNKNOWN?")
+    return (F.when(value.isNull(), missing)
+             .when(F.is_variant_null(value), F.lit("None"))
+             .otherwise(F.coalesce(field_text(payload, *names), F.to_json(value))))
+
+
+def template_parts(template: str) -> list[tuple[str, object]]:
+    """Split a '{field}' template into literal text and field paths.
+
+    ``{a}`` names field ``a``; ``{a[b]}`` names field ``b`` of object ``a``.
+    """
+    import re
+
+    parts: list[tuple[str, object]] = []
+    pos = 0
+    for m in re.finditer(r"\{([^{}]*)\}", template):
+        if m.start() > pos:
+            parts.append(("text", template[pos:m.start()]))
+        spec = m.group(1)
+        names = [spec.split("[", 1)[0]] + re.findall(r"\[([^\[\]]*)\]", spec)
+        parts.append(("field", names))
+        pos = m.end()
+    if pos < len(template):
+        parts.append(("text", template[pos:]))
+    return parts

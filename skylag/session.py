@@ -67,3 +67,28 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Operators that run Python on executors (``mapInPandas``, pandas UDFs,
+    stateful stream functions) refer to functions of this package; when the
+    package is not installed on the executors, a zip of it is distributed
+    with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_skylag_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="skylag-lib-"), "skylag.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._skylag_shipped = True
