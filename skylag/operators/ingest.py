@@ -68,10 +68,9 @@ def notice_observations(messages: DataFrame) -> DataFrame:
     return typed_observations(messages, F.col("topic"), dims, texts, reception_default=F.col("arrival_time"))
 
 
-def line_fields(lines: DataFrame, column: str = "value", sep: str = LINE_SEPARATOR) -> dict[str, Column]:
-    """Positional text fields of a line; short lines give NULL, surplus fields are ignored,
-    empty and '?UNKNOWN?' fields are NULL."""
-    parts = F.split(F.col(column), "\\" + sep if not sep.isalnum() else sep, -1)
+def line_fields(parts: Column) -> dict[str, Column]:
+    """Positional text fields from the split line; short lines give NULL, surplus
+    fields are ignored, empty and '?UNKNOWN?' fields are NULL."""
     fields = {}
     for i, name in enumerate(LINE_FIELDS):
         raw = F.get(parts, i)
@@ -79,10 +78,16 @@ def line_fields(lines: DataFrame, column: str = "value", sep: str = LINE_SEPARAT
     return fields
 
 
-def line_observations(lines: DataFrame, column: str = "value") -> DataFrame:
-    """Observation columns of '!'-separated log lines."""
-    f = line_fields(lines, column)
-    return typed_observations(lines, f["topic"], {d: f[d] for d in DIMENSIONS},
+def line_observations(lines: DataFrame, column: str = "value", sep: str = LINE_SEPARATOR) -> DataFrame:
+    """Observation columns of '!'-separated log lines.
+
+    The line is split once into a projected array column, so the split is
+    not repeated (or inlined) for each of the eleven fields.
+    """
+    pattern = sep if sep.isalnum() else "\\" + sep
+    split = lines.withColumn("_parts", F.split(F.col(column), pattern, -1))
+    f = line_fields(F.col("_parts"))
+    return typed_observations(split, f["topic"], {d: f[d] for d in DIMENSIONS},
                               {t: f[t] for t in ("reception_time", "start_time", "end_time", "create_time")})
 
 

@@ -154,7 +154,7 @@ def relay_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their own names.
 _OBJECT_MESSAGES = """(SELECT * FROM (SELECT DISTINCT ON (seq) * FROM notices ORDER BY seq)
-  WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')"""
+  WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END)"""
 
 RACE_DEDUP_SQL = f"""
 WITH RECURSIVE m AS (
@@ -171,3 +171,110 @@ chain AS (
   SELECT nx.k, nx.next_rn FROM chain JOIN nx ON nx.k = chain.k AND nx.rn = chain.rn WHERE nx.next_rn IS NOT NULL)
 SELECT o.seq, o.host, o.arrival_time, o.path FROM o JOIN chain USING (k, rn)
 """
+
+_CHAIN = """o AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY arrival_time, seq) AS rn FROM m),
+nx AS (SELECT a.k, a.rn, min(b.rn) AS next_rn FROM o a LEFT JOIN o b
+         ON a.k = b.k AND b.arrival_time > a.arrival_time + INTERVAL 60 SECOND
+       GROUP BY a.k, a.rn),
+chain AS (
+  SELECT k, rn FROM o WHERE rn = 1
+  UNION ALL
+  SELECT nx.k, nx.next_rn FROM chain JOIN nx ON nx.k = chain.k AND nx.rn = chain.rn WHERE nx.next_rn IS NOT NULL)"""
+
+COMPETE_DEDUP_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT seq, host, topic, arrival_time, json_extract_string(body, '$.path') AS path,
+         coalesce('1' || json_extract_string(body, '$.path'), '0') AS k,
+         CASE WHEN json_type(body, '$.quality') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract(body, '$.quality') AS DOUBLE) END AS score
+  FROM {_OBJECT_MESSAGES}),
+{_CHAIN},
+w AS (SELECT o.*, (SELECT max(c.rn) FROM chain c WHERE c.k = o.k AND c.rn <= o.rn) AS anchor_rn FROM o),
+ws AS (SELECT w.*, a.arrival_time AS window_start FROM w JOIN o a ON a.k = w.k AND a.rn = w.anchor_rn),
+r AS (SELECT *, row_number() OVER (PARTITION BY k, anchor_rn ORDER BY score IS NULL, score DESC, seq) AS pick FROM ws)
+SELECT seq, host, topic, path, window_start, score FROM r WHERE pick = 1
+"""
+
+FIELD_TRANSFORM_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT seq, arrival_time, body, coalesce('1' || json_extract_string(body, '$.path'), '0') AS k
+  FROM {_OBJECT_MESSAGES}),
+{_CHAIN}
+SELECT o.seq, upper(json_extract_string(o.body, '$.satellite_ID')) AS satellite_id,
+       json_extract_string(o.body, '$.instrument') AS coverage, json_extract_string(o.body, '$.coverage') AS instrument
+FROM o JOIN chain USING (k, rn)
+"""
+
+
+def _render_sql(field: str, fallback: str = "'?UNKNOWN?'") -> str:
+    return (f"CASE WHEN json_type(o.body, '$.{field}') IS NULL THEN {fallback} "
+            f"WHEN json_type(o.body, '$.{field}') = 'NULL' THEN 'None' "
+            f"ELSE json_extract_string(o.body, '$.{field}') END")
+
+
+MESSAGE_RENDER_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT seq, topic, arrival_time, body, coalesce('1' || json_extract_string(body, '$.path'), '0') AS k
+  FROM {_OBJECT_MESSAGES}),
+{_CHAIN}
+SELECT o.seq, concat_ws('!',
+  {_render_sql('__topic__', "coalesce(o.topic, '?UNKNOWN?')")},
+  {_render_sql('band')}, {_render_sql('coverage')}, {_render_sql('ingest_source')}, {_render_sql('instrument')},
+  {_render_sql('satellite_ID')}, {_render_sql('section')},
+  {_render_sql('__reception_time__', "strftime(o.arrival_time, '%Y-%m-%dT%H:%M:%S.%f')")},
+  {_render_sql('start_time')}, {_render_sql('end_time')}, {_render_sql('create_time')}) AS line
+FROM o JOIN chain USING (k, rn)
+"""
+
+BAND_COMPLETENESS_SQL = f"""
+WITH s AS (
+  SELECT json_extract_string(body, '$.adde_dataset') AS ds, json_extract_string(body, '$.start_time') AS st,
+    CASE WHEN json_type(body, '$.band') IN ('BIGINT', 'UBIGINT')
+           THEN try_cast(json_extract_string(body, '$.band') AS INTEGER)
+         WHEN json_type(body, '$.band') = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.band'), '[0-9]+')
+           THEN try_cast(json_extract_string(body, '$.band') AS INTEGER) END AS band
+  FROM {_OBJECT_MESSAGES}
+  WHERE json_type(body, '$.adde_dataset') = 'VARCHAR' AND json_type(body, '$.start_time') = 'VARCHAR'),
+g AS (SELECT ds, st, coalesce(list(DISTINCT band) FILTER (WHERE band IS NOT NULL), []) AS seen FROM s GROUP BY ds, st),
+r AS (SELECT ds AS adde_dataset, st AS start_time,
+        list_sort(list_filter(range(1, 17), lambda b: NOT list_contains(seen, b))) AS missing,
+        list_sort(list_filter(seen, lambda b: b < 1 OR b > 16)) AS unexpected FROM g)
+SELECT * FROM r WHERE len(missing) > 0 OR len(unexpected) > 0
+"""
+
+IDLE_DETECT_SQL = """
+WITH a AS (SELECT DISTINCT host, arrival_time FROM notices),
+g AS (SELECT host, arrival_time AS silence_start,
+             coalesce(lead(arrival_time) OVER (PARTITION BY host ORDER BY arrival_time),
+                      TIMESTAMPTZ '2026-04-05 00:00:00+00') AS silence_end FROM a)
+SELECT host, silence_start, silence_end, (epoch_us(silence_end) - epoch_us(silence_start)) / 1e6 AS idle_seconds
+FROM g WHERE epoch_us(silence_end) - epoch_us(silence_start) > 300000000
+"""
+
+TOPIC_FILTER_SQL = """
+SELECT seq, arrival_time, host, topic FROM notices
+WHERE len(string_split(topic, '.')) = 9 OR topic = 'sat.geo.gs17' OR topic LIKE 'sat.geo.gs17.%'
+"""
+
+FEED_UNION_SQL = """
+SELECT seq, host, arrival_time, topic, body FROM notices
+WHERE topic IS NOT NULL AND (host = 'relay-a'
+   OR host = 'relay-b' AND (topic = 'sat.geo.gs17' OR topic LIKE 'sat.geo.gs17.%')
+   OR host = 'relay-c' AND len(string_split(topic, '.')) = 9)
+"""
+
+NULL_LINE_FILTER_SQL = "SELECT line_id, value FROM wire_lines WHERE NOT contains(lower(value), 'null')"
+
+_TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+
+
+def _parse_sql(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '{_TIME_RE}') THEN timezone('UTC', try_cast({text} AS TIMESTAMP)) END)"
+
+
+ENVELOPE_DEFAULTS_SQL = f"""
+SELECT seq, coalesce(json_extract_string(body, '$.__topic__'), topic) AS topic,
+       coalesce({_parse_sql("json_extract_string(body, '$.__reception_time__')")}, arrival_time) AS reception_time,
+       coalesce(json_extract_string(body, '$.__reception_host__'), host) AS reception_host
+FROM notices WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END
+"""

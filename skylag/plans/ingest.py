@@ -101,5 +101,82 @@ def legacy_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     survivors = feeds.race_survivors(msgs)
     lines = survivors.select(
         "seq", M.render_template(feeds.LINE_TEMPLATE, F.col("payload"), M.envelope_fallbacks()).alias("value"))
-    load_lines(null_line_filter(lines), "seq", f"{out}/store", f"{out}/quarantine")
+    # The rendered log is the hand-over between the two halves of the chain.
+    lines.write.mode("errorifexists").parquet(f"{out}/lines")
+    logged = spark.read.schema("seq BIGINT, value STRING").parquet(f"{out}/lines")
+    load_lines(null_line_filter(logged), "seq", f"{out}/store", f"{out}/quarantine")
     return _read_store(spark, f"{out}/store", "seq")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# input tables registered as views under their own names.
+_TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+_NAMES = ["topic", "band", "coverage", "ingest_source", "instrument", "satellite_id", "section",
+          "reception_time", "start_time", "end_time", "create_time"]
+
+
+def _parse(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '{_TIME_RE}') THEN timezone('UTC', try_cast({text} AS TIMESTAMP)) END)"
+
+
+def _bad(text: str) -> str:
+    return f"({text} IS NOT NULL AND {_parse(text)} IS NULL)"
+
+
+def _typed_select(key: str, src: str, reception_fallback: str | None = None) -> str:
+    """Typed rows with a reason, from a relation holding the text fields (times as ``r_*``)."""
+    reception = _parse("r_reception_time")
+    if reception_fallback:
+        reception = f"(CASE WHEN r_reception_time IS NULL THEN {reception_fallback} ELSE {reception} END)"
+    times = ", ".join(f"{_parse('r_' + t)} AS {t}" for t in ("start_time", "end_time", "create_time"))
+    return f"""(SELECT {key}, raw, topic, band, coverage, ingest_source, instrument, satellite_id, section,
+       {reception} AS reception_time, {times},
+       CAST(timezone('UTC', {_parse('r_start_time')}) AS DATE) AS start_date,
+       CASE WHEN {_parse('r_start_time')} IS NULL THEN 'start_time'
+            WHEN {_bad('r_reception_time')} OR {_bad('r_end_time')} OR {_bad('r_create_time')} THEN 'time' END AS reason
+  FROM {src})"""
+
+
+_LINE_FIELDS = "(SELECT line_id, value AS raw, " + ", ".join(
+    f"CASE WHEN parts[{i + 1}] IN ('', '?UNKNOWN?') THEN NULL ELSE parts[{i + 1}] END AS "
+    + (f"r_{n}" if n.endswith("_time") else n) for i, n in enumerate(_NAMES)) + """
+  FROM (SELECT line_id, value, string_split(value, '!') AS parts
+        FROM (SELECT DISTINCT ON (line_id) * FROM wire_lines ORDER BY line_id)))"""
+
+_OUT = ("topic, band, coverage, ingest_source, instrument, satellite_id, section, reception_time, start_time, "
+        "end_time, create_time, start_date")
+
+LINE_LOG_LOAD_SQL = f"SELECT line_id, {_OUT} FROM {_typed_select('line_id', _LINE_FIELDS)} WHERE reason IS NULL"
+LINE_REJECTS_SQL = (f"SELECT line_id, reason, raw AS value FROM {_typed_select('line_id', _LINE_FIELDS)} "
+                    "WHERE reason IS NOT NULL")
+
+_MESSAGES = """(SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS is_object,
+                   coalesce(len(string_split(topic, '.')) = 9, false) AS nine
+               FROM (SELECT DISTINCT ON (seq) * FROM notices ORDER BY seq))"""
+
+_SURVIVORS = f"""m AS (SELECT *, coalesce('1' || json_extract_string(body, '$.path'), '0') AS k
+        FROM {_MESSAGES} WHERE is_object AND nine),
+o AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY arrival_time, seq) AS rn FROM m),
+nx AS (SELECT a.k, a.rn, min(b.rn) AS next_rn FROM o a LEFT JOIN o b
+         ON a.k = b.k AND b.arrival_time > a.arrival_time + INTERVAL 60 SECOND GROUP BY a.k, a.rn),
+chain AS (SELECT k, rn FROM o WHERE rn = 1
+  UNION ALL SELECT nx.k, nx.next_rn FROM chain JOIN nx ON nx.k = chain.k AND nx.rn = chain.rn
+  WHERE nx.next_rn IS NOT NULL),
+f AS (SELECT seq, body AS raw, topic, arrival_time,
+        json_extract_string(body, '$.band') AS band, json_extract_string(body, '$.coverage') AS coverage,
+        json_extract_string(body, '$.ingest_source') AS ingest_source,
+        json_extract_string(body, '$.instrument') AS instrument,
+        json_extract_string(body, '$.satellite_ID') AS satellite_id, json_extract_string(body, '$.section') AS section,
+        json_extract_string(body, '$.__reception_time__') AS r_reception_time,
+        json_extract_string(body, '$.start_time') AS r_start_time, json_extract_string(body, '$.end_time') AS r_end_time,
+        json_extract_string(body, '$.create_time') AS r_create_time
+      FROM o JOIN chain USING (k, rn))"""
+
+NOTICE_INGEST_SQL = f"""WITH RECURSIVE {_SURVIVORS}
+SELECT seq, {_OUT} FROM {_typed_select('seq', 'f', 'arrival_time')} WHERE reason IS NULL"""
+
+NOTICE_REJECTS_SQL = f"""WITH RECURSIVE {_SURVIVORS}
+SELECT seq, CASE WHEN NOT nine THEN 'topic' ELSE 'body' END AS reason, body FROM {_MESSAGES}
+WHERE NOT nine OR NOT is_object
+UNION ALL
+SELECT seq, reason, raw AS body FROM {_typed_select('seq', 'f', 'arrival_time')} WHERE reason IS NOT NULL"""
