@@ -278,3 +278,11 @@ SELECT seq, coalesce(json_extract_string(body, '$.__topic__'), topic) AS topic,
        coalesce(json_extract_string(body, '$.__reception_host__'), host) AS reception_host
 FROM notices WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END
 """
+
+IDLE_DETECT_STREAM_SQL = """
+WITH a AS (SELECT DISTINCT host, arrival_time FROM notices),
+g AS (SELECT host, arrival_time AS silence_start,
+             lead(arrival_time) OVER (PARTITION BY host ORDER BY arrival_time) AS silence_end FROM a)
+SELECT host, silence_start, silence_end, (epoch_us(silence_end) - epoch_us(silence_start)) / 1e6 AS idle_seconds
+FROM g WHERE epoch_us(silence_end) - epoch_us(silence_start) > 300000000
+"""

@@ -54,7 +54,8 @@ def compete_dedup_stream(stream: DataFrame, window_seconds: float = 60, null_key
     ship_library(stream.sparkSession)
     keyed = (stream.withColumn("_k", encode_key(F.col("path"), F.col("seq"), null_keys))
                    .withColumn("_t", F.unix_micros("arrival_time"))
-                   .select("_k", "_t", "seq", "host", "topic", "path", F.col("score").cast("double")))
+                   .select("_k", "_t", "arrival_time", "seq", "host", "topic", "path",
+                           F.col("score").cast("double")))
     return keyed.groupBy("_k").applyInPandasWithState(
         S.best_window(int(window_seconds * 1_000_000)), S.BEST_OUTPUT, S.BEST_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -107,3 +108,16 @@ def notice_ingest_stream(stream: DataFrame, window_seconds: float = 60, topic_wo
         F.col("reject_reason").alias("reason"), F.when(F.col("reject_reason").isNotNull(), F.col("body")).alias("body"),
         *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in [*OBSERVATION_COLUMNS, "start_date"]])
     return kept.unionByName(rejected)
+
+
+def sliding_rates(ledger: DataFrame, seconds: int = 10, step: int = 1, delay: str = "1 minute") -> DataFrame:
+    """Per destination, success and failure rates over windows ``[s, s + seconds)`` starting
+    every ``step`` seconds; a window is emitted once the watermark has passed its end."""
+    ok = F.col("status") == "DELIVERED"
+    windows = (ledger.withWatermark("publish_time", delay)
+               .groupBy("destination", F.window("publish_time", f"{seconds} seconds", f"{step} seconds"))
+               .agg(F.count_if(ok).alias("d"), F.count_if(~ok).alias("f")))
+    return windows.select(
+        "destination", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        (F.col("d") / F.lit(float(seconds))).alias("success_rate"),
+        (F.col("f") / F.lit(float(seconds))).alias("failure_rate"))

@@ -95,16 +95,18 @@ def best_window(window_us: int):
         else:
             rows = _rows(pdfs)
             best = tuple(state.get) if state.exists else None
-            for r in rows.itertuples(index=False):
-                t, seq, score = int(r._t), int(r.seq), r.score
+            cols = ([] if rows.empty else
+                    [rows[c].tolist() for c in ("_t", "seq", "score", "host", "topic", "path")])
+            for t, seq, score, host, topic, path in zip(*cols):
+                t, seq = int(t), int(seq)
                 score = None if score is None or (isinstance(score, float) and np.isnan(score)) else float(score)
                 if best is not None and t <= best[1]:
                     if _better((score, seq), (best[3], best[2])):
-                        best = (best[0], best[1], seq, score, r.host, r.topic, r.path)
+                        best = (best[0], best[1], seq, score, host, topic, path)
                     continue
                 if best is not None:
                     out.append(emit(best))
-                best = (t, t + window_us, seq, score, r.host, r.topic, r.path)
+                best = (t, t + window_us, seq, score, host, topic, path)
             if best is not None:
                 state.update(best)
                 if not _arm(state, best[1]):
