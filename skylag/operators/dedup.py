@@ -36,6 +36,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skylag.session import ship_library, work_root
 
@@ -270,3 +271,47 @@ def best_of_window(messages: DataFrame, key: Column, score: Column, time: str =
     best = scored.groupBy("dedup_key", "window_start").agg(
         F.max_by(F.struct(*[F.col(c) for c in messages.columns], F.col("score")), rank).alias("_best"))
     return best.select("_best.*", "window_start")
+
+
+def _choose_in_windows(better, columns: list[str], time_col: str, seq: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _complete_groups(batches, ["dedup_key", "window_start"]):
+            pdf = pdf.sort_values(["dedup_key", "window_start", time_col, seq], kind="stable")
+            records = pdf[columns].to_dict("records")
+            groups = list(zip(pdf["dedup_key"], pdf["window_start"]))
+            chosen, chosen_keys, best = [], [], None
+            for i, rec in enumerate(records):
+                if i and groups[i] != groups[i - 1]:
+                    chosen.append(best)
+                    chosen_keys.append(groups[i - 1][0])
+                    best = None
+                best = dict(rec) if best is None else better(best, dict(rec))
+            if best is not None:
+                chosen.append(best)
+                chosen_keys.append(groups[-1][0])
+            out = pd.DataFrame(chosen, columns=columns)
+            out["dedup_key"] = chosen_keys
+            yield out
+    return run
+
+
+def comparator_dedup(messages: DataFrame, key: Column, better, time: str = "arrival_time", seq: str = "seq",
+                     window_seconds: float = 60, **kwargs) -> DataFrame:
+    """One message per anchored window, picked by a user's pairwise chooser.
+
+    ``better(a, b)`` receives two messages as dicts (in arrival order) and
+    returns the one to keep; it is folded over each window's members.  Windows
+    are formed exactly as in ``race_dedup``; a window holds at most the
+    deliveries of one key within ``window_seconds``, so each fold is small.
+    The result keeps the message columns and adds ``window_start``.
+    """
+    ship_library(messages.sparkSession)
+    labels = anchor_windows(messages, key, time, seq, window_seconds, **kwargs)
+    columns = [*messages.columns, "window_start"]
+    members = messages.join(labels.select(seq, "dedup_key", "window_start"), seq)
+    schema = T.StructType([members.schema[c] for c in columns])
+    return (members.repartition("dedup_key").sortWithinPartitions("dedup_key", "window_start", time, seq)
+            .select(*columns, "dedup_key")
+            .mapInPandas(_choose_in_windows(better, columns, time, seq),
+                         T.StructType([*schema.fields, T.StructField("dedup_key", T.StringType())]))
+            .select(*columns))

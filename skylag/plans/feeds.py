@@ -13,6 +13,7 @@ from skylag.operators.filters import null_line_filter
 from skylag.operators.transform import field_transform
 from skylag.session import apply_job_settings, new_run_dir
 from skylag.sources import messages as M
+from skylag.sources import sink
 from skylag.sources.tables import read_table
 
 # Production dedup: keyed on the data file's path, 60 s windows on arrival time.
@@ -286,3 +287,39 @@ g AS (SELECT host, arrival_time AS silence_start,
 SELECT host, silence_start, silence_end, (epoch_us(silence_end) - epoch_us(silence_start)) / 1e6 AS idle_seconds
 FROM g WHERE epoch_us(silence_end) - epoch_us(silence_start) > 300000000
 """
+
+
+def prefer_quality(a: dict, b: dict) -> dict:
+    """Pairwise chooser: the higher quality wins, a missing quality loses, ties keep the earlier seq."""
+    qa, qb = a.get("quality"), b.get("quality")
+    qa = None if qa is None or qa != qa else qa
+    qb = None if qb is None or qb != qb else qb
+    if qa is None and qb is None:
+        return a if a["seq"] <= b["seq"] else b
+    if qa is None or qb is None:
+        return a if qb is None else b
+    if qa != qb:
+        return a if qa > qb else b
+    return a if a["seq"] <= b["seq"] else b
+
+
+def chosen_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 60 s delivery window of each file, the delivery a pairwise chooser keeps."""
+    msgs = messages(spark, tables_dir).select(
+        "seq", "host", "topic", "arrival_time", dedup_key().alias("path"),
+        P.field_number(F.col("payload"), SCORE_FIELD).alias("quality"))
+    return dedup.comparator_dedup(msgs, F.col("path"), prefer_quality, "arrival_time", "seq",
+                                  DEDUP_WINDOW_SECONDS).select(
+        "seq", "host", "topic", "path", "window_start", F.col("quality").alias("score"))
+
+
+def printed_form(topic: str, content: str) -> str:
+    """The text a console consumer would print for a message: ``topic: 'json'``."""
+    return f"{topic}: {content!r}"
+
+
+def handed_over(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated notices handed to a consumer callback; returns each hand-over's status."""
+    survivors = race_survivors(messages(spark, tables_dir))
+    return sink.callback_sink(survivors.select("seq", "topic", F.to_json("payload").alias("content")),
+                              printed_form)
