@@ -92,8 +92,17 @@ def time_like_filter(df: DataFrame, pattern: str) -> DataFrame:
     return df.where(text.like(pattern))
 
 
+_REGEX_META = set("\\^$.|?*+()[]{}")
+
+
 def topic_regex_filter(df: DataFrame, regex: str) -> DataFrame:
-    """Unanchored, case-sensitive regular-expression search in ``topic``; NULL topics drop."""
+    """Unanchored, case-sensitive regular-expression search in ``topic``; NULL topics drop.
+
+    A pattern without metacharacters is a plain substring test, which the
+    Parquet reader receives as a pushed ``StringContains`` filter.
+    """
+    if regex and not (set(regex) & _REGEX_META):
+        return df.where(F.col("topic").contains(regex))
     return df.where(F.col("topic").rlike(regex))
 
 
