@@ -30,6 +30,16 @@ def _schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
     return T.StructType([df.schema[c] for c in columns])
 
 
+def state_buckets(spark) -> int:
+    """Number of state groups: a multiple of the shuffle partitions, so every task
+    serves several buckets and a bucket's Python call amortises over many keys."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def race_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60,
                       null_keys: str = "group") -> DataFrame:
     """First delivery of each anchored window, emitted at once; other columns pass through.
@@ -40,9 +50,10 @@ def race_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60
     columns = [c for c in stream.columns]
     keyed = (stream.withColumn("_k", encode_key(key, F.col("seq"), null_keys))
                    .withColumn("_t", F.unix_micros("arrival_time")))
-    return keyed.groupBy("_k").applyInPandasWithState(
+    keyed = keyed.withColumn("_b", _bucket(F.col("_k"), state_buckets(stream.sparkSession)))
+    return keyed.groupBy("_b").applyInPandasWithState(
         S.race_window(int(window_seconds * 1_000_000), columns), _schema_of(stream, columns),
-        "until LONG", "append", GroupStateTimeout.EventTimeTimeout)
+        S.RACE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def compete_dedup_stream(stream: DataFrame, window_seconds: float = 60, null_keys: str = "group") -> DataFrame:
@@ -56,7 +67,8 @@ def compete_dedup_stream(stream: DataFrame, window_seconds: float = 60, null_key
                    .withColumn("_t", F.unix_micros("arrival_time"))
                    .select("_k", "_t", "arrival_time", "seq", "host", "topic", "path",
                            F.col("score").cast("double")))
-    return keyed.groupBy("_k").applyInPandasWithState(
+    keyed = keyed.withColumn("_b", _bucket(F.col("_k"), state_buckets(stream.sparkSession)))
+    return keyed.groupBy("_b").applyInPandasWithState(
         S.best_window(int(window_seconds * 1_000_000)), S.BEST_OUTPUT, S.BEST_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
 
@@ -74,7 +86,10 @@ def silence_stream(stream: DataFrame, timeout_seconds: float, by: str = "host")
 def band_stream(messages: DataFrame, expected=EXPECTED_BANDS) -> DataFrame:
     """Versions of each scan's band completeness; the latest version per scan is current."""
     ship_library(messages.sparkSession)
-    return scan_bands(messages).groupBy("adde_dataset", "start_time").applyInPandasWithState(
+    bands = scan_bands(messages)
+    bands = bands.withColumn("_b", _bucket(F.concat_ws("\u0000", "adde_dataset", "start_time"),
+                                           state_buckets(messages.sparkSession)))
+    return bands.groupBy("_b").applyInPandasWithState(
         S.band_tracker(list(expected)), S.BANDS_OUTPUT, S.BANDS_STATE, "append", GroupStateTimeout.NoTimeout)
 
 

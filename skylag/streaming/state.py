@@ -32,26 +32,44 @@ def _arm(state, until_us: int) -> bool:
     return True
 
 
+def _sorted_by_key(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return _rows_sorted(pdfs, ["_k", "_t", "seq"])
+
+
+def _rows_sorted(pdfs, cols) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values(cols, kind="stable").reset_index(drop=True)
+
+
+RACE_STATE = "keys ARRAY<STRING>, untils ARRAY<LONG>"
+
+
 def race_window(window_us: int, out_cols: list[str]):
     """First message of each anchored window, emitted as soon as it arrives.
 
-    State: ``until`` = anchor + window of the key's open window.
+    Called per state bucket (a hash range of keys).  State: for each key with
+    an open window, ``until`` = anchor + window.  Windows the watermark has
+    passed are dropped: a later message of that key opens a new one anyway.
     """
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = _rows(pdfs)
-        if rows.empty:
-            return
-        until = state.get[0] if state.exists else None
+    def fn(bucket, pdfs, state):
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        open_ = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        rows = pd.DataFrame() if state.hasTimedOut else _sorted_by_key(pdfs)
         keep = []
-        for i, t in enumerate(rows["_t"].to_numpy(dtype=np.int64)):
-            if until is None or t > until:
-                keep.append(i)
-                until = int(t) + window_us
-        state.update((until,))
-        if not _arm(state, until):
+        if not rows.empty:
+            for i, (k, t) in enumerate(zip(rows["_k"].tolist(), rows["_t"].tolist())):
+                until = open_.get(k)
+                if until is None or t > until:
+                    keep.append(i)
+                    open_[k] = t + window_us
+        open_ = {k: u for k, u in open_.items() if u >= watermark_us}
+        if open_:
+            state.update((list(open_), list(open_.values())))
+            if not _arm(state, max(open_.values())):
+                state.remove()
+        elif state.exists:
             state.remove()
         if keep:
             yield rows.iloc[keep][out_cols]
@@ -62,56 +80,62 @@ def _better(a, b) -> bool:
     """True when candidate ``a`` (score, seq) ranks above ``b``: higher score, NULL last, then smaller seq."""
     sa, qa = a
     sb, qb = b
-    if sa is None or (isinstance(sa, float) and np.isnan(sa)):
-        if sb is None or (isinstance(sb, float) and np.isnan(sb)):
-            return qa < qb
-        return False
-    if sb is None or (isinstance(sb, float) and np.isnan(sb)):
+    if sa is None:
+        return qa < qb if sb is None else False
+    if sb is None:
         return True
     return sa > sb or (sa == sb and qa < qb)
 
 
-BEST_STATE = ("anchor LONG, until LONG, seq LONG, score DOUBLE, host STRING, topic STRING, path STRING")
+BEST_FIELDS = ["keys", "anchors", "untils", "seqs", "scores", "hosts", "topics", "paths"]
+BEST_STATE = ("keys ARRAY<STRING>, anchors ARRAY<LONG>, untils ARRAY<LONG>, seqs ARRAY<LONG>, "
+              "scores ARRAY<DOUBLE>, hosts ARRAY<STRING>, topics ARRAY<STRING>, paths ARRAY<STRING>")
 BEST_OUTPUT = "seq LONG, host STRING, topic STRING, path STRING, window_start TIMESTAMP, score DOUBLE"
 
 
 def best_window(window_us: int):
     """Best-scoring message of each anchored window, emitted once the window has closed.
 
-    A window closes when a later message of the key arrives after it, or when
-    the watermark passes its end.  State: the open window and its best so far.
+    Called per state bucket.  A window closes when a later message of its key
+    arrives after it, or when the watermark passes its end; the state keeps
+    each open window's anchor, end and best candidate so far.
     """
-    def emit(best):
-        anchor, _until, seq, score, host, topic, path = best
-        return {"seq": seq, "host": host, "topic": topic, "path": path,
-                "window_start": pd.Timestamp(anchor, unit="us", tz="UTC"), "score": score}
-
-    def fn(key, pdfs, state):
-        out = []
-        if state.hasTimedOut:
-            if state.exists:
-                out.append(emit(state.get))
-            state.remove()
-        else:
-            rows = _rows(pdfs)
-            best = tuple(state.get) if state.exists else None
-            cols = ([] if rows.empty else
-                    [rows[c].tolist() for c in ("_t", "seq", "score", "host", "topic", "path")])
-            for t, seq, score, host, topic, path in zip(*cols):
-                t, seq = int(t), int(seq)
+    def emit(out, k, w):
+        anchor, _until, seq, score, host, topic, path = w
+        out.append({"seq": seq, "host": host, "topic": topic, "path": path,
+                    "window_start": pd.Timestamp(anchor, unit="us", tz="UTC"), "score": score})
+
+    def fn(bucket, pdfs, state):
+        out: list[dict] = []
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        open_ = {}
+        if state.exists:
+            st = state.get
+            for k, *w in zip(*st):
+                open_[k] = tuple(None if (isinstance(x, float) and np.isnan(x)) else x for x in w)
+        rows = pd.DataFrame() if state.hasTimedOut else _sorted_by_key(pdfs)
+        if not rows.empty:
+            cols = [rows[c].tolist() for c in ("_k", "_t", "seq", "score", "host", "topic", "path")]
+            for k, t, seq, score, host, topic, path in zip(*cols):
                 score = None if score is None or (isinstance(score, float) and np.isnan(score)) else float(score)
-                if best is not None and t <= best[1]:
-                    if _better((score, seq), (best[3], best[2])):
-                        best = (best[0], best[1], seq, score, host, topic, path)
+                w = open_.get(k)
+                if w is not None and t <= w[1]:
+                    if _better((score, seq), (w[3], w[2])):
+                        open_[k] = (w[0], w[1], seq, score, host, topic, path)
                     continue
-                if best is not None:
-                    out.append(emit(best))
-                best = (t, t + window_us, seq, score, host, topic, path)
-            if best is not None:
-                state.update(best)
-                if not _arm(state, best[1]):
-                    out.append(emit(best))
-                    state.remove()
+                if w is not None:
+                    emit(out, k, w)
+                open_[k] = (t, t + window_us, seq, score, host, topic, path)
+        for k in [k for k, w in open_.items() if w[1] < watermark_us]:
+            emit(out, k, open_.pop(k))
+        if open_:
+            keys = list(open_)
+            columns = list(zip(*open_.values()))
+            state.update((keys, *[list(c) for c in columns]))
+            if not _arm(state, min(w[1] for w in open_.values())):
+                state.remove()
+        elif state.exists:
+            state.remove()
         if out:
             yield pd.DataFrame(out)
     return fn
@@ -143,24 +167,44 @@ def silences(timeout_us: int):
     return fn
 
 
-BANDS_STATE = "bands STRING, version LONG"
+BANDS_STATE = "scans ARRAY<STRING>, bands ARRAY<STRING>, versions ARRAY<LONG>"
 BANDS_OUTPUT = "adde_dataset STRING, start_time STRING, version LONG, missing ARRAY<INT>, unexpected ARRAY<INT>"
 
 
 def band_tracker(expected: list[int]):
-    """Up-to-date band set of each scan; a new version is emitted whenever the set grows."""
+    """Up-to-date band set of each scan; a new version is emitted whenever a set grows.
+
+    Called per state bucket; the state maps each scan (dataset and start time,
+    JSON-encoded) to its bands seen and its version.
+    """
     exp = set(expected)
 
-    def fn(key, pdfs, state):
-        seen = set(json.loads(state.get[0])) if state.exists else set()
-        version = state.get[1] if state.exists else 0
-        before = len(seen)
+    def fn(bucket, pdfs, state):
+        scans = {}
+        if state.exists:
+            for scan, bands, version in zip(*state.get):
+                scans[scan] = (set(json.loads(bands)), version)
+        changed = {}
         for pdf in pdfs:
-            seen.update(int(b) for b in pdf["band"].dropna().to_numpy())
-        if state.exists and len(seen) == before:
+            for ds, st, band in zip(pdf["adde_dataset"].tolist(), pdf["start_time"].tolist(), pdf["band"].tolist()):
+                scan = json.dumps([ds, st])
+                seen, version = scans.get(scan, (set(), 0))
+                grew = scan not in scans or (band == band and band is not None and int(band) not in seen)
+                if band == band and band is not None:
+                    seen = seen | {int(band)}
+                if grew:
+                    scans[scan] = (seen, version)
+                    changed[scan] = True
+        if not changed:
             return
-        version += 1
-        state.update((json.dumps(sorted(seen)), version))
-        yield pd.DataFrame({"adde_dataset": [key[0]], "start_time": [key[1]], "version": [version],
-                            "missing": [sorted(exp - seen)], "unexpected": [sorted(seen - exp)]})
+        rows = []
+        for scan in changed:
+            seen, version = scans[scan]
+            scans[scan] = (seen, version + 1)
+            ds, st = json.loads(scan)
+            rows.append({"adde_dataset": ds, "start_time": st, "version": version + 1,
+                         "missing": sorted(exp - seen), "unexpected": sorted(seen - exp)})
+        state.update((list(scans), [json.dumps(sorted(v[0])) for v in scans.values()],
+                      [v[1] for v in scans.values()]))
+        yield pd.DataFrame(rows)
     return fn
