@@ -5,6 +5,7 @@ quarantines the rest with a reason."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +37,25 @@ def ingest_notices(notices: DataFrame, store_path: str, quarantine_path: str) ->
     early = landed.where(F.col("early_reason").isNotNull()).select(
         "seq", F.col("early_reason").alias("reason"), "body")
     survivors = feeds.race_survivors(landed.where(F.col("early_reason").isNull()))
-    stored, late = ingest.split_rejects(ingest.notice_observations(survivors), "seq", "body")
-    partitioned_append(stored, store_path)
-    early.unionByName(late).write.mode("append").parquet(quarantine_path)
+    # Typed once, then written twice (store and quarantine).
+    typed = ingest.notice_observations(survivors).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored, late = ingest.split_rejects(typed, "seq", "body")
+        partitioned_append(stored, store_path)
+        early.unionByName(late).write.mode("append").parquet(quarantine_path)
+    finally:
+        typed.unpersist()
 
 
 def load_lines(lines: DataFrame, key: str, store_path: str, quarantine_path: str) -> None:
     """Load '!'-separated lines: one stored row per line with a valid start time."""
-    stored, rejects = ingest.split_rejects(ingest.line_observations(lines), key, "value")
-    partitioned_append(stored, store_path)
-    rejects.write.mode("append").parquet(quarantine_path)
+    typed = ingest.line_observations(lines).drop("_parts").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored, rejects = ingest.split_rejects(typed, key, "value")
+        partitioned_append(stored, store_path)
+        rejects.write.mode("append").parquet(quarantine_path)
+    finally:
+        typed.unpersist()
 
 
 def _read_store(spark, path, key):

@@ -41,15 +41,18 @@ def _bucket(key: Column, buckets: int) -> Column:
 
 
 def race_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60,
-                      null_keys: str = "group") -> DataFrame:
+                      null_keys: str = "group", pass_through: Column | None = None) -> DataFrame:
     """First delivery of each anchored window, emitted at once; other columns pass through.
 
     ``stream`` must carry a watermark on ``arrival_time`` (see ``landed_messages``).
+    Rows where ``pass_through`` is true are emitted as they are, outside any window.
     """
     ship_library(stream.sparkSession)
     columns = [c for c in stream.columns]
     keyed = (stream.withColumn("_k", encode_key(key, F.col("seq"), null_keys))
                    .withColumn("_t", F.unix_micros("arrival_time")))
+    if pass_through is not None:
+        keyed = keyed.withColumn("_pass", F.coalesce(pass_through, F.lit(False)))
     keyed = keyed.withColumn("_b", _bucket(F.col("_k"), state_buckets(stream.sparkSession)))
     return keyed.groupBy("_b").applyInPandasWithState(
         S.race_window(int(window_seconds * 1_000_000), columns), _schema_of(stream, columns),
@@ -102,27 +105,23 @@ def notice_ingest_stream(stream: DataFrame, window_seconds: float = 60, topic_wo
 
     ``outcome`` is 'stored' or 'rejected'; the sink partitions by ``outcome``
     and ``start_date``, so stored rows land in their start day however late.
+    Messages failing the topic or body checks pass the dedup step untouched,
+    so the source is read once and one plan serves both outcomes.
     """
     landed = M.with_payload(landed_messages(stream, delay))
     early = (F.when(~word_count_is(F.col("topic"), topic_words), F.lit("topic"))
               .when(~F.col("is_object"), F.lit("body")))
-    landed = landed.withColumn("early_reason", early)
-    none = {c: F.lit(None).cast(t) for c, t in
-            [*[(c, "string") for c in OBSERVATION_COLUMNS[:7]], *[(c, "timestamp") for c in OBSERVATION_COLUMNS[7:]],
-             ("start_date", "date")]}
-    rejected = (landed.where(F.col("early_reason").isNotNull())
-                .select("seq", F.lit("rejected").alias("outcome"), F.col("early_reason").alias("reason"), "body",
-                        *[v.alias(c) for c, v in none.items()]))
-    candidates = landed.where(F.col("early_reason").isNull())
-    path = P.field_text(F.col("payload"), "path")
-    survivors = race_dedup_stream(candidates.select("seq", "arrival_time", "host", "topic", "body", path.alias("_path")),
-                                  F.col("_path"), window_seconds)
+    slim = landed.select("seq", "arrival_time", "host", "topic", "body", early.alias("early_reason"),
+                         P.field_text(F.col("payload"), "path").alias("_path"))
+    survivors = race_dedup_stream(slim, F.col("_path"), window_seconds,
+                                  pass_through=F.col("early_reason").isNotNull())
     typed = notice_observations(M.with_payload(survivors))
-    kept = typed.select(
-        "seq", F.when(F.col("reject_reason").isNull(), F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
-        F.col("reject_reason").alias("reason"), F.when(F.col("reject_reason").isNotNull(), F.col("body")).alias("body"),
-        *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in [*OBSERVATION_COLUMNS, "start_date"]])
-    return kept.unionByName(rejected)
+    reason = F.coalesce(F.col("early_reason"), F.col("reject_reason"))
+    stored = reason.isNull()
+    return typed.select(
+        "seq", F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
+        reason.alias("reason"), F.when(~stored, F.col("body")).alias("body"),
+        *[F.when(stored, F.col(c)).alias(c) for c in [*OBSERVATION_COLUMNS, "start_date"]])
 
 
 def sliding_rates(ledger: DataFrame, seconds: int = 10, step: int = 1, delay: str = "1 minute") -> DataFrame:

@@ -52,6 +52,7 @@ def race_window(window_us: int, out_cols: list[str]):
     Called per state bucket (a hash range of keys).  State: for each key with
     an open window, ``until`` = anchor + window.  Windows the watermark has
     passed are dropped: a later message of that key opens a new one anyway.
+    Rows flagged ``_pass`` are emitted unchanged and do not take part.
     """
     def fn(bucket, pdfs, state):
         watermark_us = state.getCurrentWatermarkMs() * 1000
@@ -59,7 +60,11 @@ def race_window(window_us: int, out_cols: list[str]):
         rows = pd.DataFrame() if state.hasTimedOut else _sorted_by_key(pdfs)
         keep = []
         if not rows.empty:
-            for i, (k, t) in enumerate(zip(rows["_k"].tolist(), rows["_t"].tolist())):
+            passing = rows["_pass"].tolist() if "_pass" in rows.columns else [False] * len(rows)
+            for i, (k, t, p) in enumerate(zip(rows["_k"].tolist(), rows["_t"].tolist(), passing)):
+                if p:
+                    keep.append(i)
+                    continue
                 until = open_.get(k)
                 if until is None or t > until:
                     keep.append(i)
