@@ -302,7 +302,8 @@ def comparator_dedup(messages: DataFrame, key: Column, better, time: str = "arri
     ``better(a, b)`` receives two messages as dicts (in arrival order) and
     returns the one to keep; it is folded over each window's members.  Windows
     are formed exactly as in ``race_dedup``; a window holds at most the
-    deliveries of one key within ``window_seconds``, so each fold is small.
+    deliveries of one key within ``window_seconds``, so each fold is small,
+    and windows (not keys) are spread over tasks.
     The result keeps the message columns and adds ``window_start``.
     """
     ship_library(messages.sparkSession)
@@ -310,7 +311,9 @@ def comparator_dedup(messages: DataFrame, key: Column, better, time: str = "arri
     columns = [*messages.columns, "window_start"]
     members = messages.join(labels.select(seq, "dedup_key", "window_start"), seq)
     schema = T.StructType([members.schema[c] for c in columns])
-    return (members.repartition("dedup_key").sortWithinPartitions("dedup_key", "window_start", time, seq)
+    # Windows, not keys, are the unit of work: a hot key's windows spread over many tasks.
+    return (members.repartition("dedup_key", "window_start")
+            .sortWithinPartitions("dedup_key", "window_start", time, seq)
             .select(*columns, "dedup_key")
             .mapInPandas(_choose_in_windows(better, columns, time, seq),
                          T.StructType([*schema.fields, T.StructField("dedup_key", T.StringType())]))

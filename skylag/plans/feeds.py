@@ -152,6 +152,13 @@ def relay_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "host", "silence_start", "silence_end", "idle_seconds")
 
 
+def relay_first_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per relay and day: how often it delivered a file's first copy (in the 60 s
+    dedup windows keyed on the file path) and its median lead over the next relay."""
+    msgs = messages(spark, tables_dir).select("seq", "host", "arrival_time", dedup_key().alias("path"))
+    return monitor.relay_lead(msgs, "path", DEDUP_WINDOW_SECONDS)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their own names.
 _OBJECT_MESSAGES = """(SELECT * FROM (SELECT DISTINCT ON (seq) * FROM notices ORDER BY seq)
@@ -280,6 +287,25 @@ SELECT seq, coalesce(json_extract_string(body, '$.__topic__'), topic) AS topic,
 FROM notices WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END
 """
 
+RELAY_FIRST_SHARE_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT seq, host, arrival_time, json_extract_string(body, '$.path') AS k
+  FROM {_OBJECT_MESSAGES} WHERE json_extract_string(body, '$.path') IS NOT NULL),
+{_CHAIN},
+w AS (SELECT o.*, (SELECT max(c.rn) FROM chain c WHERE c.k = o.k AND c.rn <= o.rn) AS anchor_rn FROM o),
+fr AS (SELECT k, anchor_rn, host, min(arrival_time) AS first_at, min(rn) AS first_rn FROM w GROUP BY k, anchor_rn, host),
+rk AS (SELECT *, row_number() OVER (PARTITION BY k, anchor_rn ORDER BY first_rn) AS place FROM fr),
+win AS (SELECT k, anchor_rn, max(first_at) FILTER (WHERE place = 1) AS t1, max(first_at) FILTER (WHERE place = 2) AS t2
+        FROM rk GROUP BY k, anchor_rn),
+j AS (SELECT rk.host, CAST(win.t1 AS DATE) AS day, rk.place = 1 AS opened,
+             CASE WHEN rk.place = 1 THEN epoch_us(win.t2) // 1000 - epoch_us(win.t1) // 1000 END AS won_lead
+      FROM rk JOIN win USING (k, anchor_rn))
+SELECT host, day, count(*) AS windows, count(*) FILTER (WHERE opened) AS first_copies,
+       (count(*) FILTER (WHERE opened))::DOUBLE / count(*) AS first_share, count(won_lead) AS contested,
+       quantile_disc(won_lead, 0.5) / 1000.0 AS median_lead_seconds
+FROM j GROUP BY host, day
+"""
+
 IDLE_DETECT_STREAM_SQL = """
 WITH a AS (SELECT DISTINCT host, arrival_time FROM notices),
 g AS (SELECT host, arrival_time AS silence_start,
