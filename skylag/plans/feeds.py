@@ -161,14 +161,14 @@ def relay_first_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their own names.
-_OBJECT_MESSAGES = """(SELECT * FROM (SELECT DISTINCT ON (seq) * FROM notices ORDER BY seq)
+OBJECT_MESSAGES_SQL = """(SELECT * FROM (SELECT DISTINCT ON (seq) * FROM notices ORDER BY seq)
   WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END)"""
 
 RACE_DEDUP_SQL = f"""
 WITH RECURSIVE m AS (
   SELECT seq, host, arrival_time, json_extract_string(body, '$.path') AS path,
          coalesce('1' || json_extract_string(body, '$.path'), '0') AS k
-  FROM {_OBJECT_MESSAGES}),
+  FROM {OBJECT_MESSAGES_SQL}),
 o AS (SELECT *, row_number() OVER (PARTITION BY k ORDER BY arrival_time, seq) AS rn FROM m),
 nx AS (SELECT a.k, a.rn, min(b.rn) AS next_rn FROM o a LEFT JOIN o b
          ON a.k = b.k AND b.arrival_time > a.arrival_time + INTERVAL 60 SECOND
@@ -195,7 +195,7 @@ WITH RECURSIVE m AS (
          coalesce('1' || json_extract_string(body, '$.path'), '0') AS k,
          CASE WHEN json_type(body, '$.quality') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
               THEN CAST(json_extract(body, '$.quality') AS DOUBLE) END AS score
-  FROM {_OBJECT_MESSAGES}),
+  FROM {OBJECT_MESSAGES_SQL}),
 {_CHAIN},
 w AS (SELECT o.*, (SELECT max(c.rn) FROM chain c WHERE c.k = o.k AND c.rn <= o.rn) AS anchor_rn FROM o),
 ws AS (SELECT w.*, a.arrival_time AS window_start FROM w JOIN o a ON a.k = w.k AND a.rn = w.anchor_rn),
@@ -206,7 +206,7 @@ SELECT seq, host, topic, path, window_start, score FROM r WHERE pick = 1
 FIELD_TRANSFORM_SQL = f"""
 WITH RECURSIVE m AS (
   SELECT seq, arrival_time, body, coalesce('1' || json_extract_string(body, '$.path'), '0') AS k
-  FROM {_OBJECT_MESSAGES}),
+  FROM {OBJECT_MESSAGES_SQL}),
 {_CHAIN}
 SELECT o.seq, upper(json_extract_string(o.body, '$.satellite_ID')) AS satellite_id,
        json_extract_string(o.body, '$.instrument') AS coverage, json_extract_string(o.body, '$.coverage') AS instrument
@@ -220,10 +220,12 @@ def _render_sql(field: str, fallback: str = "'?UNKNOWN?'") -> str:
             f"ELSE json_extract_string(o.body, '$.{field}') END")
 
 
-MESSAGE_RENDER_SQL = f"""
+def message_render_sql(source: str) -> str:
+    """``(seq, line)`` of the race-dedup survivors of ``source`` (distinct messages)."""
+    return f"""
 WITH RECURSIVE m AS (
   SELECT seq, topic, arrival_time, body, coalesce('1' || json_extract_string(body, '$.path'), '0') AS k
-  FROM {_OBJECT_MESSAGES}),
+  FROM {source}),
 {_CHAIN}
 SELECT o.seq, concat_ws('!',
   {_render_sql('__topic__', "coalesce(o.topic, '?UNKNOWN?')")},
@@ -234,6 +236,9 @@ SELECT o.seq, concat_ws('!',
 FROM o JOIN chain USING (k, rn)
 """
 
+
+MESSAGE_RENDER_SQL = message_render_sql(OBJECT_MESSAGES_SQL)
+
 BAND_COMPLETENESS_SQL = f"""
 WITH s AS (
   SELECT json_extract_string(body, '$.adde_dataset') AS ds, json_extract_string(body, '$.start_time') AS st,
@@ -241,7 +246,7 @@ WITH s AS (
            THEN try_cast(json_extract_string(body, '$.band') AS INTEGER)
          WHEN json_type(body, '$.band') = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.band'), '[0-9]+')
            THEN try_cast(json_extract_string(body, '$.band') AS INTEGER) END AS band
-  FROM {_OBJECT_MESSAGES}
+  FROM {OBJECT_MESSAGES_SQL}
   WHERE json_type(body, '$.adde_dataset') = 'VARCHAR' AND json_type(body, '$.start_time') = 'VARCHAR'),
 g AS (SELECT ds, st, coalesce(list(DISTINCT band) FILTER (WHERE band IS NOT NULL), []) AS seen FROM s GROUP BY ds, st),
 r AS (SELECT ds AS adde_dataset, st AS start_time,
@@ -290,7 +295,7 @@ FROM notices WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJE
 RELAY_FIRST_SHARE_SQL = f"""
 WITH RECURSIVE m AS (
   SELECT seq, host, arrival_time, json_extract_string(body, '$.path') AS k
-  FROM {_OBJECT_MESSAGES} WHERE json_extract_string(body, '$.path') IS NOT NULL),
+  FROM {OBJECT_MESSAGES_SQL} WHERE json_extract_string(body, '$.path') IS NOT NULL),
 {_CHAIN},
 w AS (SELECT o.*, (SELECT max(c.rn) FROM chain c WHERE c.k = o.k AND c.rn <= o.rn) AS anchor_rn FROM o),
 fr AS (SELECT k, anchor_rn, host, min(arrival_time) AS first_at, min(rn) AS first_rn FROM w GROUP BY k, anchor_rn, host),

@@ -190,3 +190,13 @@ SELECT seq, CASE WHEN NOT nine THEN 'topic' ELSE 'body' END AS reason, body FROM
 WHERE NOT nine OR NOT is_object
 UNION ALL
 SELECT seq, reason, raw AS body FROM {_typed_select('seq', 'f', 'arrival_time')} WHERE reason IS NOT NULL"""
+
+# The original chain: renderings of the survivors among nine-word topics, lines
+# mentioning null dropped, then loaded as the line log is.
+_NINE_WORD_MESSAGES = f"(SELECT * FROM {feeds.OBJECT_MESSAGES_SQL} WHERE len(string_split(topic, '.')) = 9)"
+_LEGACY_FIELDS = _LINE_FIELDS.replace(
+    "FROM wire_lines",
+    f"FROM (SELECT seq AS line_id, line AS value FROM ({feeds.message_render_sql(_NINE_WORD_MESSAGES)})"
+    " WHERE NOT contains(lower(line), 'null'))")
+LEGACY_LINE_INGEST_SQL = (f"SELECT line_id AS seq, {_OUT} FROM {_typed_select('line_id', _LEGACY_FIELDS)} "
+                          "WHERE reason IS NULL")
