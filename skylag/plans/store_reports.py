@@ -1,5 +1,6 @@
 """Reports over the observation store: the filtered latency query and its
-building blocks, day-range reads and the import of an existing table.
+building blocks, day-range reads, the import of an existing table and the
+migration of an archive of Arrow IPC day files.
 
 The store is the day-partitioned copy of the ``latency_store`` table, built
 once per source (see ``skylag.sources.store.materialized_store``) and read with
@@ -8,6 +9,7 @@ day pruning afterwards.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from skylag.operators import filters
 from skylag.operators.query import latency_query
 from skylag.schema import OBSERVATION_COLUMNS
 from skylag.session import apply_job_settings, new_run_dir
+from skylag.sources import archive
 from skylag.sources import store as store_io
 from skylag.sources.export import json_lines_export
 from skylag.sources.tables import read_table, table_path
@@ -151,6 +154,23 @@ def day_range_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("topic", "satellite_id", "start_time", "reception_time")
 
 
+def migrate_archive(spark: SparkSession, archive_root: str, store_path: str, damage_path: str) -> DataFrame:
+    """Move every readable row of an Arrow IPC day-file archive into the store.
+
+    Every stream of every day file is read (reopened days hold several);
+    reading a file stops at its first damaged batch, which is reported under
+    ``damage_path`` with its place.  Returns the per-day row counts of the store.
+    """
+    apply_job_settings(spark)
+    read = archive.read_archive(spark, archive_root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store_io.partitioned_append(archive.archive_rows(read), store_path)
+        archive.archive_damage(read).write.mode("append").parquet(damage_path)
+    finally:
+        read.unpersist()
+    return store_io.read_store(spark, store_path).groupBy("start_date").count().withColumnRenamed("count", "rows")
+
+
 def import_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate latency_store into a fresh day-partitioned store and read it back.
 
