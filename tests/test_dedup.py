@@ -33,7 +33,7 @@ def sequential_fold(rows, window):
     return anchors, members
 
 
-def test_reference_example_keeps_0_80_141(spark):
+def test_documented_example_keeps_0_80_141(spark):
     rows = [(i, "p", t, None) for i, t in enumerate([0, 40, 60, 80, 130, 141])]
     kept = dedup.race_dedup(frame(spark, rows), F.col("k"), window_seconds=60)
     assert sorted(r.arrival_time for r in kept.collect()) == [
