@@ -87,7 +87,9 @@ def read_day_file(path: str) -> Iterator[pa.RecordBatch]:
     import pyarrow.ipc as ipc
 
     schema = _arrow_schema()
-    filesystem, inner = pafs.FileSystem.from_uri(path)
+    # Spark lists S3 objects under Hadoop's s3a scheme; PyArrow names it s3.
+    uri = "s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
     with filesystem.open_input_file(inner) as source:
         size, stream = source.size(), 0
         while source.tell() < size:
