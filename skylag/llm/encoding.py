@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MEMORY_CHARS = 6_000_000
+MEMORY_CHARS = 24_000_000
 SPACES_IN_A_ROW = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Up to here letters are letters in every Unicode version in use.
