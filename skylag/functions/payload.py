@@ -20,8 +20,15 @@ def decode_json(body: Column) -> Column:
 
 
 def is_json_object(body: Column, payload: Column) -> Column:
-    """True when ``body`` parsed and is a JSON object (not null, array, string or number)."""
-    return payload.isNotNull() & F.coalesce(body.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+    """True when ``body`` parsed and is one JSON object (not null, array, string or number).
+
+    The parser stops after the first value.  Text after it breaks the JSON that
+    the body makes inside an array or as a field's value, so both must parse.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    single = (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+              & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return payload.isNotNull() & F.coalesce(body.rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & F.coalesce(single, F.lit(False))
 
 
 def field(payload: Column, *names: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Shape of a zone-less time text: date, 'T' or space, clock, optional 1-6
 # fraction digits.  Spark's own cast also accepts single-digit months, zones and
 # bare clocks; the guard keeps those out.
-ZONELESS_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ZONELESS_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"

@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 from skylag.session import ship_library, work_root
 
 NONE = np.iinfo(np.int64).min  # "no window open" / "no state handed on"
-_SPAN_BITS = 36  # room for a chunk-relative time in microseconds (about 19 hours)
+_SPAN_BITS = 44  # room for a chunk-relative time in microseconds (about 200 days)
 
 MARK_SCHEMA = "k STRING, chunk BIGINT, seq BIGINT, t BIGINT, win BIGINT, anchor BOOLEAN"
 TRANSFER_SCHEMA = "k STRING, chunk BIGINT, lo BIGINT, exit BIGINT"
@@ -227,9 +227,10 @@ def anchor_windows(messages: DataFrame, key: Column, time: str = "arrival_time",
     ``dedup_key`` is the grouping form of ``key`` (see ``encode_key``).
     """
     window = int(round(window_seconds * 1_000_000))
-    chunk_len = window * max(int(chunk_windows), 1)
+    # Longer windows get shorter chunks.
+    chunk_len = window * max(min(int(chunk_windows), (1 << _SPAN_BITS) // window - 2), 1)
     if chunk_len + window >= (1 << _SPAN_BITS):
-        raise ValueError("chunk_windows * window_seconds is too long")
+        raise ValueError("a window of more than 100 days is too long")
     spark = messages.sparkSession
     work_root(spark)
     ship_library(spark)

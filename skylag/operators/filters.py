@@ -59,17 +59,22 @@ def day_filter(df: DataFrame, day) -> DataFrame:
     return time_filter(df, start, start + dt.timedelta(days=1), closed="left")
 
 
-def membership(column: str, values: Sequence[str] | None) -> Column | None:
-    """Exact IN-list; ``None`` means no filter, an empty list matches nothing, NULL never matches."""
+def membership(column: str, values: Sequence[str] | str | None) -> Column | None:
+    """Exact IN-list; ``None`` means no filter, an empty list matches nothing, NULL never matches.
+
+    A text is a comma list as a user types it: spaces around a value don't count.
+    """
     if values is None:
         return None
+    if isinstance(values, str):
+        values = [v.strip() for v in values.split(",") if v.strip()]
     values = list(values)
     if not values:
         return F.lit(False)
     return F.col(column).isin(values)
 
 
-def dimension_filter(df: DataFrame, **lists: Sequence[str] | None) -> DataFrame:
+def dimension_filter(df: DataFrame, **lists: Sequence[str] | str | None) -> DataFrame:
     """AND of exact membership filters on up to six dimensions.
 
     Keyword names are ``satellite_ids``, ``coverages``, ``bands``, ``sections``,
@@ -87,9 +92,12 @@ def dimension_filter(df: DataFrame, **lists: Sequence[str] | None) -> DataFrame:
 
 
 def time_like_filter(df: DataFrame, pattern: str) -> DataFrame:
-    """SQL LIKE over the ISO text of ``start_time`` with six fraction digits."""
+    """SQL LIKE over the ISO text of ``start_time`` with six fraction digits.
+
+    ``%`` and ``_`` are the only special characters; a backslash is itself.
+    """
     text = F.date_format(F.col("start_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return df.where(text.like(pattern))
+    return df.where(text.like(pattern.replace("\\", "\\\\")))
 
 
 _REGEX_META = set("\\^$.|?*+()[]{}")

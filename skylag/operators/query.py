@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skylag.operators.filters import dimension_filter, time_filter, topic_regex_filter, with_latency
+from skylag.operators.filters import dimension_filter, time_filter, time_like_filter, topic_regex_filter, with_latency
 from skylag.schema import QUERY_COLUMNS
 
 
@@ -15,13 +15,14 @@ def latency_query(
     start,
     end=None,
     *,
-    satellite_ids: Sequence[str] | None = None,
-    coverages: Sequence[str] | None = None,
-    bands: Sequence[str] | None = None,
-    sections: Sequence[str] | None = None,
-    ingest_sources: Sequence[str] | None = None,
-    instruments: Sequence[str] | None = None,
+    satellite_ids: Sequence[str] | str | None = None,
+    coverages: Sequence[str] | str | None = None,
+    bands: Sequence[str] | str | None = None,
+    sections: Sequence[str] | str | None = None,
+    ingest_sources: Sequence[str] | str | None = None,
+    instruments: Sequence[str] | str | None = None,
     topic_regex: str | None = None,
+    date_like: str | None = None,
     columns: Sequence[str] | None = QUERY_COLUMNS,
 ) -> DataFrame:
     """Observations with ``start <= start_time <= end`` that pass every given filter, with latency.
@@ -29,7 +30,8 @@ def latency_query(
     One scan -> filter -> project stage: the day range prunes partitions, the
     time range and IN-lists are pushed into the Parquet reader, and the regex
     and latency run in the same generated code.  ``columns=None`` returns every
-    stored column plus ``latency``.  Repeated rows stay; there is no order.
+    stored column plus ``latency``.  A dimension takes a list or a comma list as
+    text, and ``date_like`` is a LIKE pattern over the ISO start time.  Repeated rows stay; there is no order.
     """
     df = time_filter(store, start, end)
     df = dimension_filter(
@@ -37,6 +39,8 @@ def latency_query(
         ingest_sources=ingest_sources, instruments=instruments)
     if topic_regex is not None:
         df = topic_regex_filter(df, topic_regex)
+    if date_like is not None:
+        df = time_like_filter(df, date_like)
     df = with_latency(df)
     if columns is None:
         return df.drop("start_date") if "start_date" in df.columns else df

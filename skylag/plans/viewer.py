@@ -128,7 +128,7 @@ def day_view_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     csv_export(day_view(spark, tables_dir), out)
     schema = ", ".join(f"{c} STRING" for c in DAY_VIEW_COLUMNS)
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').csv(out))
+            .option("quote", '"').option("escape", '"').option("emptyValue", "").csv(out))
 
 
 def day_view_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

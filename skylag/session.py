@@ -9,12 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: all times are UTC, timestamps are written as
-# INT64 microseconds (so Parquet min/max statistics serve time predicates), and
-# adaptive execution may coalesce small shuffles and split skewed ones.
+# INT64 microseconds (so Parquet min/max statistics serve time predicates),
+# adaptive execution may coalesce small shuffles and split skewed ones, and the
+# last of several equal keys in a JSON object counts.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }

@@ -28,6 +28,12 @@ def json_lines(df: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
     return df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("value"))
 
 
+def json_array(df: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
+    """All rows as one JSON array in a single row, sorted as text; for results that fit one document."""
+    values = F.array_sort(F.collect_list("value"))
+    return json_lines(df, fields).agg(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")).alias("value"))
+
+
 def json_lines_export(df: DataFrame, path: str, fields=EXPORT_FIELDS) -> None:
     """Write rows as JSON lines text files under ``path``."""
     json_lines(df, fields).write.mode("errorifexists").text(path)

@@ -12,16 +12,15 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, jsrc = _fs_and_path(spark, src)
-    _, jdst = _fs_and_path(spark, dst)
-    fs.mkdirs(jdst.getParent())
-    return bool(fs.rename(jsrc, jdst))
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The datasets directly below ``folder`` whose writing has been committed, sorted."""
+    fs, jpath = _fs_and_path(spark, f"{folder}/*/_SUCCESS")
+    return sorted(st.getPath().getParent().toString() for st in fs.globStatus(jpath) or [])
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

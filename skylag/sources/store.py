@@ -67,17 +67,14 @@ def store_import(observations: DataFrame, path: str) -> DataFrame:
 def materialized_store(spark: SparkSession, observations: DataFrame, source_path: str) -> str:
     """Path of a store built once from ``observations`` (read from ``source_path``).
 
-    The store lives under the shared work folder, keyed by the source files'
-    identity, so repeated queries over the same source read the partitioned
-    store instead of rebuilding it.  It is written to a private folder and
-    then renamed into place, so concurrent builders never see half a store.
+    The stores of a source lie under the shared work folder, keyed by the source
+    files' identity, so repeated queries read the partitioned store instead of
+    rebuilding it.  Every build writes a folder of its own, which counts once
+    its write has been committed.  Concurrent first users may build twice; all
+    then read one complete store, the first by name.
     """
     apply_job_settings(spark)
-    target = f"{work_root(spark)}/stores/{fs.fingerprint(spark, source_path)}"
-    if fs.exists(spark, f"{target}/_SUCCESS"):
-        return target
-    staging = f"{target}.building-{uuid.uuid4().hex[:12]}"
-    store_import(observations, staging)
-    if not fs.rename(spark, staging, target) and not fs.exists(spark, f"{target}/_SUCCESS"):
-        raise OSError(f"could not publish store {staging} as {target}")
-    return target if fs.exists(spark, f"{target}/_SUCCESS") else staging
+    builds = f"{work_root(spark)}/stores/{fs.fingerprint(spark, source_path)}"
+    if not fs.finished_writes(spark, builds):
+        store_import(observations, f"{builds}/{uuid.uuid4().hex}")
+    return fs.finished_writes(spark, builds)[0]
