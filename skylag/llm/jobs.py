@@ -79,7 +79,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts, and the spans as text and as a digest of the basic kinds."""
     found = _table(spark, tables_dir, "documents").select("doc_id", find_personal_data(F.col("text")).alias("found"))
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = {f"n_{k}": F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long") for k in BASE_KINDS}
+    counts = {f"n_{k}": F.size(F.filter("found", lambda s: s["kind"] == k)).cast("long") for k in BASE_KINDS}
     return found.withColumns(counts).select(
         "doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
 
