@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -12,116 +12,116 @@ from skylag.functions.topics import word_count_is
 from skylag.operators.dedup import encode_key
 from skylag.operators.ingest import notice_observations
 from skylag.operators.monitor import EXPECTED_BANDS, scan_bands
-from skylag.schema import OBSERVATION_COLUMNS
+from skylag.schema import NOTICES, OBSERVATION_COLUMNS
 from skylag.session import ship_library
 from skylag.sources import messages as M
 from skylag.streaming import state as S
 
-# How late (in arrival time) a landed row may be relative to the newest one seen.
-DEFAULT_DELAY = "10 minutes"
+# How long a row may land after newer ones and still take its place in order.
+DEFAULT_DELAY_SECONDS = 7200
+# State groups; a fixed number, because a restarted query must find its state again.
+BUCKETS = 128
+# Host of the rows that only tell the time (see ``with_clock``).
+CLOCK_HOST = "\u0000clock"
 
 
-def landed_messages(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Landed rows with an arrival-time watermark and copies (same seq) dropped."""
-    return stream.withWatermark("arrival_time", delay).dropDuplicates(["seq", "arrival_time"])
+def is_tick() -> Column:
+    return F.col("host").eqNullSafe(F.lit(CLOCK_HOST))
 
 
-def _schema_of(df: DataFrame, columns: list[str]) -> T.StructType:
-    return T.StructType([df.schema[c] for c in columns])
+def with_clock(landed: DataFrame, folder: str) -> DataFrame:
+    """``landed`` notices and the clock rows written to ``folder`` (see ``tell_time``)."""
+    return landed.unionByName(landed.sparkSession.readStream.schema(NOTICES).parquet(folder))
 
 
-def state_buckets(spark) -> int:
-    """Number of state groups: a multiple of the shuffle partitions, so every task
-    serves several buckets and a bucket's Python call amortises over many keys."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def tell_time(spark: SparkSession, folder: str, time: str | None) -> None:
+    """Say that no notice before ``time`` is to come, so that held rows go out; None only makes the folder."""
+    row = spark.range(1).select(F.lit(0).cast("long").alias("seq"), F.lit(time).cast("timestamp").alias("arrival_time"),
+                                F.lit(CLOCK_HOST).alias("host"), F.lit(None).cast("string").alias("topic"), F.lit("").alias("body"))
+    row.where(F.lit(time is not None)).write.mode("append").parquet(folder)
+
+
+def _in_order(stream: DataFrame, key: Column, fold, output: T.StructType | str, delay_seconds: float) -> DataFrame:
+    """Fold the stream's rows in order of arrival within each key (see ``state.in_arrival_order``)."""
+    ship_library(stream.sparkSession)
+    if isinstance(output, str):
+        output = T.StructType.fromDDL(output)
+    own = F.array(_bucket(F.col("_k"), BUCKETS).cast("int"))
+    everywhere = F.sequence(F.lit(0), F.lit(BUCKETS - 1))
+    keyed = (stream.withColumns({"_tick": is_tick(), "_k": key, "_t": F.unix_micros("arrival_time")})
+                   .withColumn("_b", F.explode(F.when(F.col("_tick"), everywhere).otherwise(own))))
+    return keyed.groupBy("_b").applyInPandasWithState(
+        S.in_arrival_order(fold, int(delay_seconds * 1_000_000), output.names), output, S.HELD_STATE, "append",
+        GroupStateTimeout.NoTimeout)
+
+
+def _with_late(stream: DataFrame) -> T.StructType:
+    return T.StructType([*(T.StructField(f.name, f.dataType) for f in stream.schema), T.StructField("late", T.BooleanType())])
 
 
 def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def race_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60,
-                      null_keys: str = "group", pass_through: Column | None = None) -> DataFrame:
-    """First delivery of each anchored window, emitted at once; other columns pass through.
-
-    ``stream`` must carry a watermark on ``arrival_time`` (see ``landed_messages``).
-    Rows where ``pass_through`` is true are emitted as they are, outside any window.
-    """
-    ship_library(stream.sparkSession)
-    columns = [c for c in stream.columns]
-    keyed = (stream.withColumn("_k", encode_key(key, F.col("seq"), null_keys))
-                   .withColumn("_t", F.unix_micros("arrival_time")))
-    if pass_through is not None:
-        keyed = keyed.withColumn("_pass", F.coalesce(pass_through, F.lit(False)))
-    keyed = keyed.withColumn("_b", _bucket(F.col("_k"), state_buckets(stream.sparkSession)))
-    return keyed.groupBy("_b").applyInPandasWithState(
-        S.race_window(int(window_seconds * 1_000_000), columns), _schema_of(stream, columns),
-        S.RACE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def race_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60, null_keys: str = "group",
+                      delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """First delivery of each anchored window, with the stream's columns and ``late``."""
+    return _in_order(stream, encode_key(key, F.col("seq"), null_keys), S.first_of_window(int(window_seconds * 1_000_000)),
+                     _with_late(stream), delay_seconds)
 
 
-def compete_dedup_stream(stream: DataFrame, window_seconds: float = 60, null_keys: str = "group") -> DataFrame:
-    """Best-scoring delivery of each anchored window, emitted once the window has closed.
+def compete_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60, null_keys: str = "group",
+                         delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Delivery with the best ``score`` of each anchored window, once it has closed.
 
-    ``stream`` holds ``seq, host, topic, arrival_time, path, score`` with a
-    watermark on ``arrival_time``; the key is ``path``.
+    It has the stream's columns, ``window_start`` and ``late``.
     """
-    ship_library(stream.sparkSession)
-    keyed = (stream.withColumn("_k", encode_key(F.col("path"), F.col("seq"), null_keys))
-                   .withColumn("_t", F.unix_micros("arrival_time"))
-                   .select("_k", "_t", "arrival_time", "seq", "host", "topic", "path",
-                           F.col("score").cast("double")))
-    keyed = keyed.withColumn("_b", _bucket(F.col("_k"), state_buckets(stream.sparkSession)))
-    return keyed.groupBy("_b").applyInPandasWithState(
-        S.best_window(int(window_seconds * 1_000_000)), S.BEST_OUTPUT, S.BEST_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    output = _with_late(stream.withColumn("window_start", F.col("arrival_time")))
+    return _in_order(stream, encode_key(key, F.col("seq"), null_keys), S.best_of_window(int(window_seconds * 1_000_000)),
+                     output, delay_seconds)
 
 
-def silence_stream(stream: DataFrame, timeout_seconds: float, by: str = "host") -> DataFrame:
-    """Each silence longer than the timeout between consecutive arrivals, once, when it ends."""
-    ship_library(stream.sparkSession)
-    keyed = stream.select(F.col(by).alias("host"), F.unix_micros("arrival_time").alias("_t"),
-                          F.col("seq"))
-    return keyed.groupBy("host").applyInPandasWithState(
-        S.silences(int(timeout_seconds * 1_000_000)), S.SILENCE_OUTPUT, S.SILENCE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+def silence_stream(stream: DataFrame, timeout_seconds: float, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+    """Each host's silences longer than the timeout between consecutive arrivals, once each."""
+    slim = stream.select("host", "arrival_time", "seq")
+    return _in_order(slim, encode_key(F.col("host"), F.col("seq"), "group"), S.silences(int(timeout_seconds * 1_000_000)),
+                     S.SILENCE_OUTPUT, delay_seconds)
 
 
 def band_stream(messages: DataFrame, expected=EXPECTED_BANDS) -> DataFrame:
     """Versions of each scan's band completeness; the latest version per scan is current."""
     ship_library(messages.sparkSession)
     bands = scan_bands(messages)
-    bands = bands.withColumn("_b", _bucket(F.concat_ws("\u0000", "adde_dataset", "start_time"),
-                                           state_buckets(messages.sparkSession)))
+    bands = bands.withColumn("_b", _bucket(F.concat_ws("\u0000", "adde_dataset", "start_time"), BUCKETS))
     return bands.groupBy("_b").applyInPandasWithState(
         S.band_tracker(list(expected)), S.BANDS_OUTPUT, S.BANDS_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-INGEST_COLUMNS = ["seq", "outcome", "reason", "body", *OBSERVATION_COLUMNS, "start_date"]
-
-
 def notice_ingest_stream(stream: DataFrame, window_seconds: float = 60, topic_words: int = 9,
-                         delay: str = DEFAULT_DELAY) -> DataFrame:
+                         delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """The continuous ingest: one output row per stored observation or quarantined message.
 
     ``outcome`` is 'stored' or 'rejected'; the sink partitions by ``outcome``
     and ``start_date``, so stored rows land in their start day however late.
-    Messages failing the topic or body checks pass the dedup step untouched,
-    so the source is read once and one plan serves both outcomes.
+    Messages are typed before redundant ones are dropped, so only rejected ones
+    carry their body into the state.  A message failing the topic or body check
+    has a window of its own.  One that lands after the delay is rejected as 'late'.
     """
-    landed = M.with_payload(landed_messages(stream, delay))
+    landed = M.with_payload(stream)
     early = (F.when(~word_count_is(F.col("topic"), topic_words), F.lit("topic"))
               .when(~F.col("is_object"), F.lit("body")))
-    slim = landed.select("seq", "arrival_time", "host", "topic", "body", early.alias("early_reason"),
-                         P.field_text(F.col("payload"), "path").alias("_path"))
-    survivors = race_dedup_stream(slim, F.col("_path"), window_seconds,
-                                  pass_through=F.col("early_reason").isNotNull())
-    typed = notice_observations(M.with_payload(survivors))
+    landed = landed.withColumns({"early_reason": early, "path": P.field_text(F.col("payload"), "path")})
+    typed = notice_observations(landed)
     reason = F.coalesce(F.col("early_reason"), F.col("reject_reason"))
-    stored = reason.isNull()
-    return typed.select(
-        "seq", F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
-        reason.alias("reason"), F.when(~stored, F.col("body")).alias("body"),
-        *[F.when(stored, F.col(c)).alias(c) for c in [*OBSERVATION_COLUMNS, "start_date"]])
+    slim = typed.select(
+        "seq", "host", "arrival_time", reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("body"),
+        F.when(F.col("early_reason").isNotNull(), F.concat(F.lit("message "), F.col("seq")))
+         .otherwise(F.concat(F.lit("path "), F.col("path"))).alias("window_key"),
+        *[F.when(reason.isNull(), F.col(c)).alias(c) for c in [*OBSERVATION_COLUMNS, "start_date"]])
+    kept = race_dedup_stream(slim, F.col("window_key"), window_seconds, delay_seconds=delay_seconds)
+    reason = F.when(F.col("late"), F.lit("late")).otherwise(F.col("reason"))
+    return kept.select("seq", F.when(reason.isNull(), F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
+                       reason.alias("reason"), "body", *OBSERVATION_COLUMNS, "start_date")
 
 
 def sliding_rates(ledger: DataFrame, seconds: int = 10, step: int = 1, delay: str = "1 minute") -> DataFrame:

@@ -1,175 +1,120 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Every function sorts a key's rows of the micro-batch by (time, seq) before
-folding them into the stored state, so results do not depend on how rows are
-spread over micro-batches as long as each key's rows arrive in time order
-across batches (the landing order of a feed).  Event-time timeouts evict a
-key's state once the watermark has passed the point where it can matter.
+"""State functions for ``applyInPandasWithState``.
+
+Rows land in any order, but anchored windows and silences depend on the order
+of arrival.  ``in_arrival_order`` therefore holds a bucket's rows until its
+clock, the newest arrival it has seen, is a delay past them, and only then
+folds them in (time, seq) order.  The result does not depend on how rows are
+spread over files and micro-batches, unless a row lands later than the delay;
+such a row is put out marked ``late`` and takes no part.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 
+HELD_STATE = "saved BINARY"
 
-def _rows(pdfs: Iterator[pd.DataFrame], time: str = "_t", seq: str = "seq") -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values([time, seq], kind="stable").reset_index(drop=True)
-
-
-def _arm(state, until_us: int) -> bool:
-    """Keep the state until the watermark passes ``until_us``; False if it already has."""
-    until_ms = until_us // 1000 + 1
-    if until_ms <= state.getCurrentWatermarkMs():
-        return False
-    state.setTimeoutTimestamp(until_ms)
-    return True
-
-
-def _sorted_by_key(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return _rows_sorted(pdfs, ["_k", "_t", "seq"])
-
-
-def _rows_sorted(pdfs, cols) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(cols, kind="stable").reset_index(drop=True)
+# Takes what is remembered, rows in order and the time up to which all rows are known; returns the rows to put out.
+Fold = Callable[[dict, pd.DataFrame, int], pd.DataFrame]
 
 
-RACE_STATE = "keys ARRAY<STRING>, untils ARRAY<LONG>"
+def in_arrival_order(fold: Fold, delay_us: int, columns: list[str]):
+    """Run ``fold`` over each bucket's rows in order of key, time and seq, a delay behind its newest arrival.
 
-
-def race_window(window_us: int, out_cols: list[str]):
-    """First message of each anchored window, emitted as soon as it arrives.
-
-    Called per state bucket (a hash range of keys).  State: for each key with
-    an open window, ``until`` = anchor + window.  Windows the watermark has
-    passed are dropped: a later message of that key opens a new one anyway.
-    Rows flagged ``_pass`` are emitted unchanged and do not take part.
+    ``_tick`` rows only move the clock.  Output has ``columns``, of which
+    ``late`` is set here; a column that the fold doesn't give is null.
     """
-    def fn(bucket, pdfs, state):
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        open_ = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        rows = pd.DataFrame() if state.hasTimedOut else _sorted_by_key(pdfs)
-        keep = []
-        if not rows.empty:
-            passing = rows["_pass"].tolist() if "_pass" in rows.columns else [False] * len(rows)
-            for i, (k, t, p) in enumerate(zip(rows["_k"].tolist(), rows["_t"].tolist(), passing)):
-                if p:
-                    keep.append(i)
-                    continue
-                until = open_.get(k)
-                if until is None or t > until:
-                    keep.append(i)
-                    open_[k] = t + window_us
-        open_ = {k: u for k, u in open_.items() if u >= watermark_us}
-        if open_:
-            state.update((list(open_), list(open_.values())))
-            if not _arm(state, max(open_.values())):
-                state.remove()
-        elif state.exists:
-            state.remove()
-        if keep:
-            yield rows.iloc[keep][out_cols]
+    def fn(bucket, pdfs: Iterator[pd.DataFrame], state):
+        held, clock, memory = pickle.loads(bytes(state.get[0])) if state.exists else ([], None, {})
+        landed = [p for p in pdfs if len(p)]
+        if not landed:
+            return
+        rows = pd.concat(landed, ignore_index=True)
+        if clock is not None:
+            is_late = (rows["_t"] <= clock - delay_us) & ~rows["_tick"]
+            if is_late.any():
+                yield rows[is_late].assign(late=True).reindex(columns=columns)
+            rows = rows[~is_late]
+        if rows.empty:
+            return
+        newest = int(rows["_t"].max())
+        clock = newest if clock is None else max(clock, newest)
+        known_until = clock - delay_us
+        waiting = pd.concat([*held, rows[~rows["_tick"]]], ignore_index=True)
+        ready = waiting["_t"] <= known_until
+        out = fold(memory, waiting[ready].sort_values(["_k", "_t", "seq"], kind="stable"), known_until)
+        rest = waiting[~ready]
+        state.update((pickle.dumps(([rest] if len(rest) else [], clock, memory)),))
+        if len(out):
+            yield out.assign(late=False).reindex(columns=columns)
     return fn
 
 
-def _better(a, b) -> bool:
-    """True when candidate ``a`` (score, seq) ranks above ``b``: higher score, NULL last, then smaller seq."""
-    sa, qa = a
-    sb, qb = b
-    if sa is None:
-        return qa < qb if sb is None else False
-    if sb is None:
-        return True
-    return sa > sb or (sa == sb and qa < qb)
+def first_of_window(window_us: int) -> Fold:
+    """The message that opens each anchored window; remembers the end of each key's open window."""
+    def fold(open_: dict, rows: pd.DataFrame, known_until: int) -> pd.DataFrame:
+        keep = np.zeros(len(rows), bool)
+        for i, (k, t) in enumerate(zip(rows["_k"].tolist(), rows["_t"].tolist())):
+            if k not in open_ or t > open_[k]:
+                keep[i] = True
+                open_[k] = t + window_us
+        for k in [k for k, until in open_.items() if until <= known_until]:
+            del open_[k]
+        return rows[keep]
+    return fold
 
 
-BEST_FIELDS = ["keys", "anchors", "untils", "seqs", "scores", "hosts", "topics", "paths"]
-BEST_STATE = ("keys ARRAY<STRING>, anchors ARRAY<LONG>, untils ARRAY<LONG>, seqs ARRAY<LONG>, "
-              "scores ARRAY<DOUBLE>, hosts ARRAY<STRING>, topics ARRAY<STRING>, paths ARRAY<STRING>")
-BEST_OUTPUT = "seq LONG, host STRING, topic STRING, path STRING, window_start TIMESTAMP, score DOUBLE"
+def best_of_window(window_us: int) -> Fold:
+    """The best message of each anchored window, once it has closed.
 
-
-def best_window(window_us: int):
-    """Best-scoring message of each anchored window, emitted once the window has closed.
-
-    Called per state bucket.  A window closes when a later message of its key
-    arrives after it, or when the watermark passes its end; the state keeps
-    each open window's anchor, end and best candidate so far.
+    The highest score wins, then the smallest seq; a missing score ranks last.
+    Remembers each key's open window: its end, start, best rank and best row.
     """
-    def emit(out, k, w):
-        anchor, _until, seq, score, host, topic, path = w
-        out.append({"seq": seq, "host": host, "topic": topic, "path": path,
-                    "window_start": pd.Timestamp(anchor, unit="us", tz="UTC"), "score": score})
-
-    def fn(bucket, pdfs, state):
-        out: list[dict] = []
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        open_ = {}
-        if state.exists:
-            st = state.get
-            for k, *w in zip(*st):
-                open_[k] = tuple(None if (isinstance(x, float) and np.isnan(x)) else x for x in w)
-        rows = pd.DataFrame() if state.hasTimedOut else _sorted_by_key(pdfs)
-        if not rows.empty:
-            cols = [rows[c].tolist() for c in ("_k", "_t", "seq", "score", "host", "topic", "path")]
-            for k, t, seq, score, host, topic, path in zip(*cols):
-                score = None if score is None or (isinstance(score, float) and np.isnan(score)) else float(score)
-                w = open_.get(k)
-                if w is not None and t <= w[1]:
-                    if _better((score, seq), (w[3], w[2])):
-                        open_[k] = (w[0], w[1], seq, score, host, topic, path)
-                    continue
-                if w is not None:
-                    emit(out, k, w)
-                open_[k] = (t, t + window_us, seq, score, host, topic, path)
-        for k in [k for k, w in open_.items() if w[1] < watermark_us]:
-            emit(out, k, open_.pop(k))
-        if open_:
-            keys = list(open_)
-            columns = list(zip(*open_.values()))
-            state.update((keys, *[list(c) for c in columns]))
-            if not _arm(state, min(w[1] for w in open_.values())):
-                state.remove()
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out)
-    return fn
-
-
-SILENCE_STATE = "last LONG"
-SILENCE_OUTPUT = "host STRING, silence_start TIMESTAMP, silence_end TIMESTAMP, idle_seconds DOUBLE"
-
-
-def silences(timeout_us: int):
-    """Gaps longer than the timeout between consecutive arrivals of a host."""
-    def fn(key, pdfs, state):
-        rows = _rows(pdfs)
-        if rows.empty:
-            return
-        times = np.unique(rows["_t"].to_numpy(dtype=np.int64))
-        last = state.get[0] if state.exists else None
-        if last is not None:
-            times = np.concatenate([[last], times[times > last]]) if times[-1] > last else np.array([last])
-        gaps = np.diff(times)
-        idx = np.flatnonzero(gaps > timeout_us)
-        state.update((int(times[-1]),))
-        if idx.size:
-            yield pd.DataFrame({
-                "host": key[0],
-                "silence_start": pd.to_datetime(times[idx], unit="us", utc=True),
-                "silence_end": pd.to_datetime(times[idx + 1], unit="us", utc=True),
-                "idle_seconds": gaps[idx] / 1e6})
-    return fn
+    def fold(open_: dict, rows: pd.DataFrame, known_until: int) -> pd.DataFrame:
+        closed = []
+        columns = [c for c in rows.columns if c != "window_start"]
+        for row in rows[columns].itertuples(index=False, name=None):
+            row = dict(zip(columns, row))
+            k, t, score = row["_k"], row["_t"], row["score"]
+            rank = (not pd.isna(score), 0.0 if pd.isna(score) else score, -row["seq"])
+            window = open_.get(k)
+            if window is None or t > window[0]:
+                if window is not None:
+                    closed.append((window[1], window[3]))
+                open_[k] = (t + window_us, t, rank, row)
+            elif rank > window[2]:
+                open_[k] = (*window[:2], rank, row)
+        for k in [k for k, window in open_.items() if window[0] <= known_until]:
+            window = open_.pop(k)
+            closed.append((window[1], window[3]))
+        out = pd.DataFrame([row for _, row in closed])
+        return out.assign(window_start=pd.to_datetime([start for start, _ in closed], unit="us", utc=True))
+    return fold
+
+
+SILENCE_OUTPUT = "host STRING, silence_start TIMESTAMP, silence_end TIMESTAMP, idle_seconds DOUBLE, late BOOLEAN"
+
+
+def silences(timeout_us: int) -> Fold:
+    """Gaps longer than the timeout between a host's consecutive arrivals; remembers its last arrival."""
+    def fold(last: dict, rows: pd.DataFrame, known_until: int) -> pd.DataFrame:
+        found = []
+        for host, times in rows.groupby("_k", sort=False)["_t"]:
+            times = times.to_numpy(np.int64)
+            times = np.insert(times, 0, last.get(host, times[0]))
+            last[host] = int(times[-1])
+            at = np.flatnonzero(np.diff(times) > timeout_us)
+            found.append(pd.DataFrame({"host": rows["host"][rows["_k"] == host].iloc[0],
+                                       "silence_start": pd.to_datetime(times[at], unit="us", utc=True),
+                                       "silence_end": pd.to_datetime(times[at + 1], unit="us", utc=True),
+                                       "idle_seconds": np.diff(times)[at] / 1e6}))
+        return pd.concat(found, ignore_index=True) if found else pd.DataFrame()
+    return fold
 
 
 BANDS_STATE = "scans ARRAY<STRING>, bands ARRAY<STRING>, versions ARRAY<LONG>"

@@ -1,49 +1,90 @@
 """Streaming jobs agree with their batch forms across batch splits and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from skylag.plans import feeds, streams
+from skylag.plans import feeds, ingest, streams
 from skylag.schema import NOTICES
 from skylag.sources.tables import read_table
 from skylag.streaming import jobs, runner
 from skylag.streaming.state import SILENCE_OUTPUT
 
 
+DAY = 86_400
+
+
 def _replay_in_two_parts(spark, tables, build, schema, name):
-    """Feed the notices in landing order as six files, restarting the query halfway."""
+    """Feed the notices as one file per relay and week, newest relay first, restarting the query halfway."""
     root = tempfile.mkdtemp(prefix=f"skylag-test-{name}-")
-    notices = read_table(spark, tables, "notices")
-    parts = notices.withColumn("_part", F.ntile(6).over(Window.orderBy("seq")))
-    feed = os.path.join(root, "feed")
-    for i in range(1, 7):
-        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(feed)
-        if i in (3, 6):
-            stream = spark.readStream.schema(NOTICES).option("maxFilesPerTrigger", 1).parquet(feed)
-            runner.drain(build(stream), os.path.join(root, "sink"), os.path.join(root, "checkpoint"))
+    feed, clock = os.path.join(root, "feed"), os.path.join(root, "clock")
+    notices = read_table(spark, tables, "notices").withColumn("week", F.weekofyear("arrival_time"))
+    parts = [tuple(r) for r in notices.select("week", "host").distinct().orderBy("week", F.desc("host")).collect()]
+    jobs.tell_time(spark, clock, None)
+
+    def drain():
+        stream = spark.readStream.schema(NOTICES).option("maxFilesPerTrigger", 1).parquet(feed)
+        runner.drain(build(jobs.with_clock(stream, clock)), os.path.join(root, "sink"), os.path.join(root, "checkpoint"))
+
+    for i, (week, host) in enumerate(parts):
+        part = notices.where((F.col("week") == week) & (F.col("host") == host)).drop("week")
+        part.coalesce(1).write.mode("append").parquet(feed)
+        if i in (len(parts) // 2, len(parts) - 1):
+            drain()
+    jobs.tell_time(spark, clock, streams.END_OF_TIME)
+    drain()
     return runner.read_sink(spark, os.path.join(root, "sink"), schema)
 
 
-def test_race_stream_equals_batch_across_restart(spark, small_tables):
-    got = _replay_in_two_parts(spark, small_tables, streams.race_dedup_query, streams.RACE_OUTPUT, "race")
+def test_first_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
+    got = _replay_in_two_parts(spark, small_tables, lambda s: streams.race_dedup_query(s, delay_seconds=8 * DAY),
+                               streams.RACE_OUTPUT, "race").collect()
     expected = feeds.first_deliveries(spark, small_tables)
-    assert sorted(r.seq for r in got.collect()) == sorted(r.seq for r in expected.collect())
+    assert not any(r.late for r in got)
+    assert sorted(r.seq for r in got) == sorted(r.seq for r in expected.collect())
+
+
+def test_best_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
+    got = _replay_in_two_parts(spark, small_tables, lambda s: streams.compete_dedup_query(s, delay_seconds=8 * DAY),
+                               streams.BEST_OUTPUT, "best")
+    columns = ["seq", "host", "topic", "path", "window_start", "score"]
+    expected = feeds.best_deliveries(spark, small_tables)
+    assert sorted(map(repr, got.select(columns).collect())) == sorted(map(repr, expected.select(columns).collect()))
 
 
-def test_silence_stream_equals_batch_without_closing_row(spark, small_tables):
-    got = _replay_in_two_parts(spark, small_tables, lambda s: jobs.silence_stream(s, 300), SILENCE_OUTPUT, "idle")
-    batch = feeds.relay_silences(spark, small_tables)
-    last = batch.groupBy("host").agg(F.max("silence_start").alias("m"))
-    expected = batch.join(last, "host").where(
-        (F.col("silence_start") < F.col("m")) | (F.col("silence_end") != F.lit(feeds.IDLE_AS_OF).cast("timestamp")))
+def test_silences_do_not_depend_on_how_files_land(spark, small_tables):
+    got = _replay_in_two_parts(spark, small_tables, lambda s: jobs.silence_stream(s, 300, delay_seconds=8 * DAY),
+                               SILENCE_OUTPUT, "idle")
+    as_of = F.lit(feeds.IDLE_AS_OF).cast("timestamp")
+    expected = feeds.relay_silences(spark, small_tables).where(F.col("silence_end") != as_of)
+
     def key(r):
         return (r.host, r.silence_start, r.silence_end)
     assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
 
 
+def test_rows_that_land_after_the_delay_are_put_out_as_late(spark):
+    root = tempfile.mkdtemp(prefix="skylag-test-late-")
+    feed, clock = os.path.join(root, "feed"), os.path.join(root, "clock")
+    jobs.tell_time(spark, clock, None)
+    # Made-up notices of one file: the second batch brings an earlier delivery, the third one beyond the delay.
+    for batch in ([(2, 130)], [(1, 100), (3, 1000)], [(4, 90)]):
+        rows = [(seq, dt.datetime.fromtimestamp(t, dt.timezone.utc), "relay-a", "t", '{"path": "f"}') for seq, t in batch]
+        spark.createDataFrame(rows, NOTICES).coalesce(1).write.mode("append").parquet(feed)
+        stream = jobs.with_clock(spark.readStream.schema(NOTICES).parquet(feed), clock)
+        runner.drain(streams.race_dedup_query(stream, delay_seconds=300), f"{root}/sink", f"{root}/checkpoint")
+    got = runner.read_sink(spark, f"{root}/sink", streams.RACE_OUTPUT).collect()
+    assert sorted((r.seq, r.late) for r in got) == [(1, False), (4, True)]
+
+
+def test_continuous_ingest_keeps_a_reason_for_every_reject(spark, small_tables):
+    got = streams.ingested(spark, small_tables).where("outcome = 'rejected'").select("seq", "reason", "body")
+    expected = ingest.notice_quarantine(spark, small_tables).select("seq", "reason", "body")
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_band_stream_final_state_equals_batch(spark, small_tables):
     from skylag.sources import messages as M
     from skylag.streaming.state import BANDS_OUTPUT
