@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, has_at_most
+from skylag.schema import NOT_AVAILABLE
 
 # Largest accepted id set that is inlined as an IN-list (pushed into the scan).
 MAX_INLINE_IDS = 10_000
@@ -60,3 +61,21 @@ def variant_filter(df: DataFrame, requested: Sequence[str], aliases: DataFrame,
         ids = [r.id for r in accepted.collect()]
         return df.where(F.col(id_col).isin(ids)) if ids else df.where(F.lit(False))
     return df.join(bounded_broadcast(accepted), F.col(id_col) == accepted.id, "left_semi")
+
+
+def bare_id(col: Column) -> Column:
+    """An id's letters A-Z and digits in lower case; NULL if it has none."""
+    return F.nullif(F.lower(F.regexp_replace(col, "[^A-Za-z0-9]", "")), F.lit(""))
+
+
+def alias_candidates(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Ids that no alias lists, with the known satellites that they may be another spelling of."""
+    ids = (df.where(~F.col("satellite_id").isin("", NOT_AVAILABLE)).groupBy("satellite_id")
+           .agg(F.count(F.lit(1)).alias("observations"), F.min("start_time").alias("first_seen"),
+                F.max("start_time").alias("last_seen")))
+    unknown = ids.join(aliases, ids.satellite_id == aliases.variant, "left_anti").withColumn("bare", bare_id(F.col("satellite_id")))
+    alike = (aliases.select(bare_id(F.col("variant")).alias("bare"), "canonical").where(F.col("bare").isNotNull())
+             .groupBy("bare").agg(F.array_sort(F.collect_set("canonical")).alias("candidates")))
+    return unknown.join(alike, "bare", "left").select(
+        "satellite_id", F.coalesce("candidates", F.array().cast("array<string>")).alias("candidates"),
+        "observations", "first_seen", "last_seen")

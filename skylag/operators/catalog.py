@@ -195,3 +195,18 @@ def facet_cascade(facets: DataFrame, selections: DataFrame) -> DataFrame:
     instrument_values = F.when(known, F.coalesce(chosen, F.col("_ins"), empty)).otherwise(empty)
     return joined.select("satellite", "coverage", viewer_choices(coverage_values).alias("coverage_choices"),
                          viewer_choices(instrument_values).alias("instrument_choices"))
+
+
+def catalog_drift(df: DataFrame, aliases: DataFrame, snapshots: DataFrame, end_date: str) -> DataFrame:
+    """Combinations of satellite, coverage and instrument that are new in ``df``, or gone since
+    the last catalog saved for a day before ``end_date``."""
+    combination = ["canonical_satellite_id", "coverage", "instrument"]
+    last = snapshots.where(F.col("end_date") < end_date).orderBy(F.desc("end_date"), F.desc("snapshot_id")).limit(1)
+    saved = (catalog_merge(last, aliases)
+             .select("canonical_satellite_id", F.explode("coverage_instruments").alias("coverage", "instruments"))
+             .select("canonical_satellite_id", "coverage", F.explode("instruments").alias("instrument")))
+    both = (relationship_quads(df, aliases).select(*combination, F.lit(True).alias("now"))
+            .unionByName(saved.withColumn("now", F.lit(False))))
+    return (both.groupBy(*combination).agg(F.bool_or("now").alias("current"), F.bool_and("now").alias("only_current"))
+            .where(F.col("current") == F.col("only_current"))
+            .select(*combination, F.when(F.col("current"), "NEW").otherwise("GONE").alias("change")))

@@ -59,19 +59,20 @@ def day_filter(df: DataFrame, day) -> DataFrame:
     return time_filter(df, start, start + dt.timedelta(days=1), closed="left")
 
 
-def membership(column: str, values: Sequence[str] | str | None) -> Column | None:
-    """Exact IN-list; ``None`` means no filter, an empty list matches nothing, NULL never matches.
+def as_list(values: Sequence[str] | str) -> list[str]:
+    """A text with a comma is a list as a user types it, whose parts are trimmed; a
+    text without one is a single value, taken as it is."""
+    if isinstance(values, str):
+        return [v.strip() for v in values.split(",")] if "," in values else [values]
+    return list(values)
 
-    A text is a comma list as a user types it: spaces around a value don't count.
-    """
+
+def membership(column: str, values: Sequence[str] | str | None) -> Column | None:
+    """Exact IN-list; ``None`` means no filter, an empty list matches nothing, NULL never matches."""
     if values is None:
         return None
-    if isinstance(values, str):
-        values = [v.strip() for v in values.split(",") if v.strip()]
-    values = list(values)
-    if not values:
-        return F.lit(False)
-    return F.col(column).isin(values)
+    values = as_list(values)
+    return F.col(column).isin(values) if values else F.lit(False)
 
 
 def dimension_filter(df: DataFrame, **lists: Sequence[str] | str | None) -> DataFrame:

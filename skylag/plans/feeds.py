@@ -127,6 +127,15 @@ def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select("seq", "record")
 
 
+def topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated notices as lines of topic and quoted JSON, written as text files; returns ``(seq, line)``."""
+    out = new_run_dir(spark, "topic-lines")
+    M.topic_lines(race_survivors(messages(spark, tables_dir))).write.parquet(f"{out}/lines")
+    lines = spark.read.schema("seq BIGINT, line STRING").parquet(f"{out}/lines")
+    lines.select("line").write.text(f"{out}/text")
+    return lines
+
+
 def readable_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as readable blocks of sorted 'key: value' lines."""
     return M.block_records(race_survivors(messages(spark, tables_dir)))

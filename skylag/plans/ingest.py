@@ -99,6 +99,31 @@ def line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("line_id BIGINT, reason STRING, value STRING").parquet(f"{out}/quarantine")
 
 
+def rebuilt_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean store from the notice feed, the line logs and the existing store, each observation once.
+
+    Observations are the same if all their columns are.  ``origins`` names the
+    inputs that hold one and ``copies`` counts its rows there.  Counts per day
+    are written beside the store, and unusable notices and lines with the runs
+    that found them.
+    """
+    inputs = {"feed": notice_backfill(spark, tables_dir), "log": line_backfill(spark, tables_dir),
+              "store": read_table(spark, tables_dir, "latency_store")}
+    rows = None
+    for origin, df in inputs.items():
+        tagged = df.select(*OBSERVATION_COLUMNS, F.lit(origin).alias("origin"))
+        rows = tagged if rows is None else rows.unionByName(tagged)
+    once = (rows.groupBy(*OBSERVATION_COLUMNS)
+            .agg(F.array_sort(F.collect_set("origin")).alias("origins"), F.count(F.lit(1)).alias("copies"))
+            .withColumn("start_date", F.to_date("start_time")))
+    out = new_run_dir(spark, "store-rebuild")
+    partitioned_append(once, f"{out}/store")
+    store = spark.read.schema(f"{STORE}, origins ARRAY<STRING>, copies BIGINT").parquet(f"{out}/store")
+    (store.groupBy("start_date").agg(F.count(F.lit(1)).alias("observations"), F.sum(F.col("copies") - 1).alias("removed_copies"))
+     .write.parquet(f"{out}/report"))
+    return store.select(*OBSERVATION_COLUMNS, "start_date", "origins", "copies")
+
+
 def legacy_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original chain: dedup notices, render lines, drop lines mentioning null, load them.
 
@@ -200,3 +225,11 @@ _LEGACY_FIELDS = _LINE_FIELDS.replace(
     " WHERE NOT contains(lower(line), 'null'))")
 LEGACY_LINE_INGEST_SQL = (f"SELECT line_id AS seq, {_OUT} FROM {_typed_select('line_id', _LEGACY_FIELDS)} "
                           "WHERE reason IS NULL")
+
+STORE_REBUILD_SQL = f"""
+SELECT {_OUT}, list_sort(list(DISTINCT origin)) AS origins, count(*) AS copies FROM (
+  SELECT {_OUT}, 'feed' AS origin FROM ({NOTICE_INGEST_SQL})
+  UNION ALL SELECT {_OUT}, 'log' FROM ({LINE_LOG_LOAD_SQL})
+  UNION ALL SELECT {_OUT.replace("start_date", "CAST(start_time AS DATE)")}, 'store' FROM latency_store)
+GROUP BY {_OUT}
+"""

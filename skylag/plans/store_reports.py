@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators import filters
+from skylag.operators.aliases import variant_filter
 from skylag.operators.query import latency_query
-from skylag.schema import OBSERVATION_COLUMNS
+from skylag.schema import OBSERVATION_COLUMNS, QUERY_COLUMNS
 from skylag.session import apply_job_settings, new_run_dir
 from skylag.sources import archive
 from skylag.sources import store as store_io
-from skylag.sources.export import json_lines_export
+from skylag.sources.export import EXPORT_FIELDS, json_array_export, json_lines_export
 from skylag.sources.tables import read_table, table_path
 
 # Weekly report: one week of the two imager instruments' level-1b products.
@@ -32,10 +33,9 @@ WEEK_TOPIC_REGEX = "l1b"
 OVERNIGHT_START = "2026-03-10 23:00:00"
 OVERNIGHT_END = "2026-03-11 01:00:00"
 
-# The coverage/source screen of the operations desk, and a band list left empty.
+# The coverage/source screen of the operations desk.
 DESK_COVERAGES = ["Full Disk", "CONUS", "Not Available"]
 DESK_SOURCES = ["dish-east"]
-DESK_BANDS: list[str] = []
 
 # Quarter-past-the-hour files of mid-March, matched on the ISO text of start_time.
 QUARTER_PAST_PATTERN = "2026-03-1_T__:15:%"
@@ -47,6 +47,10 @@ IMAGER_L1B_TOPIC_REGEX = r"\.(gs|GS)1[67]\.isr\.l1b\."
 SCAN_START = "2026-03-12 23:00:00"
 SCAN_END = "2026-03-14 01:00:00"
 
+# Two weeks of one satellite family's imager files, as typed into the request form.
+TEXT_REQUEST = {"from": "2026-03-09", "until": "2026-03-22T23:59:59.999999", "satellites": "gs17, PX-21",
+                "coverages": "Full Disk,CONUS", "instruments": "ISR", "date": "%T1_:%"}
+
 LATENCY_QUERY_SQL = """
 SELECT satellite_id, band, coverage, ingest_source, instrument, section, start_time,
        (epoch_us(reception_time) // 1000 - epoch_us(start_time) // 1000) / 1000.0 AS latency
@@ -63,7 +67,7 @@ WHERE start_time BETWEEN TIMESTAMPTZ '2026-03-10 23:00:00+00' AND TIMESTAMPTZ '2
 
 DIMENSION_FILTER_SQL = """
 SELECT satellite_id, coverage, band, ingest_source, start_time FROM latency_store
-WHERE coverage IN ('Full Disk', 'CONUS', 'Not Available') AND ingest_source IN ('dish-east') AND false
+WHERE coverage IN ('Full Disk', 'CONUS', 'Not Available') AND ingest_source IN ('dish-east')
 """
 
 TIME_LIKE_FILTER_SQL = """
@@ -87,6 +91,18 @@ SELECT topic, satellite_id, start_time, reception_time FROM latency_store
 WHERE CAST(start_time AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2026-03-12' AND DATE '2026-03-14'
 """
 
+TEXT_REQUEST_SQL = """
+WITH c AS (SELECT coalesce(a.canonical, r.id) AS id FROM (VALUES ('gs17'), ('PX-21')) r(id) LEFT JOIN sat_aliases a ON a.variant = r.id),
+ids AS (SELECT id FROM c UNION SELECT variant FROM sat_aliases WHERE canonical IN (SELECT id FROM c)
+        UNION SELECT unnest(['gs17', 'PX-21']))
+SELECT satellite_id, band, coverage, ingest_source, instrument, section, start_time,
+       (epoch_us(reception_time) // 1000 - epoch_us(start_time) // 1000) / 1000.0 AS latency
+FROM latency_store
+WHERE start_time BETWEEN TIMESTAMPTZ '2026-03-09 00:00:00+00' AND TIMESTAMPTZ '2026-03-22 23:59:59.999999+00'
+  AND satellite_id IN (SELECT id FROM ids) AND coverage IN ('Full Disk', 'CONUS') AND instrument = 'ISR'
+  AND strftime(start_time, '%Y-%m-%dT%H:%M:%S.%f') LIKE '%T1_:%'
+"""
+
 STORE_IMPORT_SQL = """
 SELECT *, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS start_date FROM latency_store
 """
@@ -118,6 +134,17 @@ def weekly_latency_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
+def text_request(spark: SparkSession, tables_dir: str, request: dict[str, str] = TEXT_REQUEST) -> DataFrame:
+    """Answer a request as users type it; the answer is also written as one JSON array document."""
+    satellites = filters.as_list(request["satellites"])
+    store = variant_filter(observation_store(spark, tables_dir), satellites, read_table(spark, tables_dir, "sat_aliases"))
+    rows = latency_query(store, request["from"], request["until"], coverages=request["coverages"],
+                         instruments=request["instruments"], date_like=request["date"])
+    names = dict(EXPORT_FIELDS)
+    json_array_export(rows, new_run_dir(spark, "text-request"), [(c, names[c]) for c in QUERY_COLUMNS])
+    return rows
+
+
 def overnight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose start time falls in the overnight window, both ends included."""
     df = filters.time_filter(observation_store(spark, tables_dir), OVERNIGHT_START, OVERNIGHT_END)
@@ -125,9 +152,9 @@ def overnight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def desk_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The desk's coverage and source lists with an empty band list (nothing passes)."""
+    """Rows of the desk's coverage and source lists."""
     df = filters.dimension_filter(read_table(spark, tables_dir, "latency_store"),
-                                  coverages=DESK_COVERAGES, ingest_sources=DESK_SOURCES, bands=DESK_BANDS)
+                                  coverages=DESK_COVERAGES, ingest_sources=DESK_SOURCES)
     return df.select("satellite_id", "coverage", "band", "ingest_source", "start_time")
 
 
@@ -157,18 +184,30 @@ def day_range_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def migrate_archive(spark: SparkSession, archive_root: str, store_path: str, damage_path: str) -> DataFrame:
     """Move every readable row of an Arrow IPC day-file archive into the store.
 
-    Every stream of every day file is read (reopened days hold several);
-    reading a file stops at its first damaged batch, which is reported under
-    ``damage_path`` with its place.  Returns the per-day row counts of the store.
+    Every stream of every day file is read (reopened days hold several), also
+    those after a damaged batch, which is reported under ``damage_path`` with its
+    place.  Returns the per-day row counts of the store.
     """
     apply_job_settings(spark)
-    read = archive.read_archive(spark, archive_root).persist(StorageLevel.MEMORY_AND_DISK)
+    _store_archive(archive.read_archive(spark, archive_root), store_path, damage_path)
+    return store_io.read_store(spark, store_path).groupBy("start_date").count().withColumnRenamed("count", "rows")
+
+
+def _store_archive(read: DataFrame, store_path: str, damage_path: str) -> None:
+    read = read.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store_io.partitioned_append(archive.archive_rows(read), store_path)
         archive.archive_damage(read).write.mode("append").parquet(damage_path)
     finally:
         read.unpersist()
-    return store_io.read_store(spark, store_path).groupBy("start_date").count().withColumnRenamed("count", "rows")
+
+
+def imported_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the day files kept in the table ``arrow_archive`` into a fresh store; returns its rows."""
+    apply_job_settings(spark)
+    out = new_run_dir(spark, "archive-import")
+    _store_archive(archive.read_archive_table(read_table(spark, tables_dir, "arrow_archive")), f"{out}/store", f"{out}/damage")
+    return store_io.read_store(spark, f"{out}/store").select(*OBSERVATION_COLUMNS, "start_date")
 
 
 def import_store(spark: SparkSession, tables_dir: str) -> DataFrame:

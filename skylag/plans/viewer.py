@@ -41,6 +41,8 @@ CHART_DAY = "2026-03-20"
 # Weekly catalog: seven days ending on this date.
 CATALOG_END = "2026-03-22"
 CATALOG_DAYS = 7
+# The weekly check of the catalog runs on this day, for the days before it.
+DRIFT_RUN_DAY = "2026-03-23"
 
 # Dimensions offered as data-driven dropdown lists.
 DROPDOWN_DIMENSIONS = ["satellite_id", "coverage", "instrument", "ingest_source"]
@@ -152,6 +154,20 @@ def satellite_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_ops.variant_groups(read_table(spark, tables_dir, "latency_store"), _aliases(spark, tables_dir))
 
 
+def unknown_satellites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Satellite ids missing from the alias table, with suggestions."""
+    apply_job_settings(spark)
+    return alias_ops.alias_candidates(read_table(spark, tables_dir, "latency_store"), _aliases(spark, tables_dir))
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str, run_day: str = DRIFT_RUN_DAY) -> DataFrame:
+    """What is new or gone in the seven days before ``run_day`` against the last saved catalog."""
+    end = to_utc_date(run_day) - dt.timedelta(days=1)
+    rows = store_io.range_scan(spark, observation_store_path(spark, tables_dir), end - dt.timedelta(days=CATALOG_DAYS - 1), end)
+    return catalog_ops.catalog_drift(rows, _aliases(spark, tables_dir), read_table(spark, tables_dir, "catalog_snapshots"),
+                                     end.isoformat())
+
+
 def merged_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_ops.catalog_merge(read_table(spark, tables_dir, "catalog_snapshots"),
                                      _aliases(spark, tables_dir))
@@ -333,3 +349,12 @@ SELECT canonical_satellite_id, variants,
   END AS label
 FROM g
 """
+
+ALIAS_CANDIDATES_SQL = """
+WITH a AS (SELECT DISTINCT lower(regexp_replace(variant, '[^A-Za-z0-9]', '', 'g')) AS bare, canonical FROM sat_aliases),
+i AS (SELECT satellite_id, lower(regexp_replace(satellite_id, '[^A-Za-z0-9]', '', 'g')) AS bare, count(*) AS observations,
+        min(start_time) AS first_seen, max(start_time) AS last_seen FROM latency_store
+      WHERE satellite_id NOT IN ('', 'Not Available') AND satellite_id NOT IN (SELECT variant FROM sat_aliases) GROUP BY satellite_id)
+SELECT satellite_id, (SELECT coalesce(list_sort(list(canonical)), []) FROM a WHERE a.bare = i.bare AND a.bare <> '') AS candidates,
+       observations, first_seen, last_seen FROM i
+"""

@@ -10,6 +10,7 @@ PUBLISH_REQUESTS = "seq BIGINT, submit_time TIMESTAMP, exchange STRING, body STR
 RECEIPTS = "seq BIGINT, destination STRING, acked BOOLEAN, receipt_time TIMESTAMP"
 SAT_ALIASES = "variant STRING, canonical STRING"
 CATALOG_SNAPSHOTS = "snapshot_id BIGINT, end_date STRING, doc STRING"
+ARROW_ARCHIVE = "file_id BIGINT, path STRING, content STRING"
 DESTINATIONS = "destination STRING, node STRING, exchange STRING"
 
 # The stored observation columns, in stored order.
@@ -40,4 +41,5 @@ TABLE_SCHEMAS = {
     "sat_aliases": SAT_ALIASES,
     "catalog_snapshots": CATALOG_SNAPSHOTS,
     "destinations": DESTINATIONS,
+    "arrow_archive": ARROW_ARCHIVE,
 }

@@ -10,17 +10,19 @@ Here every file is a unit of work: the listing reads paths and sizes only
 (no file content passes through Spark's file reader or the driver), files are
 spread over tasks, and each task reads its files' streams one after another
 with ``pyarrow.ipc`` and hands the record batches to Spark as Arrow
-(``mapInArrow``), without a pandas round trip.  Reading stops at the first
-damaged message of a file; everything before it is kept and the damage is
-reported with its file, stream, batch and byte offset.
+(``mapInArrow``), without a pandas round trip.  A damaged place is reported
+with its file, stream, batch and byte offset, and reading goes on at the next
+stream.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.ipc as ipc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,33 +83,76 @@ def _damage(schema: pa.Schema, path: str, stream: int, index: int, error: Except
         schema=schema)
 
 
+END_OF_STREAM = b"\xff\xff\xff\xff\x00\x00\x00\x00"
+# A message starts with a marker and the length of its header, which for a schema is below 16 MB.
+MESSAGE_START = re.compile(b"\xff\xff\xff\xff(?=...\x00)", re.DOTALL)
+SEARCH_BYTES = 16 << 20
+
+
+def next_stream(source: pa.NativeFile, start: int, end: int) -> int | None:
+    """Place of the first schema message that begins in ``[start, end)``: there a new stream starts."""
+    for at in range(start, end, SEARCH_BYTES):
+        source.seek(at)
+        # Seven bytes more, for a start that reaches beyond this piece.
+        for match in MESSAGE_START.finditer(source.read(min(SEARCH_BYTES, end - at) + 7)):
+            place = at + match.start()
+            if place >= end:
+                break
+            source.seek(place + 4)
+            length = int.from_bytes(source.read(4), "little")
+            source.seek(place)
+            try:
+                if length and ipc.read_message(source.read(length + 8)).type == "schema":
+                    return place
+            except (OSError, EOFError, pa.ArrowException):
+                continue
+    return None
+
+
+def read_streams(source: pa.NativeFile, path: str) -> Iterator[pa.RecordBatch]:
+    """Every whole batch of every stream in a day file, and one damage row for each place that can't be read.
+
+    A stream may lack its end marker.  A batch that was cut off may be followed
+    by a new stream at once, whose bytes would pass as the missing ones; so a
+    batch counts only if no stream starts within it.  After damage reading
+    goes on at the next stream.
+    """
+    columns = _arrow_schema()
+    size, place, stream, index, schema = source.size(), 0, -1, 0, None
+    while place < size:
+        source.seek(place)
+        if source.read(8) == END_OF_STREAM:
+            place, schema = place + 8, None
+            continue
+        source.seek(place)
+        try:
+            message = ipc.read_message(source)
+            end = source.tell()
+            if message.type == "schema":
+                schema, stream, index = ipc.read_schema(message), stream + 1, 0
+            else:
+                if schema is None:
+                    raise ValueError("no stream starts here")
+                if next_stream(source, place + 1, end) is not None:
+                    raise ValueError("the batch is cut off by another stream")
+                yield _conform(ipc.read_record_batch(message, schema), columns, path, stream, index)
+                index += 1
+            place = end
+        except (OSError, EOFError, pa.ArrowException, ValueError) as error:
+            yield _damage(columns, path, max(stream, 0), index, error, place)
+            found = next_stream(source, place + 1, size)
+            place, schema = size if found is None else found, None
+
+
 def read_day_file(path: str) -> Iterator[pa.RecordBatch]:
-    """Every batch of every stream in one archived file, then one damage row if it is damaged."""
+    """Batches and damage rows of one archived file (see ``read_streams``)."""
     import pyarrow.fs as pafs
-    import pyarrow.ipc as ipc
 
-    schema = _arrow_schema()
     # Spark lists S3 objects under Hadoop's s3a scheme; PyArrow names it s3.
     uri = "s3://" + path[len("s3a://"):] if path.startswith("s3a://") else path
     filesystem, inner = pafs.FileSystem.from_uri(uri)
     with filesystem.open_input_file(inner) as source:
-        size, stream = source.size(), 0
-        while source.tell() < size:
-            index, offset = 0, source.tell()
-            try:
-                reader = ipc.open_stream(source)
-                while True:
-                    offset = source.tell()
-                    try:
-                        batch = reader.read_next_batch()
-                    except StopIteration:
-                        break
-                    yield _conform(batch, schema, path, stream, index)
-                    index += 1
-            except (OSError, pa.ArrowException, ValueError) as error:
-                yield _damage(schema, path, stream, index, error, offset)
-                return
-            stream += 1
+        yield from read_streams(source, path)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +182,20 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return files.repartition(tasks, F.col("path")).select("path").mapInArrow(_read_files, READ_SCHEMA)
 
 
+def read_archive_table(files: DataFrame) -> DataFrame:
+    """The same for day files kept in a table: ``path`` and the base64 text ``content``."""
+    spark = files.sparkSession
+    ship_library(spark)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                yield from read_streams(pa.BufferReader(content.as_buffer()), path)
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "path").select("path", F.unbase64("content")).mapInArrow(read, READ_SCHEMA)
+
+
 def archive_rows(read: DataFrame) -> DataFrame:
     """Observation rows of a read archive, with ``start_date``.
 

@@ -28,10 +28,17 @@ def json_lines(df: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
     return df.select(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("value"))
 
 
-def json_array(df: DataFrame, fields=EXPORT_FIELDS) -> DataFrame:
-    """All rows as one JSON array in a single row, sorted as text; for results that fit one document."""
-    values = F.array_sort(F.collect_list("value"))
-    return json_lines(df, fields).agg(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")).alias("value"))
+def json_array_export(df: DataFrame, path: str, fields=EXPORT_FIELDS) -> None:
+    """Write all rows as one JSON array in one text file under ``path``, an object a line.
+
+    One task writes the document, but row by row, so its size is no matter of memory.
+    """
+    spark = df.sparkSession
+    ends = spark.createDataFrame([(0, "["), (2, "]")], "place INT, value STRING")
+    lines = (json_lines(df, fields).select(F.lit(1).alias("place"), "value").unionByName(ends)
+             .repartition(1).sortWithinPartitions("place").withColumn("line", F.monotonically_increasing_id()))
+    comma = F.when((F.col("place") == 1) & (F.col("line") > 1), ",").otherwise("")
+    lines.select(F.concat(comma, "value").alias("value")).write.mode("errorifexists").text(path)
 
 
 def json_lines_export(df: DataFrame, path: str, fields=EXPORT_FIELDS) -> None:

@@ -140,3 +140,18 @@ def block_records(messages: DataFrame) -> DataFrame:
         F.when(F.is_variant_null(e["value"]), F.lit("None")).otherwise(
             F.coalesce(F.try_variant_get(e["value"], "$", "string"), F.to_json(e["value"])))))
     return messages.select("seq", F.array_join(lines, "\n").alias("block"))
+
+
+def ascii_json(text: Column) -> Column:
+    """JSON text with every character beyond ASCII written as \\u escapes."""
+    runs = F.regexp_extract_all(text, F.lit(r"[\x00-\x7F]+|[^\x00-\x7F]+"), F.lit(0))
+    escaped = F.transform(runs, lambda run: F.when(
+        run.rlike(r"^[^\x00-\x7F]"), F.regexp_replace(F.hex(F.encode(run, "UTF-16BE")), "(.{4})", r"\\u$1")).otherwise(run))
+    return F.array_join(escaped, "")
+
+
+def topic_lines(messages: DataFrame) -> DataFrame:
+    """``(seq, line)``: the topic and the payload as JSON in single quotes, as a console shows them."""
+    quoted = F.replace(F.replace(ascii_json(F.to_json(with_envelope_fields(messages))), F.lit("\\"), F.lit("\\\\")),
+                       F.lit("'"), F.lit("\\'"))
+    return messages.select("seq", F.concat(F.coalesce("topic", F.lit("None")), F.lit(": '"), quoted, F.lit("'")).alias("line"))

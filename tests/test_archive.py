@@ -58,5 +58,21 @@ def test_reads_every_stream_and_reports_cut_files(spark):
     assert damage.damage_offset > 0 and damage.damage
 
 
+def test_reads_on_after_a_cut_stream():
+    day = dt.date(2026, 3, 2)
+    root = tempfile.mkdtemp(prefix="archive-test-")
+    whole, after = os.path.join(root, "whole"), os.path.join(root, "after")
+    write_stream(whole, [batch(day, ["A", "B"], [1, 2]), batch(day, ["C"] * 9, [3] * 9)])
+    write_stream(after, [batch(day, ["D"], [4]), batch(day, ["E"], [5])])
+    with open(whole, "rb") as w, open(after, "rb") as a:
+        first, second = w.read(), a.read()
+    # Cut within the last batch, at its border, and only the end marker missing.
+    for cut, ids, damaged in ((60, "ABDE", 1), (61, "ABDE", 1), (333, "ABDE", 1), (8, "AB" + "C" * 9 + "DE", 0)):
+        got = list(archive.read_streams(pa.BufferReader(first[:-cut] + second), "f"))
+        rows = [r for b in got for r in b.to_pylist()]
+        assert "".join(r["satellite_id"] for r in rows if not r["damage"]) == ids
+        assert sum(bool(r["damage"]) for r in rows) == damaged
+
+
 def test_day_file_layout():
     assert archive.day_file(dt.date(2026, 3, 7)) == "2026/2026_03/2026_03_07_latencies.arrows"

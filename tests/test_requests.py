@@ -1,5 +1,6 @@
 """Filters and exports as users ask for them, and formats at their edges."""
 
+import ast
 import json
 import os
 import threading
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 from skylag.functions import payload as P
 from skylag.functions.times import parse_zoneless_utc
 from skylag.functions.topics import matches_subscription
+from skylag.operators.catalog import catalog_drift
 from skylag.operators.dedup import race_dedup
 from skylag.operators.filters import dimension_filter, time_like_filter
 from skylag.operators.publish import fanout_outbox
 from skylag.operators.query import latency_query
-from skylag.sources.export import json_array
+from skylag.session import new_run_dir
+from skylag.sources.export import json_array_export
+from skylag.sources.messages import topic_lines, with_payload
 from skylag.sources.store import materialized_store, read_store
 from skylag.sources.tables import read_stream_table, read_table
 
@@ -31,9 +35,39 @@ def test_comma_lists_and_date_patterns(spark, small_tables):
 
 def test_json_array_holds_every_row(spark, small_tables):
     rows = latency_query(read_table(spark, small_tables, "latency_store"), "2026-03-09", "2026-03-10", columns=None)
-    array = json.loads(json_array(rows).first()[0])
-    assert len(array) == rows.count() and "satellite_ID" in array[0]
-    assert json.loads(json_array(rows.limit(0)).first()[0]) == []
+    for df in (rows, rows.limit(1), rows.limit(0)):
+        out = new_run_dir(spark, "array-test")
+        json_array_export(df, out)
+        array = json.loads("\n".join(r.value for r in spark.read.text(out, wholetext=True).collect()))
+        assert len(array) == df.count() and all("satellite_ID" in row for row in array)
+
+
+def test_topic_lines_give_the_payload_back(spark):
+    # Made-up notices with quotes, backslashes, line breaks and characters of two UTF-16 units.
+    bodies = [{"n": "it's"}, {"a\\b": ['"', "\n", "é😀x"], "c": {"d": 1.5}}, {}]
+    rows = [(i, None, None if i == 2 else "a.b", json.dumps(b, ensure_ascii=False)) for i, b in enumerate(bodies)]
+    messages = with_payload(spark.createDataFrame(rows, "seq long, arrival_time timestamp, topic string, body string"))
+    for row in topic_lines(messages).collect():
+        topic, quoted = row.line.split(": ", 1)
+        assert topic == ("None" if row.seq == 2 else "a.b") and row.line.isascii() and "\n" not in row.line
+        payload = json.loads(ast.literal_eval(quoted))
+        assert {k: v for k, v in payload.items() if not k.startswith("__")} == bodies[row.seq]
+
+
+def test_catalog_drift_names_what_is_new_and_gone(spark):
+    now = spark.createDataFrame([("gs17", "Full", "A"), ("GS17", "Full", "B"), ("new", None, "A")],
+                                "satellite_id string, coverage string, instrument string")
+    aliases = spark.createDataFrame([("gs17", "GS17"), ("GS17", "GS17")], "variant string, canonical string")
+
+    def doc(**satellites):
+        return json.dumps({"satellites": list(satellites), "relationships": {
+            k: {"coverages": ["Full"], "instruments": v, "coverage_instruments": {"Full": v}} for k, v in satellites.items()}})
+
+    saved = spark.createDataFrame([(1, "2026-03-08", doc(GS17=["Z"])), (2, "2026-03-15", doc(gs17=["A", "C"])),
+                                   (3, "2026-03-22", doc(GS17=["Y"]))], "snapshot_id long, end_date string, doc string")
+    assert {tuple(r) for r in catalog_drift(now, aliases, saved, "2026-03-22").collect()} == {
+        ("GS17", "Full", "B", "NEW"), ("GS17", "Full", "C", "GONE"), ("new", "Not Available", "A", "NEW")}
+    assert {r.change for r in catalog_drift(now, aliases, saved, "2026-03-01").collect()} == {"NEW"}
 
 
 @pytest.mark.parametrize(("body", "valid"), [
