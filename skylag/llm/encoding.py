@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -17,8 +19,12 @@ import numpy as np
 MEMORY_CHARS = 24_000_000
 SPACES_IN_A_ROW = re.compile(r"\s\s")
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Up to here letters are letters in every Unicode version in use.
-LAST_LATIN = "ɏ"
+# Letters in every Unicode version in use; not U+0130, whose lower case has a combining dot.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+WORD = re.compile(f"[{LETTERS}]+")
+# Of these characters, every run of letters or of marks and every single line break is encoded on its own.
+PLAIN = re.compile(rf"[{LETTERS}!#$%&*,.\n]+")
+RUN = re.compile(rf"[{LETTERS}]+|[!#$%&*,.]+|\n")
 
 
 def read_definition(folder: str | None, name: str) -> str:
@@ -27,6 +33,21 @@ def read_definition(folder: str | None, name: str) -> str:
         return f.read()
 
 
+class _Memory(dict):
+    """Tokens of the words met so far, each taken with ``lead`` before it; a new word is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str, str], bytes], lead: str):
+        self.encode, self.lead, self.chars = encode, lead, 0
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.encode(word, self.lead)
+        # Two words around a line break hardly ever meet again.
+        if "\n" not in word:
+            self[word] = found
+            self.chars += len(word)
+        return found
+
+
 class WordEncoder:
     """Encodes texts to ids (``spans=False``) or to character spans of tokens (``spans=True``)."""
 
@@ -36,56 +57,58 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.spans = spans
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lower = normal is not None and normal.normalize_str("A") == "a"
+        self.leads = {"": "", " ": split.pre_tokenize_str(" a")[0][0][:-1]}
+        self.spelling = {ord(c): split.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x250)) if WORD.match(c)}
+        self.line_break = self._encode("\n")
         self._forget()
 
     def _forget(self) -> None:
-        self.heads: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        self.chars = 0
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode_batch if self.spans else self.tokenizer.encode_batch_fast
-        found = encode(texts, add_special_tokens=False)
-        return [np.array(e.offsets if self.spans else e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, memory: dict[str, bytes], words: set[str], lead: str) -> None:
-        """Encode new words; a Latin word's closing commas and stops are tokens of their own."""
-        new = words.difference(memory)
-        if not new:
-            return
-        tails = {}
-        for word in new:
-            stem = word.rstrip(",.")
-            if stem != word and stem.isalpha() and max(stem) <= LAST_LATIN:
-                tails[word] = stem
-        plain = list((new.difference(tails) | set(tails.values())).difference(memory))
-        memory.update(zip(plain, self._encode([lead + w for w in plain]), strict=True))
-        self.chars += sum(map(len, new)) + sum(map(len, plain))
-        marks = list({w[len(s):] for w, s in tails.items()})
-        marks = dict(zip(marks, self._encode(marks), strict=True))
-        for word, stem in tails.items():
-            mark = marks[word[len(stem):]]
-            if self.spans:
-                mark = (np.frombuffer(mark, "<u4") + np.uint32(len(lead) + len(stem))).tobytes()
-            memory[word] = memory[stem] + mark
+        self.heads, self.words = _Memory(self._new_word, ""), _Memory(self._new_word, " ")
+
+    def _new_word(self, word: str, lead: str) -> bytes:
+        if WORD.fullmatch(word):
+            return self._encode(lead + word) if self.spans else self._letters(word, lead)
+        if not PLAIN.fullmatch(word) or "\n\n" in word or word[-1] == "\n":
+            return self._encode(lead + word)
+        first, *rest = RUN.findall(word)
+        if not rest:
+            return self._encode(lead + word)
+        pieces, at = [(self.words if lead else self.heads)[first]], len(lead) + len(first)
+        for run in rest:
+            found = self.heads[run] if run != "\n" else self.line_break
+            pieces.append((np.frombuffer(found, "<u4") + np.uint32(at)).tobytes() if self.spans else found)
+            at += len(run)
+        return b"".join(pieces)
+
+    def _letters(self, word: str, lead: str) -> bytes:
+        """Ids of a run of letters, asked of the model in the spelling that the steps before it would give."""
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.translate(self.spelling)
+        return array("I", [t.id for t in self.model.tokenize(self.leads[lead] + word)]).tobytes()
+
+    def _encode(self, text: str) -> bytes:
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        return np.array(found.offsets if self.spans else found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Per text its ids, or an (n, 2) array of start and end characters."""
-        if self.chars > MEMORY_CHARS:
+        if self.heads.chars + self.words.chars > MEMORY_CHARS:
             self._forget()
-        split = [SINGLE_SPACE.split(t) if SPACES_IN_A_ROW.search(t) else t.split(" ") for t in texts]
-        self._learn(self.heads, {s[0] for s in split}, "")
-        self._learn(self.words, set().union(*(s[1:] for s in split)), " ")
         get = self.words.__getitem__
         out = []
-        for s in split:
-            pieces = [self.heads[s[0]], *map(get, s[1:])]
+        for text in texts:
+            head, *words = SINGLE_SPACE.split(text) if SPACES_IN_A_ROW.search(text) else text.split(" ")
+            pieces = [self.heads[head], *map(get, words)]
             found = np.frombuffer(b"".join(pieces), "<u4")
             if self.spans:
                 found = found.reshape(-1, 2).astype(np.int64)
-                starts = np.cumsum([0, *(len(w) + 1 for w in s[:-1])]) - 1
-                starts[0] = 0
+                starts = np.cumsum([0, len(head), *(len(w) + 1 for w in words[:-1])])[:len(pieces)]
                 found += np.repeat(starts, [len(p) // 8 for p in pieces])[:, None]
             out.append(found)
         return out
