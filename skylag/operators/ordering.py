@@ -45,12 +45,28 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
 
 
 def stride_downsample(df: DataFrame, order: Sequence[Column | str], threshold: int = 5000,
-                      target: int = 2000, name: str = "position") -> DataFrame:
+                      target: int = 2000, name: str = "position", bucket: Column | None = None) -> DataFrame:
     """Keep every k-th row of ``order`` (k = ceil(n / target)) when n exceeds ``threshold``.
 
     Rows at positions 0, k, 2k, ... survive; with n <= threshold all rows stay.
     The ``name`` column keeps each survivor's position in the full order.
+
+    ``bucket`` is a coarse value that never falls along ``order``, such as the
+    minute of its first column.  Counting rows per bucket tells which buckets
+    hold a wanted position, and only their rows are sorted.
     """
-    positioned, total = with_positions(df, order, name)
-    k = F.when(total > threshold, F.ceil(total / F.lit(float(target)))).otherwise(F.lit(1)).cast("long")
-    return positioned.where(F.col(name) % k == 0)
+    df = df.withColumn("_bucket", F.lit(0) if bucket is None else bucket)
+    everything, so_far = Window.partitionBy(), Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("_rows").over(everything)
+    # One row per bucket, so these windows are small.
+    buckets = df.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_bucket", "_rows", F.coalesce(F.sum("_rows").over(so_far), F.lit(0)).alias("_first"),
+        F.when(total > threshold, F.ceil(total / F.lit(float(target)))).otherwise(F.lit(1)).cast("long").alias("_k"))
+    # At most one bucket per survivor.
+    wanted = (buckets.where(F.ceil(F.col("_first") / F.col("_k")) * F.col("_k") < F.col("_first") + F.col("_rows"))
+              .withColumn("_shift", F.col("_first") - F.coalesce(F.sum("_rows").over(so_far), F.lit(0)))
+              .select(F.col("_bucket").alias("_wanted"), "_shift", "_k"))
+    rows = df.join(F.broadcast(wanted), F.col("_bucket").eqNullSafe(F.col("_wanted")))
+    positioned, _ = with_positions(rows, order, name)
+    return (positioned.withColumn(name, F.col(name) + F.col("_shift")).where(F.col(name) % F.col("_k") == 0)
+            .drop("_bucket", "_wanted", "_shift", "_k"))

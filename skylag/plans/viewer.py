@@ -104,7 +104,8 @@ def thinned_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole store in stored order, thinned to about 2,000 rows."""
     apply_job_settings(spark)
     df = read_table(spark, tables_dir, "latency_store")
-    thinned = stride_downsample(df, views.asc_nulls_first(views.STORED_ORDER), CHART_THRESHOLD, CHART_TARGET)
+    thinned = stride_downsample(df, views.asc_nulls_first(views.STORED_ORDER), CHART_THRESHOLD, CHART_TARGET,
+                                bucket=F.date_trunc("minute", "start_time"))
     return thinned.select("position", "start_time", "reception_time", "topic", "satellite_id")
 
 
@@ -120,7 +121,8 @@ def chart_day_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chart_day_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chart: the day's cleaned rows thinned in stored order, labelled, one series per source."""
     cleaned = views.record_clean(day_filter(observation_store(spark, tables_dir), CHART_DAY))
-    thinned = stride_downsample(cleaned, views.asc_nulls_first(views.STORED_ORDER), CHART_THRESHOLD, CHART_TARGET)
+    thinned = stride_downsample(cleaned, views.asc_nulls_first(views.STORED_ORDER), CHART_THRESHOLD, CHART_TARGET,
+                                bucket=F.date_trunc("minute", "start_time"))
     return views.chart_series(views.display_labels(thinned.select(*views.DISPLAY_COLUMNS)))
 
 

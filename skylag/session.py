@@ -45,7 +45,7 @@ def work_root(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that is unset
     (a local session, as in tests) a private folder is created and registered
-    as the checkpoint directory for this session.
+    as the checkpoint directory for this session; a cluster must name one.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -59,6 +59,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             configured = os.path.dirname(current.rstrip("/"))
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="skylag-work-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():

@@ -12,7 +12,7 @@ from skylag.functions.topics import word_count_is
 from skylag.operators.dedup import encode_key
 from skylag.operators.ingest import notice_observations
 from skylag.operators.monitor import EXPECTED_BANDS, scan_bands
-from skylag.schema import NOTICES, OBSERVATION_COLUMNS
+from skylag.schema import NOT_AVAILABLE, NOTICES, OBSERVATION_COLUMNS
 from skylag.session import ship_library
 from skylag.sources import messages as M
 from skylag.streaming import state as S
@@ -124,6 +124,27 @@ def notice_ingest_stream(stream: DataFrame, window_seconds: float = 60, topic_wo
                        reason.alias("reason"), "body", *OBSERVATION_COLUMNS, "start_date")
 
 
+def latency_sums(stored: DataFrame, minutes: int = 5) -> DataFrame:
+    """Sums of latency per window of reception and ingest source, over parts of the stream of stored rows.
+
+    The parts of a window add up to it (see ``latency_board``), so no state is
+    kept and a row counts in its own window however late it comes.
+    """
+    ship_library(stored.sparkSession)
+    rows = stored.select(
+        F.window("reception_time", f"{minutes} minutes")["start"].alias("window_start"),
+        F.coalesce("ingest_source", F.lit(NOT_AVAILABLE)).alias("ingest_source"),
+        (F.unix_millis("reception_time") - F.unix_millis("start_time")).alias("ms"))
+    return rows.mapInPandas(S.sum_latencies, S.LATENCY_SUMS)
+
+
+def latency_board(sums: DataFrame) -> DataFrame:
+    """Count, mean and worst latency in seconds per window and ingest source, from the parts put out so far."""
+    return sums.groupBy("window_start", "ingest_source").agg(
+        F.sum("n").alias("observations"), (F.sum("total_ms") / F.sum("n") / 1000).alias("mean_latency"),
+        (F.max("max_ms") / 1000).alias("max_latency"))
+
+
 def sliding_rates(ledger: DataFrame, seconds: int = 10, step: int = 1, delay: str = "1 minute") -> DataFrame:
     """Per destination, success and failure rates over windows ``[s, s + seconds)`` starting
     every ``step`` seconds; a window is emitted once the watermark has passed its end."""

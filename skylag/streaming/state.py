@@ -158,3 +158,13 @@ def band_tracker(expected: list[int]):
                       [v[1] for v in scans.values()]))
         yield pd.DataFrame(rows)
     return fn
+
+
+LATENCY_SUMS = "window_start TIMESTAMP, ingest_source STRING, n LONG, total_ms LONG, max_ms LONG"
+
+
+def sum_latencies(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count, sum and maximum of ``ms`` per window and source in each batch of rows; keeps no state."""
+    for rows in pdfs:
+        sums = rows.groupby(["window_start", "ingest_source"])["ms"].agg(["size", "sum", "max"]).reset_index()
+        yield sums.set_axis(["window_start", "ingest_source", "n", "total_ms", "max_ms"], axis=1)

@@ -10,7 +10,7 @@ from skylag.plans import feeds, ingest, streams
 from skylag.schema import NOTICES
 from skylag.sources.tables import read_table
 from skylag.streaming import jobs, runner
-from skylag.streaming.state import SILENCE_OUTPUT
+from skylag.streaming.state import LATENCY_SUMS, SILENCE_OUTPUT
 
 
 DAY = 86_400
@@ -46,6 +46,13 @@ def test_first_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
     assert sorted(r.seq for r in got) == sorted(r.seq for r in expected.collect())
 
 
+def test_latency_board_does_not_depend_on_how_files_land(spark, small_tables):
+    got = _replay_in_two_parts(spark, small_tables, lambda s: streams.live_latency_query(s, delay_seconds=8 * DAY),
+                               LATENCY_SUMS, "board")
+    expected = streams.live_latency(spark, small_tables)
+    assert sorted(map(repr, jobs.latency_board(got).collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_best_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
     got = _replay_in_two_parts(spark, small_tables, lambda s: streams.compete_dedup_query(s, delay_seconds=8 * DAY),
                                streams.BEST_OUTPUT, "best")

@@ -21,6 +21,17 @@ def test_stride_downsample_sizes(spark, n, kept):
     assert out.count() == kept
 
 
+def test_thinning_by_buckets_keeps_the_rows_of_the_full_order(spark):
+    rng = random.Random(5)
+    # Half of the rows share one value, some have none.
+    values = [(rng.choice([None, *[7] * 12, *range(0, 100, 9)]), i) for i in range(6000)]
+    df = spark.createDataFrame(values, "a INT, b INT").repartition(6)
+    got = stride_downsample(df, ["a", "b"], 5000, 2000, bucket=F.floor(F.col("a") / 10))
+    expected = sorted(values, key=lambda v: (v[0] is not None, v[0] or 0, v[1]))
+    assert sorted((r.position, r.a, r.b) for r in got.collect()) == [(i, *expected[i]) for i in range(0, 6000, 3)]
+    assert stride_downsample(df.limit(0), ["a", "b"]).count() == 0
+
+
 def test_positions_follow_the_total_order(spark):
     rng = random.Random(3)
     values = [(rng.randint(0, 50), rng.random()) for _ in range(3000)]
