@@ -55,6 +55,18 @@ def dedup_key():
     return P.field_text(F.col("payload"), DEDUP_FIELD)
 
 
+def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What deduplication needs of each landed message whose body is a JSON object.
+
+    Copies of a message are equal, so they are dropped by these few columns and
+    no body is shuffled.
+    """
+    apply_job_settings(spark)
+    landed = M.with_payload(read_table(spark, tables_dir, "notices")).where("is_object")
+    return landed.select("seq", "host", "topic", "arrival_time", dedup_key().alias("path"),
+                         P.field_number(F.col("payload"), SCORE_FIELD).alias("quality")).distinct()
+
+
 def race_survivors(msgs: DataFrame) -> DataFrame:
     return dedup.race_dedup(msgs, dedup_key(), "arrival_time", "seq", DEDUP_WINDOW_SECONDS)
 
@@ -90,16 +102,13 @@ def lines_without_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data file's first delivery per 60 s window; redundant deliveries dropped."""
-    survivors = race_survivors(messages(spark, tables_dir))
-    return survivors.select("seq", "host", "arrival_time", dedup_key().alias("path"))
+    found = deliveries(spark, tables_dir).select("seq", "host", "arrival_time", "path")
+    return dedup.race_dedup(found, F.col("path"), "arrival_time", "seq", DEDUP_WINDOW_SECONDS)
 
 
 def best_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60 s delivery window of each file, the delivery with the best quality score."""
-    msgs = messages(spark, tables_dir).select(
-        "seq", "host", "topic", "arrival_time", dedup_key().alias("path"),
-        P.field_number(F.col("payload"), SCORE_FIELD).alias("quality"))
-    best = dedup.best_of_window(msgs, F.col("path"), F.col("quality"), "arrival_time", "seq",
+    best = dedup.best_of_window(deliveries(spark, tables_dir), F.col("path"), F.col("quality"), "arrival_time", "seq",
                                 DEDUP_WINDOW_SECONDS)
     return best.select("seq", "host", "topic", "path", "window_start", "score")
 

@@ -35,3 +35,10 @@ def test_empty_range_gives_an_empty_typed_result(spark, small_tables):
     store = store_reports.observation_store(spark, small_tables)
     out = latency_query(store, "2030-01-01", "2030-01-02")
     assert out.count() == 0 and out.columns[-1] == "latency"
+
+
+def test_dropping_copies_of_notices_shuffles_no_bodies(spark, small_tables):
+    from skylag.plans.feeds import deliveries
+    plan = deliveries(spark, small_tables)._jdf.queryExecution().toString()
+    exchanged = [line for line in plan.split("== Physical Plan ==")[1].splitlines() if "HashAggregate" in line]
+    assert exchanged and "SortAggregate" not in plan and not any("body#" in line or "payload#" in line for line in exchanged)
