@@ -63,12 +63,15 @@ def text_statistics(text: Column) -> dict[str, Column]:
 class LineRules:
     """Limits of the line rules.
 
-    A line is boilerplate of its host when more than ``max_documents`` of the
-    host's documents hold it.  A document is depleted when the lines that stay
-    have fewer than ``min_words`` words or less than ``min_share`` of its words.
+    A line is boilerplate of its host when the host's documents that hold it are
+    more than ``max_documents`` and more than ``max_host_share`` of all that the
+    host has, so the same share counts in a small and in a large host.  A
+    document is depleted when the lines that stay have fewer than ``min_words``
+    words or less than ``min_share`` of its words.
     """
 
-    max_documents: int = 100
+    max_documents: int = 4
+    max_host_share: float = 0.05
     min_words: int = 50
     min_share: float = 0.3
 
@@ -85,15 +88,20 @@ def _line_sizes(text: Column) -> Column:
             F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("n_words"))), lambda x: x["n_words"] > 0)
 
 
-def frequent_lines(docs: DataFrame, host_column: str, text_column: str, rules: LineRules) -> DataFrame:
-    """``(host, line)`` of every line that more than ``max_documents`` documents of a host hold.
+def frequent_lines(docs: DataFrame, id_column: str, host_column: str, text_column: str, rules: LineRules) -> DataFrame:
+    """``(host, line)`` of every line that is boilerplate of its host.
 
-    Each row counts as a document, and a line counts once in it.
+    Rows of one id are one document, and each row without an id is one of its
+    own.  A line counts once in a document.
     """
-    lines = docs.select(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
-                        F.explode(F.array_remove(F.array_distinct(F.transform(_lines(F.col(text_column)), lambda x: F.when(
-                            x != "", F.xxhash64(x)).otherwise(0))), 0)).alias("line"))
-    return lines.groupBy("host", "line").count().where(F.col("count") > rules.max_documents).drop("count")
+    n_documents = F.count_distinct("id") + F.count_if(F.col("id").isNull())
+    slim = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
+                       F.col(text_column).alias("text"))
+    lines = slim.select("id", "host", F.explode(F.array_remove(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.when(
+        x != "", F.xxhash64(x)).otherwise(0))), 0)).alias("line"))
+    shared = lines.groupBy("host", "line").agg(n_documents.alias("n")).where(F.col("n") > rules.max_documents)
+    hosts = slim.groupBy("host").agg(n_documents.alias("of"))
+    return shared.join(hosts, "host").where(F.col("n") > rules.max_host_share * F.col("of")).select("host", "line")
 
 
 def removed_lines(docs: DataFrame, id_column: str, text_column: str, host_column: str, rules: LineRules) -> DataFrame:
@@ -101,7 +109,7 @@ def removed_lines(docs: DataFrame, id_column: str, text_column: str, host_column
     lines = docs.select(F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_hash"),
                         F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
                         F.inline(_line_sizes(F.col(text_column))))
-    found = lines.join(frequent_lines(docs, host_column, text_column, rules), ["host", "line"])
+    found = lines.join(frequent_lines(docs, id_column, host_column, text_column, rules), ["host", "line"])
     places = F.collect_set(F.struct("at", "n_words"))
     return found.groupBy("_id", "_hash").agg(places.alias("places")).select(
         "_id", "_hash", F.col("places.at").alias("_removed"),

@@ -95,6 +95,17 @@ def test_frequent_lines_are_removed_per_host(spark):
     assert texts[0] == f"{prose} 0" and texts[5] == f"{prose} 5\nShared LINE " and texts[7] == "" and texts[12] is None
 
 
+def test_boilerplate_is_a_share_of_the_hosts_documents(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    for size in (20, 400):
+        # Three in ten documents hold the menu; one document, repeated in many rows, holds the motto.
+        rows = [(i, f"{prose} {i}" + "\nshared menu" * (i % 10 < 3), "a") for i in range(size)]
+        rows += [(size, f"{prose}\nown motto", "a")] * (size // 2) + [(None, f"{prose} {i}\nno id", "b") for i in range(size)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        removed = {(r.doc_id, r.removed_words) for r in quality_report(docs).collect()}
+        assert removed == {(i, 2 if i % 10 < 3 else 0) for i in range(size)} | {(size, 0), (None, 2)}
+
+
 def test_repeated_windows_match_brute_force(odd_docs):
     for row, doc in zip(quality_report(odd_docs).orderBy("doc_id").collect(), odd_docs.orderBy("doc_id").collect(), strict=True):
         words = re.findall(r"[^\x20\x09-\x0D]+", doc.text or "")
