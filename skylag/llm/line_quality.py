@@ -84,8 +84,7 @@ def _lines(text: Column) -> Column:
 def _line_sizes(text: Column) -> Column:
     """``at, line, n_words`` of each line that is not blank; ``line`` is the hash of its normalised text."""
     return F.filter(F.transform(_lines(text), lambda x, at: F.struct(
-        at.alias("at"), F.xxhash64(x).alias("line"), F.when(x == "", 0).otherwise(
-            F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("n_words"))), lambda x: x["n_words"] > 0)
+        at.alias("at"), F.xxhash64(x).alias("line"), F.size(words_of(x)).alias("n_words"))), lambda x: x["n_words"] > 0)
 
 
 def frequent_lines(docs: DataFrame, id_column: str, host_column: str, text_column: str, rules: LineRules) -> DataFrame:

@@ -106,6 +106,13 @@ def test_boilerplate_is_a_share_of_the_hosts_documents(spark):
         assert removed == {(i, 2 if i % 10 < 3 else 0) for i in range(size)} | {(size, 0), (None, 2)}
 
 
+def test_words_of_removed_lines_are_counted_like_all_words(spark):
+    lines = ["Name       Price        Qty", "a\tb\tc", " \t "]
+    docs = spark.createDataFrame([(i, "\n".join([*lines, *(f"word{i}x{n}" for n in range(54))]), "a") for i in range(5)],
+                                 "doc_id long, text string, source string")
+    assert {(r.n_words, r.removed_words, r.kept) for r in quality_report(docs).collect()} == {(60, 6, True)}
+
+
 def test_repeated_windows_match_brute_force(odd_docs):
     for row, doc in zip(quality_report(odd_docs).orderBy("doc_id").collect(), odd_docs.orderBy("doc_id").collect(), strict=True):
         words = re.findall(r"[^\x20\x09-\x0D]+", doc.text or "")
