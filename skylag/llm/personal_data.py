@@ -78,22 +78,28 @@ def _matches(text: Column, kind: Kind) -> Column:
     """All leftmost, non-overlapping matches with their places.
 
     Splitting by the same pattern gives the stretches between the matches, and
-    the lengths of both add up to the places.
+    the lengths of both add up to the places.  Context is the text on either
+    side of a match, other matches included.
     """
+    def last(*parts: Column) -> Column:
+        return F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
+
     def place(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["gap"])
         end = start + F.length(pair["found"])
-        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        near = F.lower(last(acc["before"], pair["gap"])).rlike(kind.context) | F.lower(pair["after"]).rlike(kind.context)
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(end.alias("at"), F.when(kind.confirm(pair["found"]), F.concat(acc["spans"], F.array(span)))
+        before = last(acc["before"], pair["gap"], pair["found"])
+        return F.struct(end.alias("at"), before.alias("before"), F.when(kind.confirm(pair["found"]), F.concat(acc["spans"], F.array(span)))
                         .otherwise(acc["spans"]).alias("spans"))
 
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(found))
-        start = F.struct(F.lit(0).alias("at"), F.lit([]).cast(SPAN_TYPE).alias("spans"))
+        after = F.regexp_extract_all(text, F.lit(rf"{kind.pattern}(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit([]).cast(SPAN_TYPE).alias("spans"))
         return F.when(F.size(found) > 0, F.aggregate(
-            F.arrays_zip(gaps.alias("gap"), found.alias("found")), start, place)["spans"]).otherwise(
+            F.arrays_zip(gaps.alias("gap"), found.alias("found"), after.alias("after")), start, place)["spans"]).otherwise(
             F.lit([]).cast(SPAN_TYPE))
 
     hinted = F.contains(text, F.lit("@")) if kind.hint == "@" else text.rlike(kind.hint)

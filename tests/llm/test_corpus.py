@@ -27,7 +27,10 @@ def spans(spark, text):
     ("4111 1111 1111 1111, 4111 1111 1111 1112", "card:0:19", "<CARD>, 4111 1111 1111 1112"),
     ("call +1 (743) 555-3824", "phone:5:22", "call <PHONE>"),
     ("GB82 WEST 1234 5698 7654 32", "iban:0:27", "<IBAN>"),
-    ("123-45-6789; ssn 123-45-6789", "ssn:17:28", "123-45-6789; ssn <SSN>"),
+    ("123-45-6789; ssn 123-45-6789", "ssn:0:11,ssn:17:28", "<SSN>; ssn <SSN>"),
+    ("SSN: 123-45-6789, 987-65-4321", "ssn:5:16,ssn:18:29", "SSN: <SSN>, <SSN>"),
+    ("123-45-6789 is\nmy SSN", "ssn:0:11", "<SSN> is\nmy SSN"),
+    ("123-45-6789" + " " * 38 + "ssn" + " " * 38 + "123-45-6789", "", "123-45-6789" + " " * 38 + "ssn" + " " * 38 + "123-45-6789"),
     ("x4111111111111111@y.org", "email:0:23,card:1:17", "<EMAIL>"),
     ("a@b.c_d@e.f", "email:0:5,email:5:11", "<EMAIL><EMAIL>"),
     ("", "", ""), (None, "", None)])
