@@ -73,6 +73,13 @@ def near_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
             .select(F.col("bits").alias("node"), F.col("near").alias("other")).distinct())
 
 
+def _with_component(groups: DataFrame, max_distance: int) -> DataFrame:
+    """``groups`` (one row per ``bits``) with ``component``, the smallest fingerprint each is linked to."""
+    components = connected_components(near_fingerprints(groups.select("bits"), max_distance))
+    return groups.join(components.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Each row's ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id it is linked to.
@@ -86,10 +93,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     found = fingerprints(docs, id_column, text_column, shingle_words).checkpoint()
     groups = found.groupBy("bits").agg(F.min("id").alias("first_id")).checkpoint()
-    components = connected_components(near_fingerprints(groups.select("bits"), max_distance))
-    linked = groups.join(components.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits"))
+    linked = _with_component(groups, max_distance)
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = linked.join(names, "component").select("bits", "component_id")
     return found.join(named, "bits").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one row of each component (see ``near_duplicates``): the one with the smallest id.
+
+    Null ids come last.  Rows of one id are told apart by their text and then by
+    their other columns, so an id may keep several rows, one for each component
+    that it is the smallest id of.
+    """
+    key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
+                   F.xxhash64(text_column).alias("text"), F.xxhash64(*docs.columns).alias("row"))
+    keyed = docs.withColumn("_row", key)
+    groups = fingerprints(keyed, "_row", text_column, shingle_words).groupBy("bits").agg(F.min("id").alias("_row")).checkpoint()
+    first = _with_component(groups, max_distance).groupBy("component").agg(F.min("_row").alias("_row")).select("_row")
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
