@@ -41,7 +41,8 @@ def tell_time(spark: SparkSession, folder: str, time: str | None) -> None:
     row.where(F.lit(time is not None)).write.mode("append").parquet(folder)
 
 
-def _in_order(stream: DataFrame, key: Column, fold, output: T.StructType | str, delay_seconds: float) -> DataFrame:
+def _in_order(stream: DataFrame, key: Column, fold, output: T.StructType | str, delay_seconds: float,
+              step_us: int = 1) -> DataFrame:
     """Fold the stream's rows in order of arrival within each key (see ``state.in_arrival_order``)."""
     ship_library(stream.sparkSession)
     if isinstance(output, str):
@@ -51,7 +52,7 @@ def _in_order(stream: DataFrame, key: Column, fold, output: T.StructType | str,
     keyed = (stream.withColumns({"_tick": is_tick(), "_k": key, "_t": F.unix_micros("arrival_time")})
                    .withColumn("_b", F.explode(F.when(F.col("_tick"), everywhere).otherwise(own))))
     return keyed.groupBy("_b").applyInPandasWithState(
-        S.in_arrival_order(fold, int(delay_seconds * 1_000_000), output.names), output, S.HELD_STATE, "append",
+        S.in_arrival_order(fold, int(delay_seconds * 1_000_000), output.names, step_us), output, S.HELD_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
 
@@ -82,10 +83,27 @@ def compete_dedup_stream(stream: DataFrame, key: Column, window_seconds: float =
 
 
 def silence_stream(stream: DataFrame, timeout_seconds: float, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Each host's silences longer than the timeout between consecutive arrivals, once each."""
-    slim = stream.select("host", "arrival_time", "seq")
-    return _in_order(slim, encode_key(F.col("host"), F.col("seq"), "group"), S.silences(int(timeout_seconds * 1_000_000)),
-                     S.SILENCE_OUTPUT, delay_seconds)
+    """Each host's silences longer than the timeout between consecutive arrivals, once each.
+
+    No such silence fits inside a span of time as long as the timeout, so every
+    task first reduces its rows to the first and last arrival of each span, and
+    a busy host's state takes few rows.  Each late row is put out.
+    """
+    ship_library(stream.sparkSession)
+    timeout_us = int(timeout_seconds * 1_000_000)
+    width_us = max(1, timeout_us)
+    at = F.unix_micros("arrival_time")
+    spans = stream.where(F.col("arrival_time").isNotNull()).select(
+        "host", at.alias("first"), at.alias("last"), F.lit(1).cast("long").alias("n")).mapInPandas(
+        S.arrival_spans(width_us), S.ARRIVAL_SPANS)
+    both = F.array(F.struct(F.col("first").alias("t"), (F.col("n") - 1).alias("n")),
+                   F.struct(F.col("last").alias("t"), F.lit(1).cast("long").alias("n")))
+    slim = spans.select("host", F.inline(F.when(F.col("n") > 1, both).otherwise(F.slice(both, 2, 1)))).select(
+        "host", F.timestamp_micros("t").alias("arrival_time"), F.lit(0).cast("long").alias("seq"), "n")
+    found = _in_order(slim, encode_key(F.col("host"), F.col("seq"), "group"), S.silences(timeout_us),
+                      S.SILENCE_OUTPUT + ", n LONG", delay_seconds, width_us)
+    rows = F.when(F.col("late"), F.sequence(F.lit(1).cast("long"), F.col("n"))).otherwise(F.array(F.lit(1).cast("long")))
+    return found.withColumn("n", F.explode(rows)).drop("n")
 
 
 def band_stream(messages: DataFrame, expected=EXPECTED_BANDS) -> DataFrame:

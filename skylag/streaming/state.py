@@ -23,12 +23,16 @@ HELD_STATE = "saved BINARY"
 Fold = Callable[[dict, pd.DataFrame, int], pd.DataFrame]
 
 
-def in_arrival_order(fold: Fold, delay_us: int, columns: list[str]):
+def in_arrival_order(fold: Fold, delay_us: int, columns: list[str], step_us: int = 1):
     """Run ``fold`` over each bucket's rows in order of key, time and seq, a delay behind its newest arrival.
 
     ``_tick`` rows only move the clock.  Output has ``columns``, of which
-    ``late`` is set here; a column that the fold doesn't give is null.
+    ``late`` is set here; a column that the fold doesn't give is null.  Rows
+    of one step of time, ``step_us`` long, are folded together or late together.
     """
+    def known(clock: int) -> int:
+        return (clock - delay_us + 1) // step_us * step_us - 1
+
     def fn(bucket, pdfs: Iterator[pd.DataFrame], state):
         held, clock, memory = pickle.loads(bytes(state.get[0])) if state.exists else ([], None, {})
         landed = [p for p in pdfs if len(p)]
@@ -36,7 +40,7 @@ def in_arrival_order(fold: Fold, delay_us: int, columns: list[str]):
             return
         rows = pd.concat(landed, ignore_index=True)
         if clock is not None:
-            is_late = (rows["_t"] <= clock - delay_us) & ~rows["_tick"]
+            is_late = (rows["_t"] <= known(clock)) & ~rows["_tick"]
             if is_late.any():
                 yield rows[is_late].assign(late=True).reindex(columns=columns)
             rows = rows[~is_late]
@@ -44,7 +48,7 @@ def in_arrival_order(fold: Fold, delay_us: int, columns: list[str]):
             return
         newest = int(rows["_t"].max())
         clock = newest if clock is None else max(clock, newest)
-        known_until = clock - delay_us
+        known_until = known(clock)
         waiting = pd.concat([*held, rows[~rows["_tick"]]], ignore_index=True)
         ready = waiting["_t"] <= known_until
         out = fold(memory, waiting[ready].sort_values(["_k", "_t", "seq"], kind="stable"), known_until)
@@ -97,6 +101,32 @@ def best_of_window(window_us: int) -> Fold:
     return fold
 
 
+ARRIVAL_SPANS = "host STRING, first LONG, last LONG, n LONG"
+ROWS_TO_MERGE = 100_000
+
+
+def arrival_spans(width_us: int):
+    """First and last arrival and number of rows per host and ``width_us`` of time, over all rows of a task.
+
+    Takes and gives ``ARRIVAL_SPANS``; keeps no state.
+    """
+    def merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts, ignore_index=True)
+        return rows.groupby(["host", rows["first"] // width_us], dropna=False).agg(
+            first=("first", "min"), last=("last", "max"), n=("n", "sum")).reset_index(level=0).reset_index(drop=True)
+
+    def fn(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        spans, new = [], 0
+        for rows in pdfs:
+            spans.append(rows)
+            new += len(rows)
+            if new > max(ROWS_TO_MERGE, len(spans[0])):
+                spans, new = [merged(spans)], 0
+        if spans:
+            yield merged(spans)
+    return fn
+
+
 SILENCE_OUTPUT = "host STRING, silence_start TIMESTAMP, silence_end TIMESTAMP, idle_seconds DOUBLE, late BOOLEAN"
 
 

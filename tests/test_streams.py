@@ -4,13 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from skylag.plans import feeds, ingest, streams
 from skylag.schema import NOTICES
 from skylag.sources.tables import read_table
 from skylag.streaming import jobs, runner
-from skylag.streaming.state import LATENCY_SUMS, SILENCE_OUTPUT
+from skylag.streaming.state import LATENCY_SUMS, SILENCE_OUTPUT, arrival_spans
 
 
 DAY = 86_400
@@ -72,6 +73,26 @@ def test_silences_do_not_depend_on_how_files_land(spark, small_tables):
     assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
 
 
+def test_silences_and_late_rows_of_a_busy_host(spark):
+    root = tempfile.mkdtemp(prefix="skylag-test-busy-")
+    feed = os.path.join(root, "feed")
+    # Made-up notices of one relay, one a second with a silence of 400 seconds; the second batch is late.
+    for seconds in ([*range(3000), *range(3400, 9000)], range(100, 110)):
+        rows = [(t, dt.datetime.fromtimestamp(t, dt.timezone.utc), "relay-a", "t", "") for t in seconds]
+        spark.createDataFrame(rows, NOTICES).coalesce(1).write.mode("append").parquet(feed)
+        runner.drain(jobs.silence_stream(spark.readStream.schema(NOTICES).parquet(feed), 300, delay_seconds=600),
+                     f"{root}/sink", f"{root}/checkpoint")
+    got = runner.read_sink(spark, f"{root}/sink", SILENCE_OUTPUT).collect()
+    assert [r.idle_seconds for r in got if not r.late] == [401.0] and sum(r.late for r in got) == 10
+
+
+def test_arrivals_are_reduced_to_the_ends_of_spans():
+    times = [0, 5, 99, 100, 250, 260]
+    rows = pd.DataFrame({"host": ["a"] * 5 + [None], "first": times, "last": times, "n": 1})
+    got = pd.concat(arrival_spans(100)(iter([rows[:2], rows[2:]])))
+    assert got.fillna("").to_numpy().tolist() == [["a", 0, 99, 3], ["a", 100, 100, 1], ["a", 250, 250, 1], ["", 260, 260, 1]]
+
+
 def test_rows_that_land_after_the_delay_are_put_out_as_late(spark):
     root = tempfile.mkdtemp(prefix="skylag-test-late-")
     feed, clock = os.path.join(root, "feed"), os.path.join(root, "clock")
