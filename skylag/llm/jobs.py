@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm.benchmark_overlap import overlap_report
+from skylag.llm.byte_pairs import decode_texts, encode_texts
 from skylag.llm.encoding import read_definition
 from skylag.llm.language import fit_language_model, identify_languages
 from skylag.llm.line_quality import quality_report
@@ -97,3 +98,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents to token ids and decode them again; returns each one's length and digests of both."""
+    tokenizer = read_definition(None, "byte_bpe_50k.json")
+    there = encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
+    return decode_texts(there, tokenizer).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
