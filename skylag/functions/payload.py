@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,21 +17,23 @@ def json_path(*names: str) -> str:
     return "$" + "".join("['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']" for name in names)
 
 
-def decode_json(body: Column) -> Column:
-    """Variant of a JSON text; NULL when it does not parse."""
-    return F.try_parse_json(body)
+# Closes the array that a body is parsed in; no body can foresee it.
+END_MARK = secrets.token_hex(16)
 
 
-def is_json_object(body: Column, payload: Column) -> Column:
-    """True when ``body`` parsed and is one JSON object (not null, array, string or number).
+def decode_json(body: Column) -> Column:
+    """The body as the first of two elements of a JSON array, as a variant; NULL when that does not parse.
 
-    The parser stops after the first value.  Text after it breaks the JSON that
-    the body makes inside an array or as a field's value, so both must parse.
+    The parser stops after the first value of a text.  In an array before a mark,
+    anything else in the body breaks the array or moves the mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    single = (wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-              & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
-    return payload.isNotNull() & F.coalesce(body.rlike(r"^[ \t\n\r]*\{"), F.lit(False)) & F.coalesce(single, F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
+
+
+def decoded_object(body: Column, decoded: Column) -> Column:
+    """The variant in ``decoded`` (see ``decode_json``) if ``body`` is one JSON object and nothing else, or else NULL."""
+    single = (F.try_variant_get(decoded, "$[1]", "string") == END_MARK) & F.try_variant_get(decoded, "$[2]", "variant").isNull()
+    return F.when(single & body.rlike(r"^[ \t\n\r]*\{"), F.try_variant_get(decoded, "$[0]", "variant"))
 
 
 def field(payload: Column, *names: str) -> Column:
@@ -41,6 +46,17 @@ def field_text(payload: Column, *names: str) -> Column:
     return F.try_variant_get(payload, json_path(*names), "string")
 
 
+def written_text(body: Column, payload: Column, *names: str) -> Column:
+    """``field_text`` with numbers as the body spells them, such as 1.50, which a decoded number no longer knows."""
+    text = field_text(payload, *names)
+    key = rf'"{re.escape(names[-1])}"\s*:\s*'
+    number = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    spelled = F.filter(F.regexp_extract_all(body, F.lit(f"{key}({number})"), F.lit(1)),
+                       lambda n: n.try_cast("double") == text.try_cast("double"))
+    fraction = text.rlike("^-?[0-9]") & body.rlike(rf"{key}-?[0-9]+[.eE]")
+    return F.when(fraction, F.coalesce(F.try_element_at(spelled, F.lit(-1)), text)).otherwise(text)
+
+
 def field_is_null(payload: Column, *names: str) -> Column:
     """True when the field is present and JSON null."""
     return F.coalesce(F.is_variant_null(field(payload, *names)), F.lit(False))
@@ -81,14 +97,14 @@ def set_fields(payload: Column, values: dict[str, Column], overwrite: bool = Tru
     return F.to_variant_object(merged)
 
 
-def render_value(payload: Column, names: list[str], default: Column | None = None) -> Column:
+def render_value(body: Column, payload: Column, names: list[str], default: Column | None = None) -> Column:
     """Text of a field for a line template: strings verbatim, other values as JSON
     text, JSON null as 'None', absent as ``default`` (or '?UNKNOWN?')."""
     value = field(payload, *names)
     missing = default if default is not None else F.lit("?UNKNOWN?")
     return (F.when(value.isNull(), missing)
              .when(F.is_variant_null(value), F.lit("None"))
-             .otherwise(F.coalesce(field_text(payload, *names), F.to_json(value))))
+             .otherwise(F.coalesce(written_text(body, payload, *names), F.to_json(value))))
 
 
 def template_parts(template: str) -> list[tuple[str, object]]:
@@ -96,8 +112,6 @@ def template_parts(template: str) -> list[tuple[str, object]]:
 
     ``{a}`` names field ``a``; ``{a[b]}`` names field ``b`` of object ``a``.
     """
-    import re
-
     parts: list[tuple[str, object]] = []
     pos = 0
     for m in re.finditer(r"\{([^{}]*)\}", template):

@@ -66,23 +66,27 @@ def encode_key(key: Column, seq: Column, null_keys: str = "group") -> Column:
 
 def _complete_groups(batches: Iterator[pd.DataFrame], cols: list[str]) -> Iterator[pd.DataFrame]:
     """Re-cut sorted Arrow batches so no group of ``cols`` is split across frames."""
-    pending = None
+    pending: list[pd.DataFrame] = []
     for pdf in batches:
-        if pending is not None and len(pending):
-            pdf = pd.concat([pending, pdf], ignore_index=True)
         if pdf.empty:
             continue
+        # A group that fills whole batches is gathered and put together once.
+        ends = [pdf.iloc[i] for i in (0, -1)]
+        if pending and all((end[cols] == pending[-1].iloc[-1][cols]).all() for end in ends):
+            pending.append(pdf)
+            continue
+        pdf = pd.concat([*pending, pdf], ignore_index=True)
         last = pdf.iloc[-1]
         same = np.ones(len(pdf), dtype=bool)
         for c in cols:
             same &= (pdf[c].to_numpy() == last[c])
         # Rows of the last group sit at the end (the frame is sorted by ``cols``).
         cut = len(pdf) - int(np.argmin(same[::-1])) if not same.all() else 0
-        pending = pdf.iloc[cut:]
+        pending = [pdf.iloc[cut:]]
         if cut:
             yield pdf.iloc[:cut].reset_index(drop=True)
-    if pending is not None and len(pending):
-        yield pending.reset_index(drop=True)
+    if pending:
+        yield pd.concat(pending, ignore_index=True)
 
 
 class _Groups:
@@ -221,9 +225,10 @@ def anchor_windows(messages: DataFrame, key: Column, time: str = "arrival_time",
                    window_seconds: float = 60, chunk_windows: int = 60, null_keys: str = "group") -> DataFrame:
     """Label every message with its anchored window.
 
-    ``messages`` must hold one row per ``seq``.  Returns ``(seq, dedup_key,
-    window_start, is_anchor)``: ``window_start`` is the arrival time of the
-    window's anchor and ``is_anchor`` marks the message that opened it.
+    Returns ``(seq, dedup_key, window_start, is_anchor)`` for every row:
+    ``window_start`` is the arrival time of the window's anchor and ``is_anchor``
+    marks the message that opened it.  Of several equal rows with one ``seq``,
+    one at most is an anchor.
     ``dedup_key`` is the grouping form of ``key`` (see ``encode_key``).
     """
     window = int(round(window_seconds * 1_000_000))
@@ -256,10 +261,11 @@ def anchor_windows(messages: DataFrame, key: Column, time: str = "arrival_time",
 def race_dedup(messages: DataFrame, key: Column, time: str = "arrival_time", seq: str = "seq",
                window_seconds: float = 60, **kwargs) -> DataFrame:
     """The messages that opened a window: each key's first delivery, then the first
-    delivery after each window closes.  Redundant deliveries are dropped."""
+    delivery after each window closes.  Redundant deliveries are dropped, and so are
+    further rows with the ``seq`` of one that stays."""
     labels = anchor_windows(messages, key, time, seq, window_seconds, **kwargs)
     openers = labels.where("is_anchor").select(F.col("seq").alias(seq))
-    return messages.join(openers, seq, "left_semi")
+    return messages.join(openers, seq, "left_semi").dropDuplicates([seq])
 
 
 def best_of_window(messages: DataFrame, key: Column, score: Column, time: str = "arrival_time",
@@ -267,11 +273,11 @@ def best_of_window(messages: DataFrame, key: Column, score: Column, time: str =
     """One message per anchored window: the highest ``score``, ties to the smallest
     ``seq``; NULL scores rank below every number.  Adds ``window_start`` and ``score``."""
     labels = anchor_windows(messages, key, time, seq, window_seconds, **kwargs)
-    scored = messages.withColumn("score", score.cast("double")).join(labels, seq)
-    rank = F.struct(F.col("score").isNotNull(), F.coalesce(F.col("score"), F.lit(0.0)), -F.col(seq))
-    best = scored.groupBy("dedup_key", "window_start").agg(
-        F.max_by(F.struct(*[F.col(c) for c in messages.columns], F.col("score")), rank).alias("_best"))
-    return best.select("_best.*", "window_start")
+    scored = messages.withColumn("score", score.cast("double"))
+    rank = F.struct(F.col("score").isNotNull(), F.coalesce(F.col("score"), F.lit(0.0)), (-F.col(seq)).alias("order"))
+    best = (labels.join(scored.select(F.col(seq).alias("seq"), "score"), "seq").groupBy("dedup_key", "window_start")
+            .agg((-F.max(rank)["order"]).alias(seq)).select(seq, "window_start"))
+    return scored.join(best, seq).dropDuplicates([seq])
 
 
 def _choose_in_windows(better, columns: list[str], time_col: str, seq: str):

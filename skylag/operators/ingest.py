@@ -53,14 +53,14 @@ def typed_observations(df: DataFrame, topic: Column, dims: Mapping[str, Column],
 
 
 def notice_observations(messages: DataFrame) -> DataFrame:
-    """Observation columns of decoded messages (with ``payload``, ``topic`` and ``arrival_time``).
+    """Observation columns of decoded messages (with ``body``, ``payload``, ``topic`` and ``arrival_time``).
 
-    Dimensions are the payload's values as text (numbers as JSON text, null or
+    Dimensions are the payload's values as text (numbers as the body spells them, null or
     absent as NULL); ``reception_time`` is the payload's relayed
     ``__reception_time__`` when present, else the arrival time.
     """
     payload = F.col("payload")
-    dims = {col: P.field_text(payload, name) for col, name in PAYLOAD_DIMENSIONS.items()}
+    dims = {col: P.written_text(F.col("body"), payload, name) for col, name in PAYLOAD_DIMENSIONS.items()}
     texts = {"reception_time": P.field_text(payload, "__reception_time__"),
              "start_time": P.field_text(payload, "start_time"),
              "end_time": P.field_text(payload, "end_time"),

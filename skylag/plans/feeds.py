@@ -11,7 +11,7 @@ from skylag.functions import payload as P
 from skylag.operators import dedup, monitor
 from skylag.operators.filters import null_line_filter
 from skylag.operators.transform import field_transform
-from skylag.session import apply_job_settings, new_run_dir
+from skylag.session import apply_job_settings, new_run_dir, work_root
 from skylag.sources import messages as M
 from skylag.sources import sink
 from skylag.sources.tables import read_table
@@ -44,6 +44,12 @@ TRANSFORM_RULES = [
 ]
 
 
+def landed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose body is a JSON object, copies included, with ``payload``."""
+    apply_job_settings(spark)
+    return M.with_payload(read_table(spark, tables_dir, "notices")).where("is_object").drop("is_object")
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per landed message (copies collapsed) whose body is a JSON object, with ``body``."""
     apply_job_settings(spark)
@@ -56,15 +62,15 @@ def dedup_key():
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What deduplication needs of each landed message whose body is a JSON object.
+    """What deduplication needs of each landed row whose body is a JSON object, copies included.
 
-    Copies of a message are equal, so they are dropped by these few columns and
-    no body is shuffled.
+    It is read twice, to find the windows and to pick from them, so it is written
+    once without the bodies.
     """
-    apply_job_settings(spark)
-    landed = M.with_payload(read_table(spark, tables_dir, "notices")).where("is_object")
-    return landed.select("seq", "host", "topic", "arrival_time", dedup_key().alias("path"),
-                         P.field_number(F.col("payload"), SCORE_FIELD).alias("quality")).distinct()
+    work_root(spark)
+    return landed_messages(spark, tables_dir).select(
+        "seq", "host", "topic", "arrival_time", dedup_key().alias("path"),
+        P.field_number(F.col("payload"), SCORE_FIELD).alias("quality")).checkpoint()
 
 
 def race_survivors(msgs: DataFrame) -> DataFrame:
@@ -116,9 +122,9 @@ def best_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices rendered as the '!'-separated lines of the line-based ingest,
     written as text files; returns ``(seq, line)``."""
-    survivors = race_survivors(messages(spark, tables_dir))
+    survivors = race_survivors(landed_messages(spark, tables_dir))
     rendered = survivors.select(
-        "seq", M.render_template(LINE_TEMPLATE, F.col("payload"), M.envelope_fallbacks()).alias("line"))
+        "seq", M.render_template(LINE_TEMPLATE, M.envelope_fallbacks()).alias("line"))
     out = new_run_dir(spark, "lines")
     rendered.select("line").write.mode("errorifexists").text(out)
     return rendered
@@ -127,7 +133,7 @@ def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as one NUL-separated stream of ``[topic, payload]`` records,
     in arrival order; returns ``(seq, record)``."""
-    survivors = race_survivors(messages(spark, tables_dir))
+    survivors = race_survivors(landed_messages(spark, tables_dir))
     records = M.framed_records(survivors).join(survivors.select("seq", "arrival_time"), "seq")
     out = new_run_dir(spark, "framed")
     (records.orderBy("arrival_time", "seq").coalesce(1)
@@ -139,7 +145,7 @@ def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as lines of topic and quoted JSON, written as text files; returns ``(seq, line)``."""
     out = new_run_dir(spark, "topic-lines")
-    M.topic_lines(race_survivors(messages(spark, tables_dir))).write.parquet(f"{out}/lines")
+    M.topic_lines(race_survivors(landed_messages(spark, tables_dir))).write.parquet(f"{out}/lines")
     lines = spark.read.schema("seq BIGINT, line STRING").parquet(f"{out}/lines")
     lines.select("line").write.text(f"{out}/text")
     return lines
@@ -147,11 +153,11 @@ def topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readable_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as readable blocks of sorted 'key: value' lines."""
-    return M.block_records(race_survivors(messages(spark, tables_dir)))
+    return M.block_records(race_survivors(landed_messages(spark, tables_dir)))
 
 
 def transformed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    survivors = race_survivors(messages(spark, tables_dir))
+    survivors = race_survivors(landed_messages(spark, tables_dir))
     payload = F.col("payload")
     fields = survivors.select("seq", *[P.field_text(payload, n).alias(n)
                                        for n in ("satellite_ID", "coverage", "instrument")])
@@ -369,6 +375,6 @@ def printed_form(topic: str, content: str) -> str:
 
 def handed_over(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices handed to a consumer callback; returns each hand-over's status."""
-    survivors = race_survivors(messages(spark, tables_dir))
+    survivors = race_survivors(landed_messages(spark, tables_dir))
     return sink.callback_sink(survivors.select("seq", "topic", F.to_json("payload").alias("content")),
                               printed_form)

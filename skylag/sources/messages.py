@@ -18,18 +18,15 @@ from skylag.functions.topics import matches_subscription
 
 
 def collapse_copies(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per ``key``: copies (same key, same content) are landed more than once.
-
-    ``dropDuplicates`` plans as a hash aggregate with a map-side partial step,
-    so copies are dropped before the shuffle.
-    """
+    """One row per ``key``: copies (same key, same content) are landed more than once."""
     return df.dropDuplicates([key])
 
 
 def with_payload(notices: DataFrame) -> DataFrame:
     """Add ``payload`` (VARIANT) and ``is_object`` (the body is a JSON object)."""
-    parsed = notices.withColumn("payload", P.decode_json(F.col("body")))
-    return parsed.withColumn("is_object", P.is_json_object(F.col("body"), F.col("payload")))
+    parsed = notices.withColumn("_decoded", P.decode_json(F.col("body")))
+    found = parsed.withColumn("payload", P.decoded_object(F.col("body"), F.col("_decoded"))).drop("_decoded")
+    return found.withColumn("is_object", F.col("payload").isNotNull())
 
 
 def message_decode(notices: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,8 +92,8 @@ def envelope_fallbacks() -> dict[str, Column]:
     }
 
 
-def render_template(template: str, payload: Column, fallbacks: Mapping[str, Column] | None = None) -> Column:
-    """Fill a '{field}' template from a payload (see ``payload.render_value``).
+def render_template(template: str, fallbacks: Mapping[str, Column] | None = None) -> Column:
+    """Fill a '{field}' template from columns ``body`` and ``payload`` (see ``payload.render_value``).
 
     A field absent from the payload takes its envelope fallback when one is
     given (``__topic__``, ``__reception_time__``), else '?UNKNOWN?'.
@@ -110,7 +107,7 @@ def render_template(template: str, payload: Column, fallbacks: Mapping[str, Colu
             default = None
             if len(value) == 1 and value[0] in fallbacks:
                 default = F.coalesce(fallbacks[value[0]], F.lit("?UNKNOWN?"))
-            pieces.append(P.render_value(payload, value, default))
+            pieces.append(P.render_value(F.col("body"), F.col("payload"), value, default))
     return F.concat(*pieces) if pieces else F.lit("")
 
 

@@ -41,7 +41,7 @@ def test_subscription_patterns_match_word_by_word(spark):
     hash_ = [r.topic for r in df.where(matches_subscription(F.col("topic"), "a.#")).collect()]
     assert star == ["a.b"]
     assert sorted(hash_) == ["a", "a.b", "a.b.c"]
-    assert subscription_regex("a.b+c") == r"^\.a\.b\+c$"
+    assert subscription_regex("a.b+c") == r"^\.a\.b\+c\z"
 
 
 def test_null_line_filter_ignores_ascii_case_only(spark):

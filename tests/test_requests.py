@@ -18,7 +18,8 @@ from skylag.operators.publish import fanout_outbox
 from skylag.operators.query import latency_query
 from skylag.session import new_run_dir
 from skylag.sources.export import json_array_export
-from skylag.sources.messages import topic_lines, with_payload
+from skylag.operators.ingest import notice_observations
+from skylag.sources.messages import render_template, topic_lines, with_payload
 from skylag.sources.store import materialized_store, read_store
 from skylag.sources.tables import read_stream_table, read_table
 
@@ -74,8 +75,7 @@ def test_catalog_drift_names_what_is_new_and_gone(spark):
     ('{"a":1}', True), (' {"a":{"b":[1]}}\n', True), ('{"a":1,"a":2}', True), ('{"a":1} junk', False),
     ('{"a":1}{"b":2}', False), ('{"a":1},{"b":2}', False), ('{"a":1}] [{}', False), ("[1]", False), ("null", False), ("", False)])
 def test_only_whole_objects_are_payloads(spark, body, valid):
-    df = spark.createDataFrame([(body,)], "body string").withColumn("payload", P.decode_json(F.col("body")))
-    assert df.select(P.is_json_object(F.col("body"), F.col("payload"))).first()[0] is valid
+    assert with_payload(spark.createDataFrame([(body,)], "body string")).first().is_object is valid
 
 
 def test_a_final_line_break_is_no_match(spark):
@@ -120,3 +120,13 @@ def test_streams_read_tables_that_are_folders(spark, small_tables, tmp_path):
              .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("landed").count() == rows.count()
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Made-up bodies: a nested field and a text hold the same key with other numbers.
+    body = '{"x": {"band": 1.500}, "note": "\\"band\\": 1.5000", "band" : 1.50, "section": 2.0, "coverage": "1.10", "instrument": 7}'
+    rows = with_payload(spark.createDataFrame([(1, None, "t", body)], "seq long, arrival_time timestamp, topic string, body string"))
+    stored = notice_observations(rows).first()
+    assert (stored.band, stored.section, stored.coverage, stored.instrument, stored.satellite_id) == ("1.50", "2.0", "1.10", "7", None)
+    line = rows.select(render_template("{band}!{section}!{coverage}!{x[band]}!{instrument}")).first()[0]
+    assert line == "1.50!2.0!1.10!1.500!7"
