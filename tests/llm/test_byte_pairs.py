@@ -22,20 +22,21 @@ def test_ids_are_those_of_the_library(pairs, byte_tokenizer):
     whole = Tokenizer.from_str(byte_tokenizer)
     rng = random.Random(4)
     letters = [*map(chr, range(0x600)), *map(chr, range(0x2000, 0x2070)), *"日本語👍🏽\U0010ffff՘࢏", "<|endoftext|>", "  ", "\n\n"]
-    for _ in range(3000):
-        text = "".join(rng.choice(letters) if rng.random() < 0.5 else rng.choice("aeinrst' \n1<|") for _ in range(rng.randint(0, 30)))
-        found = pairs.encode(text)
+    texts = ["".join(rng.choice(letters) if rng.random() < 0.5 else rng.choice("aeinrst' \n1<|,.") for _ in range(rng.randint(0, 30)))
+             for _ in range(5000)]
+    for text, found in zip(texts, pairs.encode(texts), strict=True):
         assert ids(found) == whole.encode(text, add_special_tokens=False).ids, repr(text)
         assert pairs.decode(found) == text == whole.decode(ids(found), skip_special_tokens=False)
 
 
-def test_long_words_merge_as_short_ones_do(pairs, byte_tokenizer):
+def test_long_words_merge_as_short_ones_do(pairs, byte_tokenizer, monkeypatch):
     rng = random.Random(5)
-    for letters in ("ab", "x", "aeinrst"):
-        word = "".join(rng.choices(letters, k=SHORT_WORD))
-        assert pairs.merged(word) == pairs._merged_long(word)
+    words = ["".join(rng.choices(letters, k=k)) for letters in ("ab", "x", "aeinrst", "éö日") for k in (1, 2, 30, SHORT_WORD, SHORT_WORD + 1)]
+    found = pairs.merge(words)
+    monkeypatch.setattr("skylag.llm.byte_pairs.SHORT_WORD", 0)
+    assert found == pairs.merge(words)
     word = "".join(rng.choices("aeinrst", k=100_000))
-    assert ids(pairs.encode(word)) == Tokenizer.from_str(byte_tokenizer).encode(word, add_special_tokens=False).ids
+    assert ids(pairs.encode([word])[0]) == Tokenizer.from_str(byte_tokenizer).encode(word, add_special_tokens=False).ids
 
 
 def test_bytes_that_are_no_text_and_unknown_ids(pairs, byte_tokenizer):
@@ -55,6 +56,7 @@ def test_memory_is_bounded_and_other_tokenizers_are_refused(byte_tokenizer, word
     monkeypatch.setattr("skylag.llm.byte_pairs.MEMORY_CHARS", 50)
     small = BytePairs(byte_tokenizer)
     texts = [f"some words number {i}" for i in range(50)]
-    assert [small.decode(small.encode(t)) for t in texts] == texts and small.chars < 100
+    assert [small.decode(small.encode([t])[0]) for t in texts] == texts and small.chars < 100
+    assert small.encode([]) == []
     with pytest.raises(ValueError, match="bytes"):
         BytePairs(word_tokenizer)
