@@ -27,7 +27,7 @@ def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     whole_table = fs.is_folder(spark, table_path(tables_dir, name))
     if not whole_table:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(tables_dir, name) if whole_table else tables_dir)

@@ -64,13 +64,6 @@ def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
-def race_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60, null_keys: str = "group",
-                      delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """First delivery of each anchored window, with the stream's columns and ``late``."""
-    return _in_order(stream, encode_key(key, F.col("seq"), null_keys), S.first_of_window(int(window_seconds * 1_000_000)),
-                     _with_late(stream), delay_seconds)
-
-
 def compete_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60, null_keys: str = "group",
                          delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
     """Delivery with the best ``score`` of each anchored window, once it has closed.
@@ -82,30 +75,6 @@ def compete_dedup_stream(stream: DataFrame, key: Column, window_seconds: float =
                      output, delay_seconds)
 
 
-def silence_stream(stream: DataFrame, timeout_seconds: float, delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """Each host's silences longer than the timeout between consecutive arrivals, once each.
-
-    No such silence fits inside a span of time as long as the timeout, so every
-    task first reduces its rows to the first and last arrival of each span, and
-    a busy host's state takes few rows.  Each late row is put out.
-    """
-    ship_library(stream.sparkSession)
-    timeout_us = int(timeout_seconds * 1_000_000)
-    width_us = max(1, timeout_us)
-    at = F.unix_micros("arrival_time")
-    spans = stream.where(F.col("arrival_time").isNotNull()).select(
-        "host", at.alias("first"), at.alias("last"), F.lit(1).cast("long").alias("n")).mapInPandas(
-        S.arrival_spans(width_us), S.ARRIVAL_SPANS)
-    both = F.array(F.struct(F.col("first").alias("t"), (F.col("n") - 1).alias("n")),
-                   F.struct(F.col("last").alias("t"), F.lit(1).cast("long").alias("n")))
-    slim = spans.select("host", F.inline(F.when(F.col("n") > 1, both).otherwise(F.slice(both, 2, 1)))).select(
-        "host", F.timestamp_micros("t").alias("arrival_time"), F.lit(0).cast("long").alias("seq"), "n")
-    found = _in_order(slim, encode_key(F.col("host"), F.col("seq"), "group"), S.silences(timeout_us),
-                      S.SILENCE_OUTPUT + ", n LONG", delay_seconds, width_us)
-    rows = F.when(F.col("late"), F.sequence(F.lit(1).cast("long"), F.col("n"))).otherwise(F.array(F.lit(1).cast("long")))
-    return found.withColumn("n", F.explode(rows)).drop("n")
-
-
 def band_stream(messages: DataFrame, expected=EXPECTED_BANDS) -> DataFrame:
     """Versions of each scan's band completeness; the latest version per scan is current."""
     ship_library(messages.sparkSession)
@@ -115,52 +84,24 @@ def band_stream(messages: DataFrame, expected=EXPECTED_BANDS) -> DataFrame:
         S.band_tracker(list(expected)), S.BANDS_OUTPUT, S.BANDS_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def notice_ingest_stream(stream: DataFrame, window_seconds: float = 60, topic_words: int = 9,
-                         delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
-    """The continuous ingest: one output row per stored observation or quarantined message.
+def typed_notices(landed: DataFrame, topic_words: int = 9) -> DataFrame:
+    """Landed notices as ``live.LiveStore`` takes them: observation columns, or a ``reason`` and the ``body``.
 
-    ``outcome`` is 'stored' or 'rejected'; the sink partitions by ``outcome``
-    and ``start_date``, so stored rows land in their start day however late.
     Messages are typed before redundant ones are dropped, so only rejected ones
-    carry their body into the state.  A message failing the topic or body check
-    has a window of its own.  One that lands after the delay is rejected as 'late'.
+    carry their body along.  A message failing the topic or body check has a
+    window of its own.
     """
-    landed = M.with_payload(stream)
+    landed = M.with_payload(landed)
     early = (F.when(~word_count_is(F.col("topic"), topic_words), F.lit("topic"))
               .when(~F.col("is_object"), F.lit("body")))
     landed = landed.withColumns({"early_reason": early, "path": P.field_text(F.col("payload"), "path")})
     typed = notice_observations(landed)
     reason = F.coalesce(F.col("early_reason"), F.col("reject_reason"))
-    slim = typed.select(
-        "seq", "host", "arrival_time", reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("body"),
+    return typed.select(
+        "seq", "arrival_time", reason.alias("reason"), F.when(reason.isNotNull(), F.col("body")).alias("body"),
         F.when(F.col("early_reason").isNotNull(), F.concat(F.lit("message "), F.col("seq")))
-         .otherwise(F.concat(F.lit("path "), F.col("path"))).alias("window_key"),
+         .otherwise(F.concat(F.lit("path "), F.col("path"))).alias("key"),
         *[F.when(reason.isNull(), F.col(c)).alias(c) for c in [*OBSERVATION_COLUMNS, "start_date"]])
-    kept = race_dedup_stream(slim, F.col("window_key"), window_seconds, delay_seconds=delay_seconds)
-    reason = F.when(F.col("late"), F.lit("late")).otherwise(F.col("reason"))
-    return kept.select("seq", F.when(reason.isNull(), F.lit("stored")).otherwise(F.lit("rejected")).alias("outcome"),
-                       reason.alias("reason"), "body", *OBSERVATION_COLUMNS, "start_date")
-
-
-def latency_sums(stored: DataFrame, minutes: int = 5) -> DataFrame:
-    """Sums of latency per window of reception and ingest source, over parts of the stream of stored rows.
-
-    The parts of a window add up to it (see ``latency_board``), so no state is
-    kept and a row counts in its own window however late it comes.
-    """
-    ship_library(stored.sparkSession)
-    rows = stored.select(
-        F.window("reception_time", f"{minutes} minutes")["start"].alias("window_start"),
-        F.coalesce("ingest_source", F.lit(NOT_AVAILABLE)).alias("ingest_source"),
-        (F.unix_millis("reception_time") - F.unix_millis("start_time")).alias("ms"))
-    return rows.mapInPandas(S.sum_latencies, S.LATENCY_SUMS)
-
-
-def latency_board(sums: DataFrame) -> DataFrame:
-    """Count, mean and worst latency in seconds per window and ingest source, from the parts put out so far."""
-    return sums.groupBy("window_start", "ingest_source").agg(
-        F.sum("n").alias("observations"), (F.sum("total_ms") / F.sum("n") / 1000).alias("mean_latency"),
-        (F.max("max_ms") / 1000).alias("max_latency"))
 
 
 def sliding_rates(ledger: DataFrame, seconds: int = 10, step: int = 1, delay: str = "1 minute") -> DataFrame:

@@ -59,20 +59,6 @@ def in_arrival_order(fold: Fold, delay_us: int, columns: list[str], step_us: int
     return fn
 
 
-def first_of_window(window_us: int) -> Fold:
-    """The message that opens each anchored window; remembers the end of each key's open window."""
-    def fold(open_: dict, rows: pd.DataFrame, known_until: int) -> pd.DataFrame:
-        keep = np.zeros(len(rows), bool)
-        for i, (k, t) in enumerate(zip(rows["_k"].tolist(), rows["_t"].tolist())):
-            if k not in open_ or t > open_[k]:
-                keep[i] = True
-                open_[k] = t + window_us
-        for k in [k for k, until in open_.items() if until <= known_until]:
-            del open_[k]
-        return rows[keep]
-    return fold
-
-
 def best_of_window(window_us: int) -> Fold:
     """The best message of each anchored window, once it has closed.
 
@@ -101,52 +87,6 @@ def best_of_window(window_us: int) -> Fold:
     return fold
 
 
-ARRIVAL_SPANS = "host STRING, first LONG, last LONG, n LONG"
-ROWS_TO_MERGE = 100_000
-
-
-def arrival_spans(width_us: int):
-    """First and last arrival and number of rows per host and ``width_us`` of time, over all rows of a task.
-
-    Takes and gives ``ARRIVAL_SPANS``; keeps no state.
-    """
-    def merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        rows = pd.concat(parts, ignore_index=True)
-        return rows.groupby(["host", rows["first"] // width_us], dropna=False).agg(
-            first=("first", "min"), last=("last", "max"), n=("n", "sum")).reset_index(level=0).reset_index(drop=True)
-
-    def fn(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spans, new = [], 0
-        for rows in pdfs:
-            spans.append(rows)
-            new += len(rows)
-            if new > max(ROWS_TO_MERGE, len(spans[0])):
-                spans, new = [merged(spans)], 0
-        if spans:
-            yield merged(spans)
-    return fn
-
-
-SILENCE_OUTPUT = "host STRING, silence_start TIMESTAMP, silence_end TIMESTAMP, idle_seconds DOUBLE, late BOOLEAN"
-
-
-def silences(timeout_us: int) -> Fold:
-    """Gaps longer than the timeout between a host's consecutive arrivals; remembers its last arrival."""
-    def fold(last: dict, rows: pd.DataFrame, known_until: int) -> pd.DataFrame:
-        found = []
-        for host, times in rows.groupby("_k", sort=False)["_t"]:
-            times = times.to_numpy(np.int64)
-            times = np.insert(times, 0, last.get(host, times[0]))
-            last[host] = int(times[-1])
-            at = np.flatnonzero(np.diff(times) > timeout_us)
-            found.append(pd.DataFrame({"host": rows["host"][rows["_k"] == host].iloc[0],
-                                       "silence_start": pd.to_datetime(times[at], unit="us", utc=True),
-                                       "silence_end": pd.to_datetime(times[at + 1], unit="us", utc=True),
-                                       "idle_seconds": np.diff(times)[at] / 1e6}))
-        return pd.concat(found, ignore_index=True) if found else pd.DataFrame()
-    return fold
-
-
 BANDS_STATE = "scans ARRAY<STRING>, bands ARRAY<STRING>, versions ARRAY<LONG>"
 BANDS_OUTPUT = "adde_dataset STRING, start_time STRING, version LONG, missing ARRAY<INT>, unexpected ARRAY<INT>"
 
@@ -188,13 +128,3 @@ def band_tracker(expected: list[int]):
                       [v[1] for v in scans.values()]))
         yield pd.DataFrame(rows)
     return fn
-
-
-LATENCY_SUMS = "window_start TIMESTAMP, ingest_source STRING, n LONG, total_ms LONG, max_ms LONG"
-
-
-def sum_latencies(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count, sum and maximum of ``ms`` per window and source in each batch of rows; keeps no state."""
-    for rows in pdfs:
-        sums = rows.groupby(["window_start", "ingest_source"])["ms"].agg(["size", "sum", "max"]).reset_index()
-        yield sums.set_axis(["window_start", "ingest_source", "n", "total_ms", "max_ms"], axis=1)

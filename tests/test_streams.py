@@ -4,14 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
-import pandas as pd
 from pyspark.sql import functions as F
 
-from skylag.plans import feeds, ingest, streams
+from skylag.plans import feeds, streams
 from skylag.schema import NOTICES
 from skylag.sources.tables import read_table
 from skylag.streaming import jobs, runner
-from skylag.streaming.state import LATENCY_SUMS, SILENCE_OUTPUT, arrival_spans
 
 
 DAY = 86_400
@@ -39,21 +37,6 @@ def _replay_in_two_parts(spark, tables, build, schema, name):
     return runner.read_sink(spark, os.path.join(root, "sink"), schema)
 
 
-def test_first_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
-    got = _replay_in_two_parts(spark, small_tables, lambda s: streams.race_dedup_query(s, delay_seconds=8 * DAY),
-                               streams.RACE_OUTPUT, "race").collect()
-    expected = feeds.first_deliveries(spark, small_tables)
-    assert not any(r.late for r in got)
-    assert sorted(r.seq for r in got) == sorted(r.seq for r in expected.collect())
-
-
-def test_latency_board_does_not_depend_on_how_files_land(spark, small_tables):
-    got = _replay_in_two_parts(spark, small_tables, lambda s: streams.live_latency_query(s, delay_seconds=8 * DAY),
-                               LATENCY_SUMS, "board")
-    expected = streams.live_latency(spark, small_tables)
-    assert sorted(map(repr, jobs.latency_board(got).collect())) == sorted(map(repr, expected.collect()))
-
-
 def test_best_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
     got = _replay_in_two_parts(spark, small_tables, lambda s: streams.compete_dedup_query(s, delay_seconds=8 * DAY),
                                streams.BEST_OUTPUT, "best")
@@ -62,37 +45,6 @@ def test_best_deliveries_do_not_depend_on_how_files_land(spark, small_tables):
     assert sorted(map(repr, got.select(columns).collect())) == sorted(map(repr, expected.select(columns).collect()))
 
 
-def test_silences_do_not_depend_on_how_files_land(spark, small_tables):
-    got = _replay_in_two_parts(spark, small_tables, lambda s: jobs.silence_stream(s, 300, delay_seconds=8 * DAY),
-                               SILENCE_OUTPUT, "idle")
-    as_of = F.lit(feeds.IDLE_AS_OF).cast("timestamp")
-    expected = feeds.relay_silences(spark, small_tables).where(F.col("silence_end") != as_of)
-
-    def key(r):
-        return (r.host, r.silence_start, r.silence_end)
-    assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
-
-
-def test_silences_and_late_rows_of_a_busy_host(spark):
-    root = tempfile.mkdtemp(prefix="skylag-test-busy-")
-    feed = os.path.join(root, "feed")
-    # Made-up notices of one relay, one a second with a silence of 400 seconds; the second batch is late.
-    for seconds in ([*range(3000), *range(3400, 9000)], range(100, 110)):
-        rows = [(t, dt.datetime.fromtimestamp(t, dt.timezone.utc), "relay-a", "t", "") for t in seconds]
-        spark.createDataFrame(rows, NOTICES).coalesce(1).write.mode("append").parquet(feed)
-        runner.drain(jobs.silence_stream(spark.readStream.schema(NOTICES).parquet(feed), 300, delay_seconds=600),
-                     f"{root}/sink", f"{root}/checkpoint")
-    got = runner.read_sink(spark, f"{root}/sink", SILENCE_OUTPUT).collect()
-    assert [r.idle_seconds for r in got if not r.late] == [401.0] and sum(r.late for r in got) == 10
-
-
-def test_arrivals_are_reduced_to_the_ends_of_spans():
-    times = [0, 5, 99, 100, 250, 260]
-    rows = pd.DataFrame({"host": ["a"] * 5 + [None], "first": times, "last": times, "n": 1})
-    got = pd.concat(arrival_spans(100)(iter([rows[:2], rows[2:]])))
-    assert got.fillna("").to_numpy().tolist() == [["a", 0, 99, 3], ["a", 100, 100, 1], ["a", 250, 250, 1], ["", 260, 260, 1]]
-
-
 def test_rows_that_land_after_the_delay_are_put_out_as_late(spark):
     root = tempfile.mkdtemp(prefix="skylag-test-late-")
     feed, clock = os.path.join(root, "feed"), os.path.join(root, "clock")
@@ -102,17 +54,11 @@ def test_rows_that_land_after_the_delay_are_put_out_as_late(spark):
         rows = [(seq, dt.datetime.fromtimestamp(t, dt.timezone.utc), "relay-a", "t", '{"path": "f"}') for seq, t in batch]
         spark.createDataFrame(rows, NOTICES).coalesce(1).write.mode("append").parquet(feed)
         stream = jobs.with_clock(spark.readStream.schema(NOTICES).parquet(feed), clock)
-        runner.drain(streams.race_dedup_query(stream, delay_seconds=300), f"{root}/sink", f"{root}/checkpoint")
-    got = runner.read_sink(spark, f"{root}/sink", streams.RACE_OUTPUT).collect()
+        runner.drain(streams.compete_dedup_query(stream, delay_seconds=300), f"{root}/sink", f"{root}/checkpoint")
+    got = runner.read_sink(spark, f"{root}/sink", streams.BEST_OUTPUT).collect()
     assert sorted((r.seq, r.late) for r in got) == [(1, False), (4, True)]
 
 
-def test_continuous_ingest_keeps_a_reason_for_every_reject(spark, small_tables):
-    got = streams.ingested(spark, small_tables).where("outcome = 'rejected'").select("seq", "reason", "body")
-    expected = ingest.notice_quarantine(spark, small_tables).select("seq", "reason", "body")
-    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
-
-
 def test_band_stream_final_state_equals_batch(spark, small_tables):
     from skylag.sources import messages as M
     from skylag.streaming.state import BANDS_OUTPUT
