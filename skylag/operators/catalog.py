@@ -55,17 +55,32 @@ def relationship_quads(df: DataFrame, aliases: DataFrame) -> DataFrame:
         "canonical_satellite_id", "satellite_id", "coverage", "instrument")
 
 
-def relationships_by_satellite(quads: DataFrame) -> DataFrame:
-    """Per canonical id: sorted coverages, sorted instruments, coverage -> sorted instruments."""
-    per_cov = (quads.groupBy("canonical_satellite_id", "coverage")
+def relationships_by_satellite(quads: DataFrame, *by: str) -> DataFrame:
+    """Per canonical id (and ``by``): sorted coverages, sorted instruments, coverage -> sorted instruments."""
+    per_cov = (quads.groupBy(*by, "canonical_satellite_id", "coverage")
                     .agg(F.array_sort(F.collect_set("instrument")).alias("cov_instruments")))
-    return per_cov.groupBy("canonical_satellite_id").agg(
+    return per_cov.groupBy(*by, "canonical_satellite_id").agg(
         F.array_sort(F.collect_list("coverage")).alias("coverages"),
         _sorted_union(F.col("cov_instruments")).alias("instruments"),
         F.map_from_entries(F.array_sort(F.collect_list(
             F.struct(F.col("coverage"), F.col("cov_instruments"))))).alias("coverage_instruments"))
 
 
+def daily_combinations(df: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``relationship_quads`` of every day of observation: what a catalog of any range of days is put together from."""
+    filled = df.select(F.to_date("start_time").alias("start_date"),
+                       *[fill_missing(F.col(c)).alias(c) for c in ("satellite_id", "coverage", "instrument")]).distinct()
+    return canonicalize_id(filled, aliases).select("start_date", "canonical_satellite_id", "satellite_id", "coverage", "instrument")
+
+
+def catalogs_by_run_day(daily: DataFrame, days: int) -> DataFrame:
+    """The catalog of every run day up to the day after the last one in ``daily``, each over the ``days`` days before it."""
+    last = daily.agg(F.date_add(F.max("start_date"), 1)).first()[0]
+    runs = F.explode(F.sequence(F.date_add("start_date", 1), F.date_add("start_date", days)))
+    quads = daily.withColumn("run_date", runs).where(F.col("run_date") <= F.lit(last)).drop("start_date").distinct()
+    return relationships_by_satellite(quads, "run_date").withColumn("end_date", F.date_sub("run_date", 1))
+
+
 def relationship_catalog(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per canonical satellite id with its coverages, instruments and their pairing."""
     return relationships_by_satellite(relationship_quads(df, aliases))

@@ -53,6 +53,16 @@ def time_filter(df: DataFrame, start, end=None, closed: str = "both") -> DataFra
     return df.where(cond)
 
 
+def trailing_ranges(df: DataFrame, as_of, hours: Sequence[int]) -> DataFrame:
+    """Rows of each of the last ``hours`` hours up to ``as_of``, as column ``hours``; both ends belong to a range.
+
+    A row comes once for every range that holds it.
+    """
+    end = to_utc_datetime(as_of)
+    inside = [F.when(F.col("start_time") >= ts_literal(end - dt.timedelta(hours=h)), F.lit(h)) for h in hours]
+    return time_filter(df, end - dt.timedelta(hours=max(hours)), end).withColumn("hours", F.explode(F.array_compact(F.array(*inside))))
+
+
 def day_filter(df: DataFrame, day) -> DataFrame:
     """Rows of one whole UTC day: ``day <= start_time < day + 1 day``."""
     start = to_utc_datetime(day).replace(hour=0, minute=0, second=0, microsecond=0)

@@ -4,11 +4,14 @@ health (unfinished scans, silent relays)."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions import payload as P
 from skylag.operators import dedup, monitor
+from skylag.functions.topics import subscribers_of
 from skylag.operators.filters import null_line_filter
 from skylag.operators.transform import field_transform
 from skylag.session import apply_job_settings, new_run_dir, work_root
@@ -27,6 +30,9 @@ RELAY_SUBSCRIPTIONS = {"relay-a": "#", "relay-b": "sat.geo.gs17.#", "relay-c": "
 # The archive's subscription: complete nine-word topics and everything of gs17.
 ARCHIVE_PATTERNS = ["*.*.*.*.*.*.*.*.*", "sat.geo.gs17.#"]
 
+# Subscriptions beside those of the satellites' own users.
+EXTRA_SUBSCRIPTIONS = [("imager", "*.*.*.isr.#"), ("imager", "#.l1b.#.complete"), ("all", "#")]
+
 # The line the old ingest tool consumes: eleven fields separated by '!'.
 LINE_TEMPLATE = ("{__topic__}!{band}!{coverage}!{ingest_source}!{instrument}!{satellite_ID}!{section}"
                  "!{__reception_time__}!{start_time}!{end_time}!{create_time}")
@@ -165,6 +171,35 @@ def transformed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("seq", F.col("satellite_ID").alias("satellite_id"), "coverage", "instrument")
 
 
+def subscriptions(aliases: DataFrame) -> DataFrame:
+    """``(subscriber, pattern)``: every satellite's own feed in all spellings, two selections and one of everything."""
+    own = aliases.select(F.col("canonical").alias("subscriber"), F.concat(F.lit("sat.geo."), F.translate("variant", string.ascii_uppercase, string.ascii_lowercase), F.lit(".#")).alias("pattern"))
+    return own.union(aliases.sparkSession.createDataFrame(EXTRA_SUBSCRIPTIONS, "subscriber STRING, pattern STRING"))
+
+
+def subscriber_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber's own feed, without redundant deliveries, written with bodies by subscriber."""
+    apply_job_settings(spark)
+    landed = M.with_payload(read_table(spark, tables_dir, "notices")).where("is_object")
+    slim = landed.select("seq", "arrival_time", "host", "topic", "body", dedup_key().alias("path"))
+    matched = subscribers_of(slim.select("topic"), subscriptions(read_table(spark, tables_dir, "sat_aliases")))
+    received = slim.drop("body").join(matched, "topic").withColumn("feed", F.to_json(F.struct("subscriber", "path"))).checkpoint()
+    kept = (dedup.anchor_windows(received, F.col("feed"), window_seconds=DEDUP_WINDOW_SECONDS).where("is_anchor")
+            .select("seq", F.from_json(F.substring("dedup_key", 2, 1 << 30), "subscriber STRING")["subscriber"].alias("subscriber")))
+    out = new_run_dir(spark, "subscriber-feeds")
+    bodies = slim.select("seq", "arrival_time", "host", "topic", "body").dropDuplicates(["seq"])
+    kept.join(bodies, "seq").hint("rebalance", "subscriber").write.partitionBy("subscriber").parquet(out)
+    return spark.read.schema("seq BIGINT, arrival_time TIMESTAMP, host STRING, topic STRING, body STRING, subscriber STRING").parquet(out).select(
+        "subscriber", "seq", "arrival_time", "host", "topic")
+
+
+def relay_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and relay, the data files it failed to deliver and those that came through it alone."""
+    path, start = dedup_key().alias("path"), P.field_text(F.col("payload"), "start_time").alias("start_time")
+    found = landed_messages(spark, tables_dir).select("host", "arrival_time", path, start).where("path IS NOT NULL")
+    return monitor.relay_losses(found, ["path", "start_time"])
+
+
 def unfinished_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitor.band_completeness(monitor.scan_bands(messages(spark, tables_dir)))
 
@@ -263,6 +298,26 @@ FROM o JOIN chain USING (k, rn)
 
 MESSAGE_RENDER_SQL = message_render_sql(OBJECT_MESSAGES_SQL)
 
+SUBSCRIBER_FEEDS_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT canonical AS subscriber, '^sat\\.geo\\.' || regexp_replace(translate(variant, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '([^a-z0-9])', '\\\\\\1', 'g') || '(\\.[^.]*)*$' AS re FROM sat_aliases
+  UNION ALL VALUES ('imager', '^[^.]*\\.[^.]*\\.[^.]*\\.isr(\\.[^.]*)*$'), ('imager', '^([^.]*\\.)*l1b(\\.[^.]*)*\\.complete$'), ('all', '.*')),
+r AS (SELECT DISTINCT p.subscriber, m.seq, m.arrival_time, m.host, m.topic, json_extract_string(m.body, '$.path') AS path
+      FROM {OBJECT_MESSAGES_SQL} m JOIN p ON regexp_matches(m.topic, p.re)),
+m AS (SELECT *, to_json([subscriber, path]) AS k FROM r),
+{_CHAIN}
+SELECT o.subscriber, o.seq, o.arrival_time, o.host, o.topic FROM o JOIN chain USING (k, rn)
+"""
+
+RELAY_LOSSES_SQL = f"""
+WITH m AS (SELECT host, arrival_time, json_extract_string(body, '$.path') AS p, json_extract_string(body, '$.start_time') AS s
+           FROM {OBJECT_MESSAGES_SQL} WHERE json_extract_string(body, '$.path') IS NOT NULL),
+f AS (SELECT p, s, CAST(min(arrival_time) AS DATE) AS day, list(DISTINCT host) AS hosts FROM m GROUP BY p, s)
+SELECT day, h.host, count(*) FILTER (WHERE list_contains(hosts, h.host)) AS delivered,
+       count(*) FILTER (WHERE NOT list_contains(hosts, h.host)) AS missed, count(*) FILTER (WHERE hosts = [h.host]) AS only_here
+FROM f CROSS JOIN (SELECT DISTINCT host FROM m) h GROUP BY day, h.host
+"""
+
 BAND_COMPLETENESS_SQL = f"""
 WITH s AS (
   SELECT json_extract_string(body, '$.adde_dataset') AS ds, json_extract_string(body, '$.start_time') AS st,

@@ -16,6 +16,7 @@ from skylag.plans import feeds
 from skylag.schema import OBSERVATION_COLUMNS, STORE
 from skylag.session import apply_job_settings, new_run_dir
 from skylag.sources import messages as M
+from skylag.sources.published import PublishedTable
 from skylag.sources.store import partitioned_append
 from skylag.sources.tables import read_table
 
@@ -143,6 +144,34 @@ def legacy_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_store(spark, f"{out}/store", "seq")
 
 
+def compacted_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a store in 24 appends, by the hour of observation, and merge each day's files; returns files before and after."""
+    rows = notice_backfill(spark, tables_dir).withColumn("hour", F.hour("start_time")).checkpoint()
+    table = PublishedTable(spark, new_run_dir(spark, "compacted-store"), f"seq BIGINT, {STORE}", "start_date")
+    for hour in range(24):
+        table.change(rows.where(F.col("hour") == hour))
+    before = table.files()
+    table.compact()
+    after = table.files()
+    # One row for each day.
+    files = spark.createDataFrame([(day, before[day][0], n) for day, (n, _) in after.items()], "day STRING, files_before BIGINT, files_after BIGINT")
+    counts = table.read().groupBy("start_date").agg(F.count(F.lit(1)).alias("observations"))
+    return counts.join(files, F.col("start_date").cast("string") == F.col("day")).drop("day")
+
+
+def chain_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation that the original chain and the notice ingest store differently, and in which columns."""
+    columns = [*OBSERVATION_COLUMNS, "start_date"]
+    old, new = (df.select("seq", F.struct(*columns).alias(side))
+                for side, df in (("old", legacy_chain(spark, tables_dir)), ("new", notice_backfill(spark, tables_dir))))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(columns)]))
+    change = F.when(F.col("new").isNull(), "LOST").when(F.col("old").isNull(), "GAINED").otherwise("CHANGED")
+    both = old.join(new, "seq", "full").select("seq", change.alias("change"), differing.alias("differing"))
+    none = F.array().cast("array<string>")
+    return both.where((F.col("change") != "CHANGED") | (F.size("differing") > 0)).select(
+        "seq", "change", F.when(F.col("change") == "CHANGED", F.col("differing")).otherwise(none).alias("changed_columns"))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # input tables registered as views under their own names.
 _TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
@@ -233,3 +262,12 @@ SELECT {_OUT}, list_sort(list(DISTINCT origin)) AS origins, count(*) AS copies F
   UNION ALL SELECT {_OUT.replace("start_date", "CAST(start_time AS DATE)")}, 'store' FROM latency_store)
 GROUP BY {_OUT}
 """
+
+_DIFFERING = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in sorted([*OBSERVATION_COLUMNS, "start_date"]))
+CHAIN_COMPARISON_SQL = f"""
+SELECT * FROM (
+  SELECT coalesce(o.seq, n.seq) AS seq, CASE WHEN n.seq IS NULL THEN 'LOST' WHEN o.seq IS NULL THEN 'GAINED' ELSE 'CHANGED' END AS change,
+         CASE WHEN o.seq IS NULL OR n.seq IS NULL THEN [] ELSE list_filter([{_DIFFERING}], lambda c: c IS NOT NULL) END AS changed_columns
+  FROM ({LEGACY_LINE_INGEST_SQL}) o FULL JOIN ({NOTICE_INGEST_SQL}) n ON o.seq = n.seq)
+WHERE change <> 'CHANGED' OR len(changed_columns) > 0
+"""

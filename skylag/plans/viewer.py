@@ -176,14 +176,14 @@ def merged_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_catalog_snapshot(spark: SparkSession, store_path: str, aliases: DataFrame, out: str,
-                           end_date, days: int = 7) -> DataFrame:
-    """Build the relationship catalog of the ``days`` days ending on ``end_date``.
+                           end_date=None, days: int = 7) -> DataFrame:
+    """Build the relationship catalog of the ``days`` days ending on ``end_date``, yesterday unless given.
 
     Saves the nested catalog as one JSON document under ``out/catalog`` and the
     flat (canonical, raw id, coverage, instrument) rows under ``out/triples``;
     returns the document read back with its explicit schema.
     """
-    end = to_utc_date(end_date)
+    end = to_utc_date(end_date or dt.datetime.now(dt.timezone.utc)) - dt.timedelta(days=0 if end_date else 1)
     start = end - dt.timedelta(days=days - 1)
     rows = store_io.range_scan(spark, store_path, start, end)
     catalog_ops.relationship_quads(rows, aliases).write.mode("errorifexists").parquet(f"{out}/triples")
@@ -192,6 +192,24 @@ def build_catalog_snapshot(spark: SparkSession, store_path: str, aliases: DataFr
     return spark.read.schema(catalog_ops.CATALOG_SCHEMA).json(f"{out}/catalog")
 
 
+def past_catalogs(spark: SparkSession, tables_dir: str, days: int = CATALOG_DAYS) -> DataFrame:
+    """The catalog of every past run day with today's aliases, saved as one JSON document for each day.
+
+    The rows are reduced once to each day's combinations, which are saved as well:
+    late rows change those of their own day only.
+    """
+    apply_job_settings(spark)
+    out = new_run_dir(spark, "past-catalogs")
+    daily = catalog_ops.daily_combinations(read_table(spark, tables_dir, "latency_store"), _aliases(spark, tables_dir))
+    daily.write.partitionBy("start_date").parquet(f"{out}/days")
+    saved = spark.read.schema("canonical_satellite_id STRING, satellite_id STRING, coverage STRING, instrument STRING, start_date DATE").parquet(f"{out}/days")
+    catalogs = catalog_ops.catalogs_by_run_day(saved, days).checkpoint()
+    entries = F.collect_list(catalog_ops.entry(F.col("canonical_satellite_id"), F.struct("coverages", "instruments", "coverage_instruments")))
+    documents = catalogs.groupBy("run_date", "end_date").agg(F.map_from_entries(catalog_ops.sorted_entries(entries)).alias("relationships"))
+    documents.write.partitionBy("run_date").json(f"{out}/catalogs")
+    return catalogs.select("run_date", "end_date", "canonical_satellite_id", "coverages", "instruments", "coverage_instruments")
+
+
 def weekly_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_catalog_snapshot(spark, observation_store_path(spark, tables_dir), _aliases(spark, tables_dir),
                                   new_run_dir(spark, "catalog"), CATALOG_END, CATALOG_DAYS)
@@ -360,3 +378,15 @@ i AS (SELECT satellite_id, lower(regexp_replace(satellite_id, '[^A-Za-z0-9]', ''
 SELECT satellite_id, (SELECT coalesce(list_sort(list(canonical)), []) FROM a WHERE a.bare = i.bare AND a.bare <> '') AS candidates,
        observations, first_seen, last_seen FROM i
 """
+
+CATALOG_BACKFILL_SQL = f"""
+WITH r AS (SELECT DISTINCT CAST(start_time AS DATE) AS day, coalesce(a.canonical, s) AS canonical_satellite_id, c, i FROM (
+    SELECT start_time, coalesce(nullif(satellite_id, ''), 'Not Available') AS s, coalesce(nullif(coverage, ''), 'Not Available') AS c,
+           coalesce(nullif(instrument, ''), 'Not Available') AS i FROM latency_store) LEFT JOIN {_ALIASES} a ON a.variant = s),
+d AS (SELECT DISTINCT day + n::INTEGER AS run_date, canonical_satellite_id, c, i FROM r, range(1, 8) t(n)
+      WHERE day + n::INTEGER <= (SELECT max(day) + 1 FROM r)),
+p AS (SELECT run_date, canonical_satellite_id, c, list_sort(list(DISTINCT i)) AS ins FROM d GROUP BY ALL)
+SELECT run_date, CAST(run_date - 1 AS DATE) AS end_date, canonical_satellite_id, list_sort(list(c)) AS coverages,
+       list_sort(list_distinct(flatten(list(ins)))) AS instruments, map_from_entries(list((c, ins) ORDER BY c)) AS coverage_instruments
+FROM p GROUP BY run_date, canonical_satellite_id
+"""

@@ -1,12 +1,14 @@
 """Scalar expressions: time parsing, latency, subscriptions, line filtering."""
 
 import datetime as dt
+import itertools
+import re
 
 from pyspark.sql import functions as F
 
 from skylag.functions.times import iso_offset_text, latency_seconds, parse_zoneless_utc
-from skylag.functions.topics import matches_subscription, subscription_regex
-from skylag.operators.filters import null_line_filter, time_like_filter
+from skylag.functions.topics import Subscriptions, matches_subscription, subscribers_of, subscription_regex
+from skylag.operators.filters import null_line_filter, time_like_filter, trailing_ranges
 
 UTC = dt.timezone.utc
 
@@ -60,3 +62,24 @@ def test_iso_offset_text_omits_zero_fraction(spark):
                                 (dt.datetime(2024, 1, 1, 1, 2, 3, 500, tzinfo=UTC),)], "t TIMESTAMP")
     got = [r.s for r in df.select(iso_offset_text(F.col("t")).alias("s")).collect()]
     assert got == ["2024-01-01T01:02:03+00:00", "2024-01-01T01:02:03.000500+00:00"]
+
+
+def test_many_subscriptions_match_as_each_pattern_does(spark):
+    words = ["a", "b", "*", "#", ""]
+    patterns = sorted({".".join(p) for n in (1, 2, 3) for p in itertools.product(words, repeat=n)})
+    topics = sorted({".".join(t) for n in (1, 2, 3) for t in itertools.product(["a", "b", "", "ab"], repeat=n)})
+    every = Subscriptions([(p, p) for p in patterns] + [("twice", "a"), ("twice", "a.#"), ("twice", "#")])
+    for topic in topics:
+        expected = [p for p in patterns if re.match(subscription_regex(p).replace(r"\z", r"\Z"), "." + topic)]
+        assert every.subscribers(topic) == sorted([*expected, "twice"]), topic
+    rows = spark.createDataFrame([("a.b",), ("a.b",), (None,), ("c",)], "topic STRING")
+    wanted = spark.createDataFrame([("x", "a.*"), ("x", "a.#"), ("y", None)], "subscriber STRING, pattern STRING")
+    assert [tuple(r) for r in subscribers_of(rows, wanted).collect()] == [("a.b", "x")]
+
+
+def test_trailing_ranges_hold_both_ends(spark):
+    end = dt.datetime(2026, 3, 20, 0, 30, tzinfo=dt.timezone.utc)
+    ages = [dt.timedelta(microseconds=-1), dt.timedelta(0), dt.timedelta(hours=1), dt.timedelta(hours=1, microseconds=1),
+            dt.timedelta(hours=3), dt.timedelta(hours=3, microseconds=1)]
+    rows = spark.createDataFrame([(i, end - age) for i, age in enumerate(ages)] + [(9, None)], "id INT, start_time TIMESTAMP")
+    assert sorted((r.hours, r.id) for r in trailing_ranges(rows, end, [1, 3]).collect()) == [(1, 1), (1, 2), (3, 1), (3, 2), (3, 3), (3, 4)]
