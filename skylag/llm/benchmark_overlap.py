@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.common import let, lower_ascii, prepare
+from skylag.llm.common import let, lower_ascii, prepare, set_aside
 from skylag.llm.spans import replace_spans
 
 WINDOW = 10
@@ -132,6 +132,7 @@ def remove_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     ``max_share`` of their words hit go as a whole; all others stay, with their
     other columns as they are.
     """
+    docs, restored = set_aside(docs, id_column, text_column)
     text = F.col(text_column)
     # Runs of hit words: a run starts where the word before is not hit, and ends where the next is not.
     hit = F.col("_hit_words")
@@ -163,5 +164,4 @@ def remove_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     kept = marked.where(hit.isNull() | (F.size(hit) <= F.lit(max_share) * F.size("_words")))
     cleaned = kept.withColumn("_cut", F.when(hit.isNotNull(), let(F.col("_words"), lambda w: let(
         F.col("_gaps"), lambda g: spans(w, g)))))
-    return cleaned.withColumn(text_column, F.when(hit.isNotNull(), replace_spans(text, F.col("_cut"))).otherwise(text)).select(
-        *docs.columns)
+    return restored(cleaned.withColumn(text_column, F.when(hit.isNotNull(), replace_spans(text, F.col("_cut"))).otherwise(text)))

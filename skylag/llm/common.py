@@ -28,6 +28,19 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or that with underscores behind it if ``df`` has such a column."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with all columns but ``used`` renamed, so that working columns clash with none, and what brings its columns back."""
+    names = [c if c in used else f"column {i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), lambda worked: worked.select(*names).toDF(*df.columns)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` over ``value``, computing ``value`` once.
 

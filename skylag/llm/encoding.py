@@ -33,6 +33,13 @@ def read_definition(folder: str | None, name: str) -> str:
         return f.read()
 
 
+def largest_id(definition: str) -> int:
+    """The largest id that the tokenizer may give."""
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values())
+
+
 class _Memory(dict):
     """Tokens of the words met so far, each taken with ``lead`` before it; a new word is encoded when it is looked up."""
 
@@ -56,7 +63,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.spans = spans
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer

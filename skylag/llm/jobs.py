@@ -87,7 +87,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4,096 tokens."""
-    return pack_documents(_table(spark, tables_dir, "documents"), read_definition(None, "word_bpe_49k.json"), 2)
+    return pack_documents(_table(spark, tables_dir, "documents"), read_definition(None, "word_bpe_49k.json"), 2).drop("ids")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.common import prepare, type_of
+from skylag.llm.common import prepare, type_of, unused
 
 UNDETERMINED = "und"
 FEATURES = 4096
@@ -91,8 +91,8 @@ def fit_bits(texts: list[str], labels: np.ndarray, codes: np.ndarray) -> tuple[n
 
 def fit_language_model(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                        id_column: str = "doc_id", texts_per_language: int = 500,
-                       max_languages: int = 200) -> LanguageModel:
-    """Learn from about ``texts_per_language`` whole texts of each of the most frequent languages.
+                       max_texts: int = 4000) -> LanguageModel:
+    """Learn every labelled language from about ``texts_per_language`` whole texts, or fewer if all would be over ``max_texts``.
 
     The sample is chosen by a hash of the id, so it is the same in every run.
     Rows without a text or a language teach nothing; without any, every text
@@ -102,11 +102,12 @@ def fit_language_model(labelled: DataFrame, text_column: str = "text", lang_colu
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
         F.col(text_column).alias("text"), F.col(lang_column).alias("lang"),
         (F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1_000_000)) / 1e6).alias("draw"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = rows.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([], np.empty((0, 0)), np.empty((0, 0)), np.empty(0))
-    shares = spark.createDataFrame([(r["lang"], min(1.0, texts_per_language / r["count"])) for r in counts],
+    wanted = max(1.0, min(texts_per_language, max_texts / len(languages)))
+    shares = spark.createDataFrame([(r["lang"], min(1.0, wanted / r["count"])) for r in counts],
                                    "lang string, share double")
     codes = codewords(len(languages))
 
@@ -147,7 +148,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
             scores += score.tolist()
         return pd.DataFrame({"lang_pred": pd.Series(languages, dtype=object), "score": pd.Series(scores, dtype=float)})
 
-    found = docs.withColumn("_found", predict(F.col(text_column)))
-    return (found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
+    pair = unused(docs, "_found")
+    found = docs.withColumn(pair, predict(F.col(text_column)))
+    return (found.withColumns({"lang_pred": F.col(pair)["lang_pred"], "score": F.col(pair)["score"]})
             .withColumn("ambiguous", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") < ambiguous_below))
-            .drop("_found"))
+            .drop(pair))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.common import let
+from skylag.llm.common import let, set_aside
 
 SPACES = r"[\x20\x09-\x0D]+"
 FEW_REPEATS = 64
@@ -142,9 +142,9 @@ def quality_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def remove_frequent_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           host_column: str = "source", rules: LineRules = LineRules()) -> DataFrame:
     """``docs`` without the lines that are boilerplate of their host; a text may become empty."""
+    docs, restored = set_aside(docs, id_column, text_column, host_column)
     removed = removed_lines(docs, id_column, text_column, host_column, rules).drop("_removed_words")
     same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_hash"))
     text = F.col(text_column)
     stays = F.array_join(F.filter(F.split(text, "\n", -1), lambda _, at: ~F.array_contains(F.col("_removed"), at)), "\n")
-    return docs.join(removed, same, "left").withColumn(
-        text_column, F.when(F.col("_removed").isNull(), text).otherwise(stays)).select(*docs.columns)
+    return restored(docs.join(removed, same, "left").withColumn(text_column, F.when(F.col("_removed").isNull(), text).otherwise(stays)))

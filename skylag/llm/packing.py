@@ -115,9 +115,12 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(),
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", prompt_column: str | None = None) -> DataFrame:
     """Pieces of all documents, placed in sequences: ``id, start, length, ids_crc32,
-    doc_tokens, sequence_id, offset``.
+    doc_tokens, sequence_id, offset, ids`` (little-endian unsigned 32-bit).
+
+    In instruction data, ``prompt_column`` holds the text's beginning that bears
+    no loss; as many leading tokens count as it has by itself.
 
     Every text is encoded whole with the tokenizer whose JSON definition is
     given, and closed with ``end_id``; a null text is empty, so it is the end id
@@ -139,14 +142,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
             found = []
             for row, start, n, sequence, offset in packer.pack(last):
                 key, ids = waiting[row]
-                found.append((key, start, n, zlib.crc32(ids[start:start + n]), len(ids), first + sequence, offset))
+                piece = ids[start:start + n].tobytes()
+                found.append((key, start, n, zlib.crc32(piece), len(ids), first + sequence, offset, piece))
             left = set(packer.keys)
             for row in [r for r in waiting if r not in left]:
                 del waiting[row]
-            columns = list(zip(*found, strict=True)) or [[]] * 7
+            columns = list(zip(*found, strict=True)) or [[]] * 8
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], id_type[0]), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                [pa.array(columns[0], id_type[0]), *(pa.array(c, pa.int64()) for c in columns[1:7]), pa.array(columns[7], pa.binary())],
+                ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
         id_type: list[pa.DataType] = [pa.null()]
         for batch in batches:
@@ -157,11 +161,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
             rows += len(ids)
             waiting.update(zip(keys, zip(batch.column(0).to_pylist(), ids, strict=True), strict=True))
             sizes = np.array([len(x) for x in ids])
-            packer.add(list(keys), sizes, np.zeros_like(sizes))
+            prompts = encoder.encode([t or "" for t in batch.column(2).to_pylist()]) if prompt_column else [()] * len(ids)
+            packer.add(list(keys), sizes, np.minimum([len(p) for p in prompts], sizes))
             yield placed(False)
         if rows:
             yield placed(True)
 
-    slim = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    slim = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                       *([F.col(prompt_column).alias("prompt")] if prompt_column else []))
     return slim.mapInArrow(pack, f"id {type_of(slim, 'id')}, start long, length long, ids_crc32 long, "
-                                 "doc_tokens long, sequence_id long, offset long").withColumnRenamed("id", id_column)
+                                 "doc_tokens long, sequence_id long, offset long, ids binary").withColumnRenamed("id", id_column)

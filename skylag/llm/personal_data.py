@@ -16,6 +16,8 @@ from skylag.llm.spans import merge_spans, replace_spans
 
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+# A fold copies what it has gathered at each step, so no fold goes over more matches than this.
+BLOCK_SPANS = 200
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -94,13 +96,28 @@ def _matches(text: Column, kind: Kind) -> Column:
         return F.struct(end.alias("at"), before.alias("before"), F.when(kind.confirm(pair["found"]), F.concat(acc["spans"], F.array(span)))
                         .otherwise(acc["spans"]).alias("spans"))
 
+    def block_starts(pairs: Column) -> Column:
+        """``first`` pair of each block and the place ``at`` which it begins."""
+        def add(acc: Column, first: Column) -> Column:
+            size = F.aggregate(F.slice(pairs, first + 1, F.lit(BLOCK_SPANS)), F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["found"]))
+            block = F.struct(first.alias("first"), acc["at"].alias("at"))
+            return F.struct((acc["at"] + size).alias("at"), F.concat(acc["starts"], F.array(block)).alias("starts"))
+        none = F.struct(F.lit(0).alias("at"), F.lit([]).cast("array<struct<first:int,at:int>>").alias("starts"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(BLOCK_SPANS)), none, add)["starts"]
+
+    def block(pairs: Column, start: Column) -> Column:
+        # As many pairs as context has characters hold enough of it.
+        ahead = F.slice(pairs, F.greatest(start["first"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(start["first"], F.lit(CONTEXT_CHARS)))
+        before = last(F.array_join(F.transform(ahead, lambda p: F.concat(p["gap"], p["found"])), ""))
+        nothing = F.struct(start["at"].alias("at"), before.alias("before"), F.lit([]).cast(SPAN_TYPE).alias("spans"))
+        return F.aggregate(F.slice(pairs, start["first"] + 1, F.lit(BLOCK_SPANS)), nothing, place)["spans"]
+
     def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(found))
         after = F.regexp_extract_all(text, F.lit(rf"{kind.pattern}(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit([]).cast(SPAN_TYPE).alias("spans"))
-        return F.when(F.size(found) > 0, F.aggregate(
-            F.arrays_zip(gaps.alias("gap"), found.alias("found"), after.alias("after")), start, place)["spans"]).otherwise(
-            F.lit([]).cast(SPAN_TYPE))
+        pairs = F.arrays_zip(gaps.alias("gap"), found.alias("found"), after.alias("after"))
+        return F.when(F.size(found) > 0, let(pairs, lambda some: F.flatten(F.transform(
+            block_starts(some), lambda start: block(some, start))))).otherwise(F.lit([]).cast(SPAN_TYPE))
 
     hinted = F.contains(text, F.lit("@")) if kind.hint == "@" else text.rlike(kind.hint)
     return F.when(hinted, let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), placed)).otherwise(

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.common import prepare, type_of
+from skylag.llm.common import prepare, set_aside, type_of
 from skylag.llm.components import connected_components
 
 HALF = 32
@@ -108,9 +108,12 @@ def remove_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colu
     their other columns, so an id may keep several rows, one for each component
     that it is the smallest id of.
     """
+    docs, restored = set_aside(docs, id_column, text_column)
+    # Maps have no hash of their own.
+    hashable = [F.to_json(F.struct(c)) if "map<" in type_of(docs, c) or "variant" in type_of(docs, c) else F.col(c) for c in docs.columns]
     key = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"),
-                   F.xxhash64(text_column).alias("text"), F.xxhash64(*docs.columns).alias("row"))
+                   F.xxhash64(text_column).alias("text"), F.xxhash64(*hashable).alias("row"))
     keyed = docs.withColumn("_row", key)
     groups = fingerprints(keyed, "_row", text_column, shingle_words).groupBy("bits").agg(F.min("id").alias("_row")).checkpoint()
     first = _with_component(groups, max_distance).groupBy("component").agg(F.min("_row").alias("_row")).select("_row")
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return restored(keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]))

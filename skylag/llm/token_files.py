@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.common import prepare, type_of
-from skylag.llm.encoding import shared_encoder
+from skylag.llm.encoding import largest_id, shared_encoder
 from skylag.session import new_run_dir
 
 STRIDE = 256
@@ -136,12 +136,12 @@ class Code:
         return np.split(out, np.cumsum(n)[:-1])
 
 
-def _count_ids(ids: DataFrame) -> Code:
+def _count_ids(ids: DataFrame, kind: str) -> Code:
     """The code from the counts of all ids; the table has at most one row for each id of the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2"), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
             found[: len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -149,27 +149,30 @@ def _count_ids(ids: DataFrame) -> Code:
 
     rows = ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     rows.sort()
-    return Code(np.array([r["id"] for r in rows], np.int64), code_lengths(np.array([r["n"] for r in rows], np.int64)))
+    # Very many ids need longer codes.
+    longest = max(MAX_LENGTH, len(rows).bit_length() + 1)
+    return Code(np.array([r["id"] for r in rows], np.int64), code_lengths(np.array([r["n"] for r in rows], np.int64), longest))
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every whole text, close it with ``end_id`` and write token files to the new ``folder``.
 
-    The tokenizer is given by its JSON definition and may have 65,536 ids.  A
+    The tokenizer is given by its JSON definition and may have millions of ids.  A
     null text is empty.  Each row is a document; rows of one id stay side by
     side, null ids come first.  Texts are encoded once: the ids wait in a
     scratch table in the shared work folder until their counts are known.
     """
     spark = prepare(docs)
     shared = spark.sparkContext.broadcast(tokenizer)
+    kind = "<u2" if max(end_id, largest_id(tokenizer)) < 1 << 16 else "<u4"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(shared.value)
         for batch in batches:
             found = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([np.append(x, np.uint32(end_id)).astype("<u2").tobytes() for x in found], pa.binary())],
+                [batch.column(0), pa.array([np.append(x, np.uint32(end_id)).astype(kind).tobytes() for x in found], pa.binary())],
                 ["id", "ids"])
 
     slim = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -177,13 +180,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str,
     scratch = new_run_dir(spark, "token-ids")
     slim.mapInArrow(encode, f"id {id_type}, ids binary").write.option("compression", "zstd").parquet(scratch)
     ids = spark.read.parquet(scratch)
-    code = _count_ids(ids)
+    code = _count_ids(ids, kind)
     spark.createDataFrame(list(zip(code.ids.tolist(), code.lengths.tolist(), strict=True)), "id long, length long").coalesce(
         1).write.parquet(f"{folder}/code")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(x, "<u2") for x in batch.column(1).to_pylist()]
+            found = [np.frombuffer(x, kind) for x in batch.column(1).to_pylist()]
             if found:
                 bits, offsets = zip(*code.encode(found), strict=True)
                 yield pa.RecordBatch.from_arrays(

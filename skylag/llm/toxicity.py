@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.llm.common import prepare
+from skylag.llm.common import prepare, unused
 from skylag.llm.language import LETTERS_ONLY
 
 GRADES = 3
@@ -175,6 +175,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, text_column: str = "te
         reach = shared.value.reach([t if isinstance(t, str) else None for t in texts])
         return pd.DataFrame({"severity": reach.sum(1), "grade": (reach > 0.5).sum(1).astype("int32")})
 
-    return (docs.withColumn("_found", score(F.col(text_column)))
-            .withColumns({"severity": F.col("_found.severity"), "grade": F.col("_found.grade"), "toxic": F.col("_found.grade") > 0})
-            .drop("_found"))
+    pair = unused(docs, "_found")
+    return (docs.withColumn(pair, score(F.col(text_column)))
+            .withColumns({"severity": F.col(pair)["severity"], "grade": F.col(pair)["grade"], "toxic": F.col(pair)["grade"] > 0})
+            .drop(pair))

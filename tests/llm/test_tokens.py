@@ -1,5 +1,6 @@
 """Encoding, token files, section counts and packing against the tokenizer's own encoding of whole texts."""
 
+import json
 import zlib
 
 import numpy as np
@@ -15,7 +16,6 @@ from skylag.llm.token_files import Code, code_lengths, read_token_files, write_t
 
 def whole(definition, texts):
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
 
 
@@ -59,6 +59,43 @@ def test_token_files_hold_every_id_in_order(spark, odd_docs, byte_tokenizer, tmp
         at += row.n_tokens
 
 
+def test_ids_of_a_large_vocabulary_survive(spark, byte_tokenizer, tmp_path):
+    # Made-up names of two letters for ids above 65,535.
+    large = json.loads(byte_tokenizer)
+    names = [chr(0x4E00 + i // 500) + chr(0x5E00 + i % 500) for i in range(150_000)]
+    first = max(large["model"]["vocab"].values()) + 1
+    large["added_tokens"] += [{"id": first + i, "content": n, "single_word": False, "lstrip": False, "rstrip": False,
+                               "normalized": False, "special": True} for i, n in enumerate(names[::1000])]
+    large["model"]["vocab"] |= {n: first + i for i, n in enumerate(names)}
+    definition = json.dumps(large)
+    texts = ["plain words", names[0] + names[149_000], names[70_000] * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    write_token_files(docs, definition, 0, str(tmp_path / "files"))
+    got = {r.id: np.frombuffer(r.ids, "<u4").tolist() for r in read_token_files(spark, str(tmp_path / "files")).collect()}
+    assert got == {i: [*e.ids, 0] for i, e in enumerate(whole(definition, texts))}
+    assert max(got[1]) > 150_000
+
+
+def test_codes_of_very_many_ids():
+    ids = np.arange(0, 200_000, 2)
+    code = Code(ids, code_lengths(np.ones(len(ids), np.int64), 18))
+    document = np.random.default_rng(3).choice(ids, 3000).astype(np.uint32)
+    (bits, offsets), = code.encode([document])
+    assert code.decode([(bits, offsets, len(document))])[0].tolist() == document.tolist()
+
+
+def test_prompts_bear_no_loss(spark, byte_tokenizer):
+    # Made-up instructions: a prompt of four words and an answer of eight.
+    rows = [(i, "say it once more " + "yes " * 8, "say it once more") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, prompt string").coalesce(1)
+    pieces = pack_documents(docs, byte_tokenizer, 0, Limits(tokens=64, loss_tokens=20), prompt_column="prompt").collect()
+    for sequence in {p.sequence_id for p in pieces}:
+        own = [p for p in pieces if p.sequence_id == sequence]
+        assert sum(p.length for p in own) <= 64
+        assert sum(max(0, p.start + p.length - max(p.start, 4)) for p in own) <= 20
+    assert sum(p.length for p in pieces) == sum(len(p.ids) // 4 for p in pieces) == sum(p.doc_tokens for p in pieces if p.start == 0)
+
+
 def test_empty_tables(spark, odd_docs, byte_tokenizer):
     none = odd_docs.limit(0)
     assert pack_documents(none, byte_tokenizer, 0).count() == count_section_tokens(none, byte_tokenizer).count() == 0
