@@ -10,7 +10,6 @@ such a row is put out marked ``late`` and takes no part.
 
 from __future__ import annotations
 
-import json
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -85,46 +84,3 @@ def best_of_window(window_us: int) -> Fold:
         out = pd.DataFrame([row for _, row in closed])
         return out.assign(window_start=pd.to_datetime([start for start, _ in closed], unit="us", utc=True))
     return fold
-
-
-BANDS_STATE = "scans ARRAY<STRING>, bands ARRAY<STRING>, versions ARRAY<LONG>"
-BANDS_OUTPUT = "adde_dataset STRING, start_time STRING, version LONG, missing ARRAY<INT>, unexpected ARRAY<INT>"
-
-
-def band_tracker(expected: list[int]):
-    """Up-to-date band set of each scan; a new version is emitted whenever a set grows.
-
-    Called per state bucket; the state maps each scan (dataset and start time,
-    JSON-encoded) to its bands seen and its version.
-    """
-    exp = set(expected)
-
-    def fn(bucket, pdfs, state):
-        scans = {}
-        if state.exists:
-            for scan, bands, version in zip(*state.get):
-                scans[scan] = (set(json.loads(bands)), version)
-        changed = {}
-        for pdf in pdfs:
-            for ds, st, band in zip(pdf["adde_dataset"].tolist(), pdf["start_time"].tolist(), pdf["band"].tolist()):
-                scan = json.dumps([ds, st])
-                seen, version = scans.get(scan, (set(), 0))
-                grew = scan not in scans or (band == band and band is not None and int(band) not in seen)
-                if band == band and band is not None:
-                    seen = seen | {int(band)}
-                if grew:
-                    scans[scan] = (seen, version)
-                    changed[scan] = True
-        if not changed:
-            return
-        rows = []
-        for scan in changed:
-            seen, version = scans[scan]
-            scans[scan] = (seen, version + 1)
-            ds, st = json.loads(scan)
-            rows.append({"adde_dataset": ds, "start_time": st, "version": version + 1,
-                         "missing": sorted(exp - seen), "unexpected": sorted(seen - exp)})
-        state.update((list(scans), [json.dumps(sorted(v[0])) for v in scans.values()],
-                      [v[1] for v in scans.values()]))
-        yield pd.DataFrame(rows)
-    return fn

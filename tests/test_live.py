@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.plans import feeds, ingest, streams
 from skylag.schema import NOTICES
+from skylag.sources import messages as M
 from skylag.sources.tables import read_stream_table, read_table
 from skylag.streaming import jobs, live
 
@@ -65,6 +66,13 @@ def test_silences_follow_late_notices(spark, small_tables, landed, tmp_path):
     assert content(watch.silences(feeds.IDLE_AS_OF), "host", "silence_start") == content(expected, "host", "silence_start")
 
 
+def test_scans_are_reopened_by_late_bands(spark, small_tables, landed, tmp_path):
+    watch = live.ScanWatch(spark, str(tmp_path / "watch"))
+    replay(spark, landed, watch.take, lambda rows: M.with_payload(rows).where("is_object"), str(tmp_path / "scans"))
+    assert content(watch.unfinished()) == content(feeds.unfinished_scans(spark, small_tables))
+    assert watch.bands.read().count() == watch.bands.read().distinct().count()
+
+
 def test_an_alarm_is_raised_and_cleared(spark, tmp_path):
     feed, watch = str(tmp_path / "feed"), live.RelayWatch(spark, str(tmp_path / "watch"), 300)
 

@@ -57,18 +57,3 @@ def test_rows_that_land_after_the_delay_are_put_out_as_late(spark):
         runner.drain(streams.compete_dedup_query(stream, delay_seconds=300), f"{root}/sink", f"{root}/checkpoint")
     got = runner.read_sink(spark, f"{root}/sink", streams.BEST_OUTPUT).collect()
     assert sorted((r.seq, r.late) for r in got) == [(1, False), (4, True)]
-
-
-def test_band_stream_final_state_equals_batch(spark, small_tables):
-    from skylag.sources import messages as M
-    from skylag.streaming.state import BANDS_OUTPUT
-
-    def build(stream):
-        return jobs.band_stream(M.with_payload(stream).where("is_object"))
-    versions = _replay_in_two_parts(spark, small_tables, build, BANDS_OUTPUT, "bands")
-    got = streams.current_band_state(versions)
-    expected = feeds.unfinished_scans(spark, small_tables)
-
-    def key(r):
-        return (r.adde_dataset, r.start_time, tuple(r.missing), tuple(r.unexpected))
-    assert sorted(map(key, got.collect())) == sorted(map(key, expected.collect()))
