@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skylag.session import ship_library
+from skylag.sources.published import PublishedTable
+from skylag.streaming.runner import DEFAULT_TRIGGER, follow
 
 RESULT_SCHEMA = "seq BIGINT, status STRING, detail STRING"
 
@@ -46,10 +48,17 @@ def callback_sink(messages: DataFrame, fn: Callable[[str, str], object]) -> Data
 
 
 def callback_stream(messages: DataFrame, fn: Callable[[str, str], object], results_path: str,
-                    checkpoint: str, trigger: str = "120 seconds") -> StreamingQuery:
-    """Streaming form: each micro-batch is handed to ``fn`` and its results appended
-    under ``results_path/batch=<id>``."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        callback_sink(batch, fn).write.mode("append").parquet(f"{results_path}/batch={batch_id}")
-    return (messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=trigger).start())
+                    checkpoint: str, trigger: str | None = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Streaming form: each micro-batch is handed to ``fn`` and its results go to the table at ``results_path``.
+
+    A batch that is repeated after a restart may hand messages over again, but its
+    results are kept once (read them with ``delivery_results``).  Without a
+    trigger it takes what is there and stops.
+    """
+    results = delivery_results(messages.sparkSession, results_path)
+    return follow(messages, lambda rows, batch: results.change(callback_sink(rows, fn), batch=batch), checkpoint, trigger)
+
+
+def delivery_results(spark: SparkSession, results_path: str) -> PublishedTable:
+    """The table of hand-over results that ``callback_stream`` fills."""
+    return PublishedTable(spark, results_path, RESULT_SCHEMA, "status")

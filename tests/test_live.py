@@ -9,7 +9,7 @@ from skylag.plans import feeds, ingest, streams
 from skylag.schema import NOTICES
 from skylag.sources import messages as M
 from skylag.sources.tables import read_stream_table, read_table
-from skylag.streaming import jobs, live
+from skylag.streaming import jobs, live, runner
 
 
 def content(df, *columns):
@@ -43,7 +43,7 @@ def replay(spark, landed, take, prepare, checkpoint):
     for i, part in enumerate(parts):
         part.coalesce(1).write.mode("append").parquet(place)
         if i % 2:
-            live.catch_up(prepare(spark.readStream.schema(NOTICES).parquet(place)), take, checkpoint)
+            runner.catch_up(prepare(spark.readStream.schema(NOTICES).parquet(place)), take, checkpoint)
 
 
 def test_notices_that_land_weeks_late_reach_the_store_and_the_board(spark, small_tables, landed, tmp_path):
@@ -78,7 +78,7 @@ def test_an_alarm_is_raised_and_cleared(spark, tmp_path):
 
     def alarms(rows, clock):
         land(spark, feed, rows)
-        live.catch_up(spark.readStream.schema(NOTICES).parquet(feed), watch.take, str(tmp_path / "checkpoint"))
+        runner.catch_up(spark.readStream.schema(NOTICES).parquet(feed), watch.take, str(tmp_path / "checkpoint"))
         found = watch.alarms(at(clock)).selectExpr("host", "unix_seconds(silence_start)", "unix_seconds(cleared_at)", "others_received")
         return sorted(tuple(r) for r in found.collect())
 
@@ -95,7 +95,7 @@ def test_a_late_delivery_moves_the_windows_after_it(spark, tmp_path):
 
     def openers(*rows):
         land(spark, feed, [(seq, t, "a", "x") for seq, t in rows])
-        live.catch_up(streams.keyed_by_path(spark.readStream.schema(NOTICES).parquet(feed)), found.take, str(tmp_path / "checkpoint"))
+        runner.catch_up(streams.keyed_by_path(spark.readStream.schema(NOTICES).parquet(feed)), found.take, str(tmp_path / "checkpoint"))
         return sorted(r.seq for r in found.read().collect())
 
     assert openers((1, 100), (2, 150), (3, 170)) == [1, 3]
@@ -113,10 +113,10 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(spark, small_tables
         raise RuntimeError("stopped")
     monkeypatch.setattr(store.quarantine, "change", stop)
     with pytest.raises(Exception, match="stopped"):
-        live.catch_up(stream, store.take, str(tmp_path / "checkpoint"))
+        runner.catch_up(stream, store.take, str(tmp_path / "checkpoint"))
     monkeypatch.undo()
     assert store.store.read().count() and not store.quarantine.read().count()
-    live.catch_up(stream, store.take, str(tmp_path / "checkpoint"))
+    runner.catch_up(stream, store.take, str(tmp_path / "checkpoint"))
     expected = ingest.notice_backfill(spark, small_tables)
     assert content(store.store.read(), *expected.columns) == content(expected)
     assert store.quarantine.read().count() == ingest.notice_quarantine(spark, small_tables).count()
