@@ -38,7 +38,7 @@ def test_empty_range_gives_an_empty_typed_result(spark, small_tables):
 
 
 def test_dropping_copies_of_notices_shuffles_no_bodies(spark, small_tables):
-    from skylag.plans.feeds import deliveries
-    plan = deliveries(spark, small_tables)._jdf.queryExecution().toString()
-    exchanged = [line for line in plan.split("== Physical Plan ==")[1].splitlines() if "HashAggregate" in line]
-    assert exchanged and "SortAggregate" not in plan and not any("body#" in line or "payload#" in line for line in exchanged)
+    from skylag.plans.feeds import first_deliveries
+    plan = plan_text(first_deliveries(spark, small_tables))
+    # Bodies are read once, before anything is shuffled.
+    assert "Exchange" in plan and "seq#" in plan and "body#" not in plan and "payload#" not in plan
