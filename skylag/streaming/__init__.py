@@ -1,7 +1,7 @@
 """Continuous forms of the ingest, dedup and monitoring jobs (Structured Streaming).
 
-Each function takes a streaming DataFrame and returns one; ``run`` writes it
-to an exactly-once file sink with a checkpoint, so a restarted query neither
-loses nor repeats output.  Stateful steps keep one small state per key and
-process each key's rows of a micro-batch in (time, seq) order.
+``live`` keeps result tables right while notices land in any order; ``jobs`` has
+streams whose output is final, written by ``runner`` to exactly-once file sinks.
+Both keep their progress in a checkpoint, so a restarted query neither loses nor
+repeats output.
 """
