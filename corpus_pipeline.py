@@ -18,20 +18,27 @@ from skylag.llm.simhash import remove_near_duplicates
 from skylag.session import new_run_dir
 from skylag.sources.tables import table_path
 
+# A text whose language is predicted with a lower score is in no language for sure.
+LEAST_SCORE = 0.2
+
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns) if "n_chars" in columns else docs.select(*columns)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts and texts without a letter; a missing label gets the prediction.
+    """Keep the texts whose language is identified and is that of their label; a missing label gets the prediction.
 
-    Predictions are learned from the labelled documents.  Where no document has
+    So null texts, texts without a letter, texts that could be in several
+    languages and mislabelled ones go.  Predictions are learned from the labelled documents.  Where no document has
     both a text and a label, there is nothing to learn from: all texts with a
     letter stay, labelled ``und``.
     """
-    found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), fit_language_model(docs))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    model = fit_language_model(docs)
+    found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    if model.languages:
+        found = found.where((F.col("score") >= LEAST_SCORE) & (F.col("lang") == F.col("lang_pred")))
+    return found.select(*docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

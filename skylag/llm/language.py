@@ -149,7 +149,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         return pd.DataFrame({"lang_pred": pd.Series(languages, dtype=object), "score": pd.Series(scores, dtype=float)})
 
     pair = unused(docs, "_found")
-    found = docs.withColumn(pair, predict(F.col(text_column)))
+    # A filter on the prediction would otherwise predict a second time.
+    found = docs.withColumn(pair, predict.asNondeterministic()(F.col(text_column)))
     return (found.withColumns({"lang_pred": F.col(pair)["lang_pred"], "score": F.col(pair)["score"]})
             .withColumn("ambiguous", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") < ambiguous_below))
             .drop(pair))

@@ -11,6 +11,15 @@ def test_texts_stay_where_no_language_can_be_learned(spark):
     assert sorted(map(tuple, kept)) == [(1, "some words", "und"), (2, "日本語", "und")]
 
 
+def test_texts_in_another_language_than_their_label_are_dropped(spark):
+    # Made-up sentences; number 100 repeats an English one under a German label, 101 has no label.
+    english, german = "the weather was good and they went to the house", "das wetter war gut und sie gingen zu dem haus"
+    rows = [(i, f"{german if i % 2 else english} {'abcdefghij'[i % 10] * 3}", "de" if i % 2 else "en") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (100, rows[0][1], "de"), (101, f"{english} today", None)], SCHEMA)
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_identified(spark, docs, "").collect()}
+    assert kept == {i: lang for i, _, lang in rows} | {101: "en"}
+
+
 def test_only_near_duplicates_are_dropped(spark):
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(50)) for name in ("oak", "elm", "fir", "ash"))
     rows = [(None, one, "en"), (None, two, "en"), (None, two, None), (7, three, "en"), (7, four, "en"), (7, four, "en"), (8, three, "en"),
