@@ -41,13 +41,13 @@ def tell_time(spark: SparkSession, folder: str, time: str | None) -> None:
 
 
 def _in_order(stream: DataFrame, key: Column, fold, output: T.StructType | str, delay_seconds: float,
-              step_us: int = 1) -> DataFrame:
+              step_us: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Fold the stream's rows in order of arrival within each key (see ``state.in_arrival_order``)."""
     ship_library(stream.sparkSession)
     if isinstance(output, str):
         output = T.StructType.fromDDL(output)
-    own = F.array(_bucket(F.col("_k"), BUCKETS).cast("int"))
-    everywhere = F.sequence(F.lit(0), F.lit(BUCKETS - 1))
+    own = F.array(_bucket(F.col("_k"), buckets).cast("int"))
+    everywhere = F.sequence(F.lit(0), F.lit(buckets - 1))
     keyed = (stream.withColumns({"_tick": is_tick(), "_k": key, "_t": F.unix_micros("arrival_time")})
                    .withColumn("_b", F.explode(F.when(F.col("_tick"), everywhere).otherwise(own))))
     return keyed.groupBy("_b").applyInPandasWithState(
@@ -64,14 +64,16 @@ def _bucket(key: Column, buckets: int) -> Column:
 
 
 def compete_dedup_stream(stream: DataFrame, key: Column, window_seconds: float = 60, null_keys: str = "group",
-                         delay_seconds: float = DEFAULT_DELAY_SECONDS) -> DataFrame:
+                         delay_seconds: float = DEFAULT_DELAY_SECONDS, buckets: int = BUCKETS) -> DataFrame:
     """Delivery with the best ``score`` of each anchored window, once it has closed.
 
-    It has the stream's columns, ``window_start`` and ``late``.
+    It has the stream's columns, ``window_start`` and ``late``.  A worker holds a
+    bucket's rows of one micro-batch, so large ones need more ``buckets``; a
+    restarted query must keep their number.
     """
     output = _with_late(stream.withColumn("window_start", F.col("arrival_time")))
     return _in_order(stream, encode_key(key, F.col("seq"), null_keys), S.best_of_window(int(window_seconds * 1_000_000)),
-                     output, delay_seconds)
+                     output, delay_seconds, buckets=buckets)
 
 
 def typed_notices(landed: DataFrame, topic_words: int = 9) -> DataFrame:

@@ -18,8 +18,21 @@ import pandas as pd
 
 HELD_STATE = "saved BINARY"
 
-# Takes what is remembered, rows in order and the time up to which all rows are known; returns the rows to put out.
-Fold = Callable[[dict, pd.DataFrame, int], pd.DataFrame]
+# Takes what is remembered, rows in order, the time up to which all rows are known, and the key that has more rows, if any;
+# returns the rows to put out.
+Fold = Callable[[dict, pd.DataFrame, int, str | None], pd.DataFrame]
+# Rows folded at a time.
+PIECE = 20_000
+
+
+def _in_pieces(rows: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, str | None]]:
+    """The rows in order of key, time and seq, a piece at a time, and the key that goes on in the next piece."""
+    keys = pd.factorize(rows["_k"])[0]
+    order = np.lexsort((rows["seq"].to_numpy(), rows["_t"].to_numpy(), keys))
+    for at in range(0, len(order), PIECE):
+        end = at + PIECE
+        goes_on = end < len(order) and keys[order[end - 1]] == keys[order[end]]
+        yield rows.iloc[order[at:end]], rows["_k"].iloc[order[end]] if goes_on else None
 
 
 def in_arrival_order(fold: Fold, delay_us: int, columns: list[str], step_us: int = 1):
@@ -38,6 +51,8 @@ def in_arrival_order(fold: Fold, delay_us: int, columns: list[str], step_us: int
         if not landed:
             return
         rows = pd.concat(landed, ignore_index=True)
+        # A bucket may hold many rows, so none is kept twice for long.
+        del landed
         if clock is not None:
             is_late = (rows["_t"] <= known(clock)) & ~rows["_tick"]
             if is_late.any():
@@ -48,13 +63,15 @@ def in_arrival_order(fold: Fold, delay_us: int, columns: list[str], step_us: int
         newest = int(rows["_t"].max())
         clock = newest if clock is None else max(clock, newest)
         known_until = known(clock)
-        waiting = pd.concat([*held, rows[~rows["_tick"]]], ignore_index=True)
-        ready = waiting["_t"] <= known_until
-        out = fold(memory, waiting[ready].sort_values(["_k", "_t", "seq"], kind="stable"), known_until)
-        rest = waiting[~ready]
+        rows = pd.concat([*held, rows[~rows["_tick"]]], ignore_index=True)
+        is_ready = rows["_t"] <= known_until
+        rest, rows = rows[~is_ready], rows[is_ready]
+        # Without new rows, windows may still have closed.
+        for piece, goes_on in _in_pieces(rows) if len(rows) else [(rows, None)]:
+            out = fold(memory, piece, known_until, goes_on)
+            if len(out):
+                yield out.assign(late=False).reindex(columns=columns)
         state.update((pickle.dumps(([rest] if len(rest) else [], clock, memory)),))
-        if len(out):
-            yield out.assign(late=False).reindex(columns=columns)
     return fn
 
 
@@ -64,7 +81,7 @@ def best_of_window(window_us: int) -> Fold:
     The highest score wins, then the smallest seq; a missing score ranks last.
     Remembers each key's open window: its end, start, best rank and best row.
     """
-    def fold(open_: dict, rows: pd.DataFrame, known_until: int) -> pd.DataFrame:
+    def fold(open_: dict, rows: pd.DataFrame, known_until: int, goes_on: str | None = None) -> pd.DataFrame:
         closed = []
         columns = [c for c in rows.columns if c != "window_start"]
         for row in rows[columns].itertuples(index=False, name=None):
@@ -78,7 +95,7 @@ def best_of_window(window_us: int) -> Fold:
                 open_[k] = (t + window_us, t, rank, row)
             elif rank > window[2]:
                 open_[k] = (*window[:2], rank, row)
-        for k in [k for k, window in open_.items() if window[0] <= known_until]:
+        for k in [k for k, window in open_.items() if window[0] <= known_until and k != goes_on]:
             window = open_.pop(k)
             closed.append((window[1], window[3]))
         out = pd.DataFrame([row for _, row in closed])
