@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.functions import payload as P
-from skylag.functions.times import malformed_time, parse_zoneless_utc
+from skylag.functions.once import with_columns_once
+from skylag.functions.times import parse_zoneless_utc
 from skylag.schema import DIMENSIONS, OBSERVATION_COLUMNS
 
 # Order of the fields in a log line.
@@ -37,19 +38,16 @@ def typed_observations(df: DataFrame, topic: Column, dims: Mapping[str, Column],
     ``reception_default`` is given it is used where the reception text is
     absent (a present but malformed text still rejects the row).
     """
-    times = {name: parse_zoneless_utc(text) for name, text in time_texts.items()}
+    texts = with_columns_once(df, {"topic": topic, **dims, **{f"_{name}": text for name, text in time_texts.items()}})
+    times = {name: parse_zoneless_utc(F.col(f"_{name}")) for name in time_texts}
     if reception_default is not None:
-        times["reception_time"] = F.when(time_texts["reception_time"].isNull(), reception_default).otherwise(
-            times["reception_time"])
+        times["reception_time"] = F.when(F.col("_reception_time").isNull(), reception_default).otherwise(times["reception_time"])
     other_bad = F.lit(False)
     for name in ("reception_time", "end_time", "create_time"):
-        other_bad = other_bad | malformed_time(time_texts[name])
-    reason = F.when(times["start_time"].isNull(), F.lit("start_time")).when(other_bad, F.lit("time"))
-    return df.withColumns({
-        "topic": topic, **dims, **times,
-        "start_date": F.to_date(times["start_time"]),
-        "reject_reason": reason,
-    })
+        other_bad = other_bad | (F.col(f"_{name}").isNotNull() & F.col(name).isNull())
+    reason = F.when(F.col("start_time").isNull(), F.lit("start_time")).when(other_bad, F.lit("time"))
+    return with_columns_once(texts, times).withColumns({"start_date": F.to_date("start_time"), "reject_reason": reason}).drop(
+        *[f"_{name}" for name in time_texts])
 
 
 def notice_observations(messages: DataFrame) -> DataFrame:
