@@ -79,8 +79,20 @@ def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         P.field_number(F.col("payload"), SCORE_FIELD).alias("quality")).checkpoint()
 
 
-def race_survivors(msgs: DataFrame) -> DataFrame:
-    return dedup.race_dedup(msgs, dedup_key(), "arrival_time", "seq", DEDUP_WINDOW_SECONDS)
+def race_survivors(landed: DataFrame) -> DataFrame:
+    """The messages with a JSON object among ``landed`` rows that open a delivery window, once each, with ``payload``.
+
+    Windows are found without the bodies, and only bodies are shuffled, not what they decode to.
+    """
+    keyed = M.with_payload(landed).where("is_object").select("seq", "arrival_time", dedup_key().alias("path"))
+    openers = dedup.anchor_windows(keyed, F.col("path"), window_seconds=DEDUP_WINDOW_SECONDS).where("is_anchor").select("seq")
+    return M.with_payload(landed.join(openers, "seq", "left_semi")).where("is_object").drop("is_object").dropDuplicates(["seq"])
+
+
+def first_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed messages without redundant deliveries, with ``body`` and ``payload``."""
+    apply_job_settings(spark)
+    return race_survivors(read_table(spark, tables_dir, "notices"))
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +140,7 @@ def best_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices rendered as the '!'-separated lines of the line-based ingest,
     written as text files; returns ``(seq, line)``."""
-    survivors = race_survivors(landed_messages(spark, tables_dir))
+    survivors = first_messages(spark, tables_dir)
     rendered = survivors.select(
         "seq", M.render_template(LINE_TEMPLATE, M.envelope_fallbacks()).alias("line"))
     out = new_run_dir(spark, "lines")
@@ -139,7 +151,7 @@ def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as one NUL-separated stream of ``[topic, payload]`` records,
     in arrival order; returns ``(seq, record)``."""
-    survivors = race_survivors(landed_messages(spark, tables_dir))
+    survivors = first_messages(spark, tables_dir)
     records = M.framed_records(survivors).join(survivors.select("seq", "arrival_time"), "seq")
     out = new_run_dir(spark, "framed")
     (records.orderBy("arrival_time", "seq").coalesce(1)
@@ -151,7 +163,7 @@ def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as lines of topic and quoted JSON, written as text files; returns ``(seq, line)``."""
     out = new_run_dir(spark, "topic-lines")
-    M.topic_lines(race_survivors(landed_messages(spark, tables_dir))).write.parquet(f"{out}/lines")
+    M.topic_lines(first_messages(spark, tables_dir)).write.parquet(f"{out}/lines")
     lines = spark.read.schema("seq BIGINT, line STRING").parquet(f"{out}/lines")
     lines.select("line").write.text(f"{out}/text")
     return lines
@@ -159,11 +171,11 @@ def topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readable_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as readable blocks of sorted 'key: value' lines."""
-    return M.block_records(race_survivors(landed_messages(spark, tables_dir)))
+    return M.block_records(first_messages(spark, tables_dir))
 
 
 def transformed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    survivors = race_survivors(landed_messages(spark, tables_dir))
+    survivors = first_messages(spark, tables_dir)
     payload = F.col("payload")
     fields = survivors.select("seq", *[P.field_text(payload, n).alias(n)
                                        for n in ("satellite_ID", "coverage", "instrument")])
@@ -430,6 +442,6 @@ def printed_form(topic: str, content: str) -> str:
 
 def handed_over(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices handed to a consumer callback; returns each hand-over's status."""
-    survivors = race_survivors(landed_messages(spark, tables_dir))
+    survivors = first_messages(spark, tables_dir)
     return sink.callback_sink(survivors.select("seq", "topic", F.to_json("payload").alias("content")),
                               printed_form)

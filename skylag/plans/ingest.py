@@ -31,13 +31,12 @@ def ingest_notices(notices: DataFrame, store_path: str, quarantine_path: str) ->
     (not a JSON object), then for window openers 'start_time' or 'time'.
     Deliveries dropped as redundant are not rejects.
     """
-    landed = M.with_payload(notices)
-    first_reason = (F.when(~word_count_is(F.col("topic"), TOPIC_WORDS), F.lit("topic"))
-                     .when(~F.col("is_object"), F.lit("body")))
-    landed = landed.withColumn("early_reason", first_reason)
+    routed = word_count_is(F.col("topic"), TOPIC_WORDS)
+    first_reason = F.when(~routed, F.lit("topic")).when(~F.col("is_object"), F.lit("body"))
+    landed = M.with_payload(notices).withColumn("early_reason", first_reason)
     early = M.collapse_copies(landed.where(F.col("early_reason").isNotNull()).select(
         "seq", F.col("early_reason").alias("reason"), "body"))
-    survivors = feeds.race_survivors(landed.where(F.col("early_reason").isNull()))
+    survivors = feeds.race_survivors(notices.where(routed))
     # Typed once, then written twice (store and quarantine).
     typed = ingest.notice_observations(survivors).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -133,8 +132,7 @@ def legacy_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     out = new_run_dir(spark, "legacy-chain")
-    msgs = feeds.landed_messages(spark, tables_dir).where(word_count_is(F.col("topic"), TOPIC_WORDS))
-    survivors = feeds.race_survivors(msgs)
+    survivors = feeds.race_survivors(read_table(spark, tables_dir, "notices").where(word_count_is(F.col("topic"), TOPIC_WORDS)))
     lines = survivors.select(
         "seq", M.render_template(feeds.LINE_TEMPLATE, M.envelope_fallbacks()).alias("value"))
     # The rendered log is the hand-over between the two halves of the chain.
