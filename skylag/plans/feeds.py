@@ -141,11 +141,11 @@ def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices rendered as the '!'-separated lines of the line-based ingest,
     written as text files; returns ``(seq, line)``."""
     survivors = first_messages(spark, tables_dir)
-    rendered = survivors.select(
-        "seq", M.render_template(LINE_TEMPLATE, M.envelope_fallbacks()).alias("line"))
     out = new_run_dir(spark, "lines")
-    rendered.select("line").write.mode("errorifexists").text(out)
-    return rendered
+    survivors.select("seq", M.render_template(LINE_TEMPLATE, fallbacks=M.envelope_fallbacks()).alias("line")).write.parquet(f"{out}/lines")
+    lines = spark.read.schema("seq BIGINT, line STRING").parquet(f"{out}/lines")
+    lines.select("line").write.text(f"{out}/text")
+    return lines
 
 
 def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

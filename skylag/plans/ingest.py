@@ -134,7 +134,7 @@ def legacy_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "legacy-chain")
     survivors = feeds.race_survivors(read_table(spark, tables_dir, "notices").where(word_count_is(F.col("topic"), TOPIC_WORDS)))
     lines = survivors.select(
-        "seq", M.render_template(feeds.LINE_TEMPLATE, M.envelope_fallbacks()).alias("value"))
+        "seq", M.render_template(feeds.LINE_TEMPLATE, fallbacks=M.envelope_fallbacks()).alias("value"))
     # The rendered log is the hand-over between the two halves of the chain.
     lines.write.mode("errorifexists").parquet(f"{out}/lines")
     logged = spark.read.schema("seq BIGINT, value STRING").parquet(f"{out}/lines")
