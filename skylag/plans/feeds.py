@@ -150,13 +150,16 @@ def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def framed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices as one NUL-separated stream of ``[topic, payload]`` records,
-    in arrival order; returns ``(seq, record)``."""
-    survivors = first_messages(spark, tables_dir)
-    records = M.framed_records(survivors).join(survivors.select("seq", "arrival_time"), "seq")
+    in arrival order; returns ``(seq, record)``.
+
+    The stream is the text files in order of their names, each written by a task of its own.
+    """
     out = new_run_dir(spark, "framed")
-    (records.orderBy("arrival_time", "seq").coalesce(1)
+    M.framed_records(first_messages(spark, tables_dir)).write.parquet(f"{out}/records")
+    records = spark.read.schema("seq BIGINT, arrival_time TIMESTAMP, record STRING").parquet(f"{out}/records")
+    (records.orderBy("arrival_time", "seq")
             .select(F.expr("substring(record, 1, length(record) - 1)").alias("value"))
-            .write.mode("errorifexists").option("lineSep", "\u0000").text(out))
+            .write.option("lineSep", "\u0000").text(f"{out}/stream"))
     return records.select("seq", "record")
 
 

@@ -24,3 +24,20 @@ def test_bodies_are_parsed_once(spark):
     found = M.with_payload(notices(spark, 3)).where("is_object").select(*[P.field_text(F.col("payload"), c).alias(c) for c in ("path", "size")])
     assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
     assert sorted(map(tuple, found.collect())) == [(f"file {i}", str(i)) for i in range(3)]
+
+
+def test_framed_stream_is_written_by_several_tasks_in_order(spark, tmp_path):
+    notices(spark, 3000).write.parquet(str(tmp_path / "notices.parquet"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k"}
+    before = set(glob.glob(f"{work_root(spark).removeprefix('file:')}/runs/framed-*"))
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        records = {r.seq: r.record for r in feeds.framed_stream(spark, str(tmp_path)).collect()}
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    out, = set(glob.glob(f"{work_root(spark).removeprefix('file:')}/runs/framed-*")) - before
+    files = sorted(glob.glob(f"{out}/**/part-*.txt", recursive=True))
+    assert len(files) > 1
+    assert "".join(open(f, encoding="utf-8", newline="").read() for f in files) == "".join(records[i] for i in reversed(range(3000)))
