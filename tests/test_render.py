@@ -41,3 +41,14 @@ def test_framed_stream_is_written_by_several_tasks_in_order(spark, tmp_path):
     files = sorted(glob.glob(f"{out}/**/part-*.txt", recursive=True))
     assert len(files) > 1
     assert "".join(open(f, encoding="utf-8", newline="").read() for f in files) == "".join(records[i] for i in reversed(range(3000)))
+
+
+def test_subscriber_feeds_keep_only_what_windows_need(spark, tmp_path, monkeypatch):
+    notices(spark, 20).write.parquet(str(tmp_path / "notices.parquet"))
+    spark.createDataFrame([("GS17", "GS17")], SAT_ALIASES).write.parquet(str(tmp_path / "sat_aliases.parquet"))
+    frame = type(spark.range(1))
+    kept, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: kept.append(df.columns) or checkpoint(df, *a, **k))
+    found = feeds.subscriber_feeds(spark, str(tmp_path)).groupBy("subscriber").count().collect()
+    assert sorted(map(tuple, found)) == [("GS17", 20), ("all", 20), ("imager", 20)]
+    assert kept and not any({"topic", "host"} & set(columns) for columns in kept)
