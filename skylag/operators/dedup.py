@@ -249,7 +249,7 @@ def anchor_windows(messages: DataFrame, key: Column, time: str = "arrival_time",
     marks = staged.where(F.col("kind") == "m").select("k", "chunk", "seq", "t", "win", "anchor")
     transfers = staged.where(F.col("kind") == "c").select("k", "chunk", "lo", "exit")
     fixes = (transfers.repartition("k").sortWithinPartitions("k", "chunk", "lo")
-                      .mapInPandas(_resolve, FIX_SCHEMA))
+                      .mapInPandas(_resolve, FIX_SCHEMA).checkpoint())
     refolded = (marks.join(fixes, ["k", "chunk"])
                      .repartition("k", "chunk").sortWithinPartitions("k", "chunk", "t", "seq")
                      .mapInPandas(_refold(window, chunk_len), MARK_SCHEMA))

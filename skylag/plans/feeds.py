@@ -79,14 +79,19 @@ def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
         P.field_number(F.col("payload"), SCORE_FIELD).alias("quality")).checkpoint()
 
 
-def race_survivors(landed: DataFrame) -> DataFrame:
-    """The messages with a JSON object among ``landed`` rows that open a delivery window, once each, with ``payload``.
+def race_openers(landed: DataFrame) -> DataFrame:
+    """The ``landed`` rows with a JSON object that open a delivery window, once each, as they landed.
 
-    Windows are found without the bodies, and only bodies are shuffled, not what they decode to.
+    Windows are found without the bodies, so bodies are shuffled once and not decoded before.
     """
-    keyed = M.with_payload(landed).where("is_object").select("seq", "arrival_time", dedup_key().alias("path"))
+    keyed = M.with_texts(landed, [DEDUP_FIELD]).where("is_object").select("seq", "arrival_time", F.col("texts")[DEDUP_FIELD].alias("path"))
     openers = dedup.anchor_windows(keyed, F.col("path"), window_seconds=DEDUP_WINDOW_SECONDS).where("is_anchor").select("seq")
-    return M.with_payload(landed.join(openers, "seq", "left_semi")).where("is_object").drop("is_object").dropDuplicates(["seq"])
+    return landed.join(openers, "seq", "left_semi").dropDuplicates(["seq"])
+
+
+def race_survivors(landed: DataFrame) -> DataFrame:
+    """``race_openers`` with ``payload``."""
+    return M.with_payload(race_openers(landed)).where("is_object").drop("is_object")
 
 
 def first_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +145,8 @@ def best_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rendered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated notices rendered as the '!'-separated lines of the line-based ingest,
     written as text files; returns ``(seq, line)``."""
-    survivors = first_messages(spark, tables_dir)
+    apply_job_settings(spark)
+    survivors = race_openers(read_table(spark, tables_dir, "notices"))
     out = new_run_dir(spark, "lines")
     survivors.select("seq", M.render_template(LINE_TEMPLATE, fallbacks=M.envelope_fallbacks()).alias("line")).write.parquet(f"{out}/lines")
     lines = spark.read.schema("seq BIGINT, line STRING").parquet(f"{out}/lines")

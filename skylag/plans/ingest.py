@@ -49,7 +49,8 @@ def ingest_notices(notices: DataFrame, store_path: str, quarantine_path: str) ->
 
 def load_lines(lines: DataFrame, key: str, store_path: str, quarantine_path: str) -> None:
     """Load '!'-separated lines: one stored row per line with a valid start time."""
-    typed = ingest.line_observations(lines).drop("_parts").persist(StorageLevel.MEMORY_AND_DISK)
+    value = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    typed = ingest.line_observations(lines).drop("_parts").withColumn("value", value).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored, rejects = ingest.split_rejects(typed, key, "value")
         partitioned_append(stored, store_path)
@@ -132,7 +133,7 @@ def legacy_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     apply_job_settings(spark)
     out = new_run_dir(spark, "legacy-chain")
-    survivors = feeds.race_survivors(read_table(spark, tables_dir, "notices").where(word_count_is(F.col("topic"), TOPIC_WORDS)))
+    survivors = feeds.race_openers(read_table(spark, tables_dir, "notices").where(word_count_is(F.col("topic"), TOPIC_WORDS)))
     lines = survivors.select(
         "seq", M.render_template(feeds.LINE_TEMPLATE, fallbacks=M.envelope_fallbacks()).alias("value"))
     # The rendered log is the hand-over between the two halves of the chain.
