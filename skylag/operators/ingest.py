@@ -50,20 +50,24 @@ def typed_observations(df: DataFrame, topic: Column, dims: Mapping[str, Column],
         *[f"_{name}" for name in time_texts])
 
 
+# All payload fields that an observation is made of.
+PAYLOAD_FIELDS = [*PAYLOAD_DIMENSIONS.values(), "__reception_time__", "start_time", "end_time", "create_time"]
+
+
 def notice_observations(messages: DataFrame) -> DataFrame:
-    """Observation columns of decoded messages (with ``body``, ``payload``, ``topic`` and ``arrival_time``).
+    """Observation columns of messages with ``body``, ``topic`` and ``arrival_time``.
 
     Dimensions are the payload's values as text (numbers as the body spells them, null or
     absent as NULL); ``reception_time`` is the payload's relayed
-    ``__reception_time__`` when present, else the arrival time.
+    ``__reception_time__`` when present, else the arrival time.  Column ``texts``
+    is used if it holds the ``PAYLOAD_FIELDS`` already.
     """
-    payload = F.col("payload")
-    dims = {col: P.written_text(F.col("body"), payload, name) for col, name in PAYLOAD_DIMENSIONS.items()}
-    texts = {"reception_time": P.field_text(payload, "__reception_time__"),
-             "start_time": P.field_text(payload, "start_time"),
-             "end_time": P.field_text(payload, "end_time"),
-             "create_time": P.field_text(payload, "create_time")}
-    return typed_observations(messages, F.col("topic"), dims, texts, reception_default=F.col("arrival_time"))
+    body, texts, bare = F.col("body"), F.col("texts"), F.col("_bare")
+    known = messages if "texts" in messages.columns else with_columns_once(messages, {"texts": P.object_texts(body, PAYLOAD_FIELDS)})
+    read = with_columns_once(known, {"_bare": P.bare_texts(body, texts, list(PAYLOAD_DIMENSIONS.values()))})
+    dims = {col: P.text_as_written(body, texts, bare, name) for col, name in PAYLOAD_DIMENSIONS.items()}
+    times = {"reception_time": texts["__reception_time__"], **{name: texts[name] for name in ("start_time", "end_time", "create_time")}}
+    return typed_observations(read, F.col("topic"), dims, times, reception_default=F.col("arrival_time")).drop("texts", "_bare")
 
 
 def line_fields(parts: Column) -> dict[str, Column]:

@@ -33,12 +33,13 @@ def ingest_notices(notices: DataFrame, store_path: str, quarantine_path: str) ->
     """
     routed = word_count_is(F.col("topic"), TOPIC_WORDS)
     first_reason = F.when(~routed, F.lit("topic")).when(~F.col("is_object"), F.lit("body"))
-    landed = M.with_payload(notices).withColumn("early_reason", first_reason)
+    landed = M.with_texts(notices, []).withColumn("early_reason", first_reason)
     early = M.collapse_copies(landed.where(F.col("early_reason").isNotNull()).select(
         "seq", F.col("early_reason").alias("reason"), "body"))
-    survivors = feeds.race_survivors(notices.where(routed))
-    # Typed once, then written twice (store and quarantine).
-    typed = ingest.notice_observations(survivors).drop("payload").persist(StorageLevel.MEMORY_AND_DISK)
+    survivors = feeds.race_openers(notices.where(routed))
+    # Typed once, then written twice (store and quarantine); only rejects keep their body.
+    body = F.when(F.col("reject_reason").isNotNull(), F.col("body"))
+    typed = ingest.notice_observations(survivors).withColumn("body", body).drop("host").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored, late = ingest.split_rejects(typed, "seq", "body")
         partitioned_append(stored, store_path)

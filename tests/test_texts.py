@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from skylag.operators.ingest import notice_observations
 from skylag.plans import feeds
 from skylag.schema import NOTICES
 from skylag.sources import messages as M
@@ -23,9 +24,10 @@ def test_texts_are_those_of_single_objects(spark):
     assert [r.is_object for r in found] == [True] * len(OBJECTS) + [False] * len(OTHERS)
 
 
-def test_lines_keep_what_the_body_spells(spark):
+def test_observations_and_lines_keep_what_the_body_spells(spark):
     rows = landed(spark, OBJECTS)
     expected = ["x", "1.50", "1e400", None, None, "last", '{"a":12345678.5,"b":[1,2]}', "{not json", None, "true"]
+    assert [r.band for r in notice_observations(rows).orderBy("seq").collect()] == expected
     lines = [r[0] for r in rows.orderBy("seq").select(M.render_template("{band}")).collect()]
     assert lines == [*expected[:3], "None", "?UNKNOWN?", *expected[5:8], "?UNKNOWN?", "true"]
 
@@ -34,6 +36,6 @@ def test_fields_are_read_together(spark):
     rows = landed(spark, OBJECTS)
     line = rows.select(M.render_template(feeds.LINE_TEMPLATE, fallbacks=M.envelope_fallbacks()).alias("line"))
     # Once for all fields, and once more only for bodies with bare numbers or nulls.
-    for found in (line,):
+    for found in (notice_observations(rows), line):
         assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
     assert "parseJson" not in feeds.race_openers(rows)._jdf.queryExecution().optimizedPlan().toString()
