@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from skylag.functions import payload as P
 from skylag.functions.topics import word_count_is
 from skylag.operators.dedup import encode_key
-from skylag.operators.ingest import notice_observations
+from skylag.operators.ingest import PAYLOAD_FIELDS, notice_observations
 from skylag.schema import NOTICES, OBSERVATION_COLUMNS
 from skylag.session import ship_library
 from skylag.sources import messages as M
@@ -83,10 +82,10 @@ def typed_notices(landed: DataFrame, topic_words: int = 9) -> DataFrame:
     carry their body along.  A message failing the topic or body check has a
     window of its own.
     """
-    landed = M.with_payload(landed)
+    landed = M.with_texts(landed, [*PAYLOAD_FIELDS, "path"])
     early = (F.when(~word_count_is(F.col("topic"), topic_words), F.lit("topic"))
               .when(~F.col("is_object"), F.lit("body")))
-    landed = landed.withColumns({"early_reason": early, "path": P.field_text(F.col("payload"), "path")})
+    landed = landed.withColumns({"early_reason": early, "path": F.col("texts")["path"]})
     typed = notice_observations(landed)
     reason = F.coalesce(F.col("early_reason"), F.col("reject_reason"))
     return typed.select(

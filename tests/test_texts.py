@@ -6,6 +6,7 @@ from skylag.operators.ingest import notice_observations
 from skylag.plans import feeds
 from skylag.schema import NOTICES
 from skylag.sources import messages as M
+from skylag.streaming import jobs
 
 # Made-up bodies: objects with odd values, and texts that are not one JSON object.
 OBJECTS = ['{"band": "x"}', ' {"band": 1.50}', '{"band": 1e400}', '{"band": null}', '{}', '{"band": 1, "band": "last"}',
@@ -36,6 +37,6 @@ def test_fields_are_read_together(spark):
     rows = landed(spark, OBJECTS)
     line = rows.select(M.render_template(feeds.LINE_TEMPLATE, fallbacks=M.envelope_fallbacks()).alias("line"))
     # Once for all fields, and once more only for bodies with bare numbers or nulls.
-    for found in (notice_observations(rows), line):
+    for found in (jobs.typed_notices(rows), notice_observations(rows), line):
         assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
     assert "parseJson" not in feeds.race_openers(rows)._jdf.queryExecution().optimizedPlan().toString()
